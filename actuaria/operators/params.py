@@ -31,12 +31,16 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column |
 
 
 def join_params(df: DataFrame, params: DataFrame, by: list[str], how: str = "left",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a per-group parameter table to ``df`` on ``by`` (nulls match nulls)."""
+                max_rows: int = MAX_BROADCAST_ROWS, bounded: bool = False) -> DataFrame:
+    """Join a per-group parameter table to ``df`` on ``by`` (nulls match nulls).
+
+    ``bounded`` says the caller has already proven ``params`` small (for example a
+    quantile table whose group count was checked), so it is broadcast as it is.
+    """
     by = list(by)
     if not by:
         return attach_scalars(df, params)
-    small = small_or_none(params, max_rows)
+    small = params if bounded else small_or_none(params, max_rows)
     p = small if small is not None else params
     renamed = p.select([F.col(c).alias(f"__k_{c}") if c in by else F.col(c) for c in p.columns])
     if small is not None:

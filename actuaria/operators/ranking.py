@@ -101,6 +101,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     Returns one row per group and probability. ``key`` columns (ideally a unique
     row key) spread repeated values; without them every column of ``df`` is hashed.
     """
+    return exact_quantiles_bounded(df, value, probs, by, key, p_name, q_name, num_partitions)[0]
+
+
+def exact_quantiles_bounded(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                            key: Sequence[str] = (), p_name: str = "p", q_name: str = "q",
+                            num_partitions: int | None = None) -> tuple[DataFrame, bool]:
+    """As :func:`exact_quantiles`, also saying whether the group count was proven small."""
     by = list(by)
     spread_cols = list(key) if key else list(df.columns)
     base = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)) if _is_fractional(df, value)
@@ -126,7 +133,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     lo = picks.select(F.col("_gpos").alias("_lo"), F.col("_v").alias("_vlo"))
     hi = picks.select(F.col("_gpos").alias("_hi"), F.col("_v").alias("_vhi"))
     out = need_df.join(lo, "_lo").join(hi, "_hi")
-    return out.select(*by, p_name, (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias(q_name))
+    result = out.select(*by, p_name,
+                        (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias(q_name))
+    return result, need_small is not None
 
 
 def _is_fractional(df: DataFrame, col: str) -> bool:
@@ -136,10 +145,23 @@ def _is_fractional(df: DataFrame, col: str) -> bool:
 def quantile_columns(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = (),
                      key: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles as one row per group with one named column per probability."""
+    return quantile_params(df, value, probs, by, key)[0]
+
+
+def quantile_params(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = (),
+                    key: Sequence[str] = ()) -> tuple[DataFrame, bool]:
+    """Quantile columns per group, and whether that table is proven small enough to broadcast."""
     by = list(by)
-    long = exact_quantiles(df, value, list(probs.values()), by, key)
+    long, bounded = exact_quantiles_bounded(df, value, list(probs.values()), by, key)
     aggs = [F.max(F.when(F.col("p") == float(p), F.col("q"))).alias(name) for name, p in probs.items()]
-    return long.groupBy(*by).agg(*aggs)
+    return long.groupBy(*by).agg(*aggs), bounded
+
+
+def attach_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = (),
+                     key: Sequence[str] = (), source: DataFrame | None = None) -> DataFrame:
+    """Put per-group exact quantiles of ``value`` (from ``source``, default ``df``) on every row."""
+    q, bounded = quantile_params(source if source is not None else df, value, probs, by, key)
+    return join_params(df, q, list(by), bounded=bounded)
 
 
 def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[Column], weights: Sequence[str],
