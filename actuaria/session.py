@@ -17,6 +17,7 @@ def build_session(master: str = "local[*]", app: str = "actuaria",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -47,6 +48,19 @@ def ensure_checkpoint_dir(spark: SparkSession, required: bool = True) -> str | N
     return None
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise an input that several passes of one job read.
+
+    With a shared checkpoint folder the rows are written there and the lineage is
+    cut, so later passes neither recompute the upstream shuffles nor grow the plan.
+    Without one the rows are persisted in memory and on disk instead.
+    """
+    if ensure_checkpoint_dir(df.sparkSession, required=False):
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
     ensure_checkpoint_dir(df.sparkSession, required=True)
