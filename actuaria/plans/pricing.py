@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from actuaria.functions.dates import as_of_lit, completed_years, month_name
 from actuaria.functions.numeric import div
-from actuaria.plans.ingest import master_table
+from actuaria.plans.ingest import ingest_claims, ingest_policies, master_rows, master_table
+from actuaria.sources.tables import load
 
 
 def experience_pricing_of(master: DataFrame, line: str = "Autos", segment: str = "tipo_vehiculo") -> DataFrame:
@@ -62,3 +64,191 @@ def pricing_extremes_of(pricing: DataFrame, segment: str = "tipo_vehiculo") -> D
 def pricing_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most under-priced, most over-priced, most frequent and worst loss-ratio motor segments."""
     return pricing_extremes_of(experience_pricing(spark, data_dir))
+
+
+# ---- tariffs, premiums and policy segments ----------------------------------------------
+
+# Age bands of the banded tariff: inclusive lower age, inclusive upper age, rate.
+AGE_BANDS = [(18, 30, 0.018), (31, 45, 0.022), (46, 60, 0.031), (61, 70, 0.048)]
+
+# Knot ages of the stepped tariff, and its two rate schedules.
+TARIFF_KNOTS = [45, 50, 55, 60, 65]
+TARIFF_RATES = [5000.0, 6000.0, 8000.0, 10000.0, 12000.0]
+TARIFF_FLOOR_RATES = [2500.0, 3000.0, 4000.0, 5000.0, 6000.0]
+
+LOADING = 0.15
+VAT = 1.16
+EXPENSES = 0.08
+COMMISSION = 0.10
+DEFAULT_RATE = 0.030
+
+
+def band_rate(col, bands=AGE_BANDS):
+    """Rate of the first inclusive band holding the value; null outside every band.
+
+    The band table is a handful of rows, so the lookup is a CASE expression
+    evaluated in generated code rather than a join.
+    """
+    expr = None
+    for lo, hi, rate in bands:
+        cond = col.between(lo, hi)
+        expr = F.when(cond, F.lit(rate)) if expr is None else expr.when(cond, F.lit(rate))
+    return expr
+
+
+def tariff(col, knots=TARIFF_KNOTS, rates=TARIFF_RATES, floor: bool = False):
+    """Stepped tariff clamped at both ends: the first knot strictly above the age, or the last at or below it."""
+    expr = F.when(col.isNull(), F.lit(None).cast("double")).when(col <= knots[0], F.lit(rates[0])) \
+        .when(col >= knots[-1], F.lit(rates[-1]))
+    if floor:
+        for k, r in reversed(list(zip(knots, rates))):
+            expr = expr.when(col >= k, F.lit(r))
+    else:
+        for k, r in zip(knots, rates):
+            expr = expr.when(col < k, F.lit(r))
+    return expr.cast("double")
+
+
+def age_band_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age-band rate and pure premium of every policyholder."""
+    df = ingest_policies(spark, data_dir)
+    tasa = band_rate(F.col("edad"))
+    return df.select("id_poliza", "edad", tasa.alias("tasa"), (F.col("suma_asegurada") * tasa).alias("prima_pura"))
+
+
+def tariff_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stepped tariff by age, in its step-up and floor forms."""
+    df = ingest_policies(spark, data_dir)
+    return df.select("id_poliza", "edad", tariff(F.col("edad")).alias("tarifa"),
+                     tariff(F.col("edad"), rates=TARIFF_FLOOR_RATES, floor=True).alias("tarifa_piso"))
+
+
+def rate_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pure, gross, monthly and expense-loaded premium from the line's base rate."""
+    df = ingest_policies(spark, data_dir).join(
+        F.broadcast(load(spark, data_dir, "ramos").select("ramo", "tasa_base")), "ramo", "left")
+    tasa = F.coalesce(F.col("tasa_base"), F.lit(DEFAULT_RATE))
+    pura = F.col("suma_asegurada") * tasa
+    bruta = pura * (1 + LOADING) * VAT
+    return df.select("id_poliza", "ramo", tasa.alias("tasa"), pura.alias("prima_pura"), bruta.alias("prima_bruta"),
+                     (bruta / 12).alias("prima_mensual"),
+                     (bruta / (1 - EXPENSES - COMMISSION)).alias("prima_con_gastos"))
+
+
+GAP_AGE_GROUPS = [("18-30", 0, 30), ("31-45", 30, 45), ("46-60", 45, 60), ("61+", 60, 100)]
+
+
+def premium_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charged premium against the tariff premium, with age group and premium risk level."""
+    from actuaria.plans.reports import age_group
+    df = ingest_policies(spark, data_dir).join(
+        F.broadcast(load(spark, data_dir, "ramos").select("ramo", "nombre_largo", "tasa_base")), "ramo", "left")
+    calc = F.round(F.col("suma_asegurada") * F.col("tasa_base") * VAT, 2)
+    p = F.col("prima_total")
+    nivel = F.when((p > 0) & (p <= 4000), "BAJO").when((p > 4000) & (p <= 10000), "MEDIO").when(p > 10000, "ALTO")
+    return df.select("id_poliza", "nombre_largo", "tasa_base", calc.alias("prima_calc"),
+                     F.round(p - calc, 2).alias("diferencia_prima"), age_group("edad", GAP_AGE_GROUPS).alias("g_edad"),
+                     nivel.alias("nivel_riesgo"))
+
+
+def risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies and premium by claim-count risk, tariff age group and insurability class."""
+    m = master_rows(spark, data_dir)
+    n, e = F.col("n_siniestros"), F.col("edad")
+    riesgo = F.when(n >= 3, "ALTO").when(n >= 1, "MEDIO").otherwise("BAJO")
+    grupo = F.when(e.isNull(), None).when(e <= 30, "18-30").when(e <= 45, "31-45").when(e <= 60, "46-60") \
+        .otherwise("61+")
+    clase = F.when(e.isNull(), None).when(e < 18, "MENOR").when(e > 70, "MAYOR_70").when(e <= 30, "A") \
+        .when(e <= 50, "B").otherwise("C")
+    return m.groupBy(riesgo.alias("riesgo"), grupo.alias("grupo_edad"), clase.alias("clase")).agg(
+        F.count(F.lit(1)).alias("polizas"), F.sum("prima_total").alias("prima_total"))
+
+
+AS_OF = "2026-01-01"
+
+
+def exposure_columns(as_of: str = AS_OF) -> dict:
+    start, end = F.col("fecha_inicio_vigencia"), F.col("fecha_fin_vigencia")
+    term = F.datediff(end, start)
+    elapsed = F.datediff(as_of_lit(as_of), start)
+    exposed = F.when(term <= 0, F.lit(0)).otherwise(F.least(F.greatest(elapsed, F.lit(0)), term))
+    frac = F.when(term <= 0, F.lit(0.0)).otherwise(F.round(exposed / term, 4))
+    return {"dias_vigencia": term, "dias_expuestos": exposed, "fraccion": frac, "anios": exposed / 365.25}
+
+
+def policy_exposure(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Term, elapsed days, exposed fraction and exposure years at the valuation date."""
+    df = ingest_policies(spark, data_dir)
+    cols = exposure_columns(as_of)
+    return df.select("id_poliza", *[v.alias(k) for k, v in cols.items()])
+
+
+def renewal_alerts(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = 90) -> DataFrame:
+    """Policies ending within the window, with renewal and notice dates and a missing-beneficiary flag."""
+    df = ingest_policies(spark, data_dir)
+    left = F.datediff(F.col("fecha_fin_vigencia"), as_of_lit(as_of))
+    due = df.withColumn("dias_restantes", left).where(F.col("dias_restantes").between(0, days))
+    active = load(spark, data_dir, "beneficiarios").where(F.col("activo")).select("id_poliza").distinct() \
+        .withColumn("_tiene", F.lit(True))
+    out = due.join(active, "id_poliza", "left")
+    return out.select("id_poliza", "ramo", "fecha_fin_vigencia", "dias_restantes",
+                      F.date_add("fecha_fin_vigencia", 1).alias("fecha_renovacion"),
+                      F.date_sub("fecha_fin_vigencia", 30).alias("fecha_aviso"),
+                      F.col("_tiene").isNull().alias("sin_beneficiario"))
+
+
+def critical_claims(claims: DataFrame, as_of: str = AS_OF, days: int = 180) -> DataFrame:
+    """Open claims reported more than ``days`` before the valuation date."""
+    return claims.where(F.col("fecha_cierre").isNull() &
+                        (F.datediff(as_of_lit(as_of), F.col("fecha_reporte")) > days))
+
+
+def stale_claims(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = 180) -> DataFrame:
+    """Open and critical (reported over 180 days ago) claims by line."""
+    c = ingest_claims(spark, data_dir).where(F.col("fecha_cierre").isNull())
+    crit = F.coalesce(F.datediff(as_of_lit(as_of), F.col("fecha_reporte")) > days, F.lit(False))
+    return c.groupBy("ramo").agg(F.count(F.lit(1)).alias("abiertos"), F.count_if(crit).alias("criticos"),
+                                 F.coalesce(F.sum(F.when(crit, F.col("monto_reservado"))), F.lit(0.0))
+                                 .alias("monto_reservado_criticos"))
+
+
+AGING_BUCKETS = [("0-30", 30), ("31-90", 90), ("91-180", 180), ("181-365", 365)]
+
+
+def claim_aging(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Open claims by days since report bucket, with counts and reserves."""
+    c = ingest_claims(spark, data_dir).where(F.col("fecha_cierre").isNull() &
+                                             (F.col("fecha_reporte") <= as_of_lit(as_of)))
+    dias = F.datediff(as_of_lit(as_of), F.col("fecha_reporte"))
+    tramo = None
+    for name, lim in AGING_BUCKETS:
+        tramo = F.when(dias <= lim, name) if tramo is None else tramo.when(dias <= lim, name)
+    tramo = tramo.otherwise("365+")
+    return c.groupBy("ramo", tramo.alias("tramo")).agg(
+        F.count(F.lit(1)).alias("siniestros"), F.coalesce(F.sum("monto_reservado"), F.lit(0.0)).alias("monto_reservado"))
+
+
+PEAK_MONTHS = [1, 4, 12]
+SUMMER_MONTHS = [6, 7, 8]
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar attributes of each claim's occurrence date."""
+    d = F.col("fecha_ocurrencia")
+    dow = F.weekday(d)
+    m = F.month(d)
+    return ingest_claims(spark, data_dir).select(
+        "id_siniestro", F.year(d).alias("anio"), m.alias("mes"), month_name(d).alias("nombre_mes"),
+        F.quarter(d).alias("trimestre"), F.weekofyear(d).alias("semana_iso"), dow.alias("dia_semana"),
+        (dow >= 5).alias("fin_de_semana"), m.isin(PEAK_MONTHS).alias("temporada_alta"),
+        m.isin(SUMMER_MONTHS).alias("verano"))
+
+
+def policyholder_age(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Age at the valuation date in completed birthdays and in decimal years."""
+    b = F.col("fecha_nacimiento")
+    cumplida = completed_years(b, as_of_lit(as_of))
+    dec = F.datediff(as_of_lit(as_of), b) / 365.25
+    return ingest_policies(spark, data_dir).select(
+        "id_poliza", cumplida.alias("edad_cumplida"), dec.alias("edad_decimal"), F.floor(dec).cast("int").alias("edad_entera"),
+        (cumplida != F.col("edad")).alias("difiere"))
