@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actuaria.operators.params import MAX_BROADCAST_ROWS, join_params, small_or_none
+from actuaria.session import reuse
 
 ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -47,8 +48,11 @@ def with_global_position(df: DataFrame, sort: Sequence[Column], name: str = "_gp
     repeatable; rows equal in every sort key are interchangeable.
     """
     ranged = _sorted_ranges(df, list(sort), num_partitions)
-    tagged = ranged.withColumns({"_pid": F.spark_partition_id(),
-                                 "_rid": F.monotonically_increasing_id()})
+    # The range bounds come from a sample of the input, and an input read from a
+    # shuffle has no fixed row order; the tagged rows are materialised once so the
+    # per-partition counts and the rows they offset come from the same partitioning.
+    tagged = reuse(ranged.withColumns({"_pid": F.spark_partition_id(),
+                                       "_rid": F.monotonically_increasing_id()}))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",
@@ -207,7 +211,7 @@ def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[Column], weig
             carry = {w: float(out[w + suffix].iloc[-1]) for w in weights}
             yield out
 
-    tagged = ranged.mapInPandas(local_sums, out_schema)
+    tagged = reuse(ranged.mapInPandas(local_sums, out_schema))
     seg = tagged.groupBy("_pid", *by).agg(*[F.sum(F.coalesce(F.col(w).cast("double"), F.lit(0.0))).alias(w)
                                             for w in weights],
                                           F.max(F.col("_first").cast("int")).alias("_isfirst"))

@@ -129,7 +129,8 @@ def tenure_columns(as_of: str = AS_OF) -> dict:
     ten = F.when(F.col("fecha_emision").isNull(), None).otherwise(ten)
     veh = F.when(F.col("modelo_vehiculo").isNull(), None) \
         .otherwise(F.greatest(F.lit(VALUATION_YEAR) - F.col("modelo_vehiculo"), F.lit(0))).cast("int")
-    disc = F.when(F.col("n_siniestros") == 0, 0.05 * F.least(ten, F.lit(5))).otherwise(F.lit(0.0))
+    disc = F.when(ten.isNull() | F.col("n_siniestros").isNull(), None) \
+        .when(F.col("n_siniestros") == 0, 0.05 * F.least(ten, F.lit(5))).otherwise(F.lit(0.0))
     return {"antiguedad": ten, "edad_vehiculo": veh, "descuento_nc": disc}
 
 

@@ -200,3 +200,87 @@ def unmatched_agents(policies: DataFrame, agents: DataFrame) -> DataFrame:
 def orphan_policy_ids(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Policy ids named by claims that the policy table does not hold."""
     return claims.select("id_poliza").distinct().join(policies.select("id_poliza"), "id_poliza", "left_anti")
+
+
+# ---- reference SQL (DuckDB) used to test the jobs above ---------------------------------
+
+def _duck_token(c: str) -> str:
+    return (f"CASE WHEN regexp_replace({c}, '^\\s+|\\s+$', '', 'g') IN ('N/D','N/A','ND','--','Sin dato','') "
+            f"THEN NULL ELSE {c} END")
+
+
+def _duck_iso(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') "
+            f"THEN try_strptime({c}, '%Y-%m-%d')::DATE END")
+
+
+def _duck_dmy(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') "
+            f"THEN try_strptime({c}, '%d/%m/%Y')::DATE END")
+
+
+_POLICY_TEXT = ["num_poliza", "ramo", "plan", "status_poliza", "motivo_baja", "nombre", "apellido_paterno",
+                "apellido_materno", "rfc", "estado_civil", "ocupacion", "forma_pago", "agente_id", "canal_venta",
+                "estado", "municipio", "marca_vehiculo", "tipo_vehiculo"]
+
+CLEAN_POLICIES_SQL = f"""
+WITH dedup AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_poliza) AS rn FROM polizas) WHERE rn = 1),
+typed AS (
+  SELECT id_poliza, {", ".join(f"{_duck_token(c)} AS {c}" for c in _POLICY_TEXT)},
+    {_duck_dmy(_duck_token("fecha_nacimiento"))} AS fecha_nacimiento, edad,
+    CASE upper(regexp_replace({_duck_token("sexo")}, '^\\s+|\\s+$', '', 'g'))
+      WHEN 'M' THEN 'M' WHEN 'MASCULINO' THEN 'M' WHEN 'HOMBRE' THEN 'M' WHEN 'MASC' THEN 'M'
+      WHEN 'F' THEN 'F' WHEN 'FEMENINO' THEN 'F' WHEN 'MUJER' THEN 'F' WHEN 'FEM' THEN 'F' END AS sexo,
+    {_duck_iso(_duck_token("fecha_emision"))} AS fecha_emision,
+    {_duck_iso(_duck_token("fecha_inicio_vigencia"))} AS fecha_inicio_vigencia,
+    {_duck_iso(_duck_token("fecha_fin_vigencia"))} AS fecha_fin_vigencia,
+    num_renovaciones, suma_asegurada, deducible, prima_neta, prima_total,
+    regexp_replace({_duck_token("codigo_postal")}, '\\.0$', '') AS codigo_postal, modelo_vehiculo
+  FROM dedup),
+med AS (SELECT ramo, quantile_cont(prima_neta, 0.5) AS m FROM typed WHERE ramo IS NOT NULL GROUP BY ramo)
+SELECT t.* REPLACE (coalesce(t.prima_neta, med.m) AS prima_neta) FROM typed t LEFT JOIN med USING (ramo)
+"""
+
+_CLAIM_TEXT = ["id_poliza", "ramo", "tipo_siniestro", "subtipo", "descripcion_diagnostico", "hospital_id",
+               "status_siniestro", "motivo_rechazo", "id_ajustador", "moneda"]
+
+CURRENT_CLAIMS_SQL = f"""
+WITH typed AS (
+  SELECT id_siniestro, {", ".join(f"{_duck_token(c)} AS {c}" for c in _CLAIM_TEXT)},
+    {_duck_iso(_duck_token("fecha_ocurrencia"))} AS fecha_ocurrencia,
+    {_duck_iso(_duck_token("fecha_reporte"))} AS fecha_reporte,
+    {_duck_iso(_duck_token("fecha_cierre"))} AS fecha_cierre,
+    {_duck_dmy(_duck_token("fecha_apertura"))} AS fecha_apertura,
+    {_duck_dmy(_duck_token("fecha_ultimo_movimiento"))} AS fecha_ultimo_movimiento,
+    dias_reporte, dias_resolucion, monto_reclamado, monto_deducible_aplic, monto_coaseguro, monto_pagado,
+    monto_reservado
+  FROM siniestros),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id_siniestro ORDER BY fecha_ultimo_movimiento DESC NULLS LAST,
+    (status_siniestro <> 'En proceso') DESC NULLS LAST, monto_pagado DESC NULLS LAST,
+    monto_reclamado DESC NULLS LAST) AS rn FROM typed)
+SELECT * EXCLUDE (rn), (fecha_reporte - fecha_ocurrencia)::INTEGER AS dias_reporte_real,
+  (fecha_cierre - fecha_reporte)::INTEGER AS dias_resolucion_real
+FROM ranked WHERE rn = 1
+"""
+
+MASTER_TABLE_SQL = f"""
+WITH p AS ({CLEAN_POLICIES_SQL}), c AS ({CURRENT_CLAIMS_SQL}),
+tipos AS (SELECT id_poliza, tipo_siniestro, count(*) AS k FROM c WHERE tipo_siniestro IS NOT NULL
+          GROUP BY ALL),
+moda AS (SELECT id_poliza, tipo_siniestro FROM (SELECT *, row_number() OVER (PARTITION BY id_poliza
+          ORDER BY k DESC, tipo_siniestro) AS r FROM tipos) WHERE r = 1),
+tot AS (SELECT id_poliza, count(*) AS n, sum(monto_reclamado) AS rec, sum(monto_pagado) AS pag,
+          bool_or(status_siniestro = 'En proceso') AS ab FROM c GROUP BY id_poliza)
+SELECT p.id_poliza, p.ramo, p.tipo_vehiculo, p.estado, p.agente_id, p.fecha_emision, p.edad, p.sexo,
+  p.suma_asegurada, p.prima_total, a.nombre AS nombre_agente, a.region, a.tipo AS tipo_agente, a.comision_pct,
+  coalesce(tot.n, 0)::BIGINT AS n_siniestros, coalesce(tot.rec, 0) AS monto_reclamado,
+  coalesce(tot.pag, 0) AS monto_pagado, coalesce(tot.ab, false) AS tiene_abierto, moda.tipo_siniestro AS tipo_principal,
+  p.prima_total / 12 AS prima_mensual,
+  CASE WHEN p.prima_total IS NULL OR p.prima_total = 0 THEN NULL
+       ELSE least(greatest(coalesce(tot.pag, 0) / p.prima_total, 0), 5) END AS loss_ratio,
+  p.prima_total * a.comision_pct AS comision_est,
+  CASE WHEN coalesce(tot.n, 0) = 0 THEN 'BAJO' WHEN tot.n = 1 THEN 'MEDIO' ELSE 'ALTO' END AS nivel_riesgo,
+  year(p.fecha_emision)::INTEGER AS anio_emision, month(p.fecha_emision)::INTEGER AS mes_emision,
+  quarter(p.fecha_emision)::INTEGER AS trimestre
+FROM p LEFT JOIN agentes a ON p.agente_id = a.agente_id LEFT JOIN tot USING (id_poliza) LEFT JOIN moda USING (id_poliza)
+"""

@@ -171,8 +171,9 @@ def exposure_columns(as_of: str = AS_OF) -> dict:
     start, end = F.col("fecha_inicio_vigencia"), F.col("fecha_fin_vigencia")
     term = F.datediff(end, start)
     elapsed = F.datediff(as_of_lit(as_of), start)
-    exposed = F.when(term <= 0, F.lit(0)).otherwise(F.least(F.greatest(elapsed, F.lit(0)), term))
-    frac = F.when(term <= 0, F.lit(0.0)).otherwise(F.round(exposed / term, 4))
+    exposed = F.when(term.isNull() | elapsed.isNull(), None).when(term <= 0, F.lit(0)) \
+        .otherwise(F.least(F.greatest(elapsed, F.lit(0)), term))
+    frac = F.when(term.isNull(), None).when(term <= 0, F.lit(0.0)).otherwise(F.round(exposed / term, 4))
     return {"dias_vigencia": term, "dias_expuestos": exposed, "fraccion": frac, "anios": exposed / 365.25}
 
 
@@ -252,3 +253,56 @@ def policyholder_age(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     return ingest_policies(spark, data_dir).select(
         "id_poliza", cumplida.alias("edad_cumplida"), dec.alias("edad_decimal"), F.floor(dec).cast("int").alias("edad_entera"),
         (cumplida != F.col("edad")).alias("difiere"))
+
+
+# ---- reference SQL (DuckDB) used to test the jobs above ---------------------------------
+
+def _pricing_sql() -> str:
+    from actuaria.plans.ingest import MASTER_TABLE_SQL
+    return f"""
+WITH m AS ({MASTER_TABLE_SQL}),
+g AS (SELECT tipo_vehiculo, count(*) AS polizas, sum(n_siniestros)::BIGINT AS siniestros,
+        avg(CASE WHEN monto_pagado > 0 THEN monto_pagado END) AS sev, avg(prima_total) AS prima_real,
+        sum(monto_pagado) AS pag, sum(prima_total) AS pri
+      FROM m WHERE ramo = 'Autos' AND tipo_vehiculo IS NOT NULL GROUP BY tipo_vehiculo)
+SELECT tipo_vehiculo, polizas, siniestros, siniestros / polizas AS frecuencia, coalesce(sev, 0) AS severidad,
+  siniestros / polizas * coalesce(sev, 0) AS prima_pura, prima_real,
+  CASE WHEN siniestros / polizas * coalesce(sev, 0) = 0 THEN NULL
+       ELSE prima_real / (siniestros / polizas * coalesce(sev, 0)) END AS adecuacion,
+  CASE WHEN pri IS NULL OR pri = 0 THEN 0 ELSE pag / pri END AS loss_ratio
+FROM g
+"""
+
+
+EXPERIENCE_PRICING_SQL = _pricing_sql()
+
+def _with_clean(sql: str) -> str:
+    from actuaria.plans.ingest import CLEAN_POLICIES_SQL
+    return sql.replace("{clean}", CLEAN_POLICIES_SQL)
+
+
+POLICY_EXPOSURE_SQL = """
+WITH p AS ({clean}),
+d AS (SELECT id_poliza, (fecha_fin_vigencia - fecha_inicio_vigencia)::INTEGER AS t,
+        (DATE '2026-01-01' - fecha_inicio_vigencia)::INTEGER AS e FROM p)
+SELECT id_poliza, t AS dias_vigencia,
+  CASE WHEN t IS NULL OR e IS NULL THEN NULL WHEN t <= 0 THEN 0 ELSE least(greatest(e, 0), t) END AS dias_expuestos,
+  CASE WHEN t IS NULL OR e IS NULL THEN NULL WHEN t <= 0 THEN 0.0 ELSE round(least(greatest(e, 0), t) / t, 4) END
+    AS fraccion,
+  CASE WHEN t IS NULL OR e IS NULL THEN NULL WHEN t <= 0 THEN 0 ELSE least(greatest(e, 0), t) END / 365.25 AS anios
+FROM d
+"""
+
+TARIFF_LOOKUP_SQL = """
+WITH p AS ({clean})
+SELECT id_poliza, edad,
+  CASE WHEN edad IS NULL THEN NULL WHEN edad <= 45 THEN 5000 WHEN edad >= 65 THEN 12000 WHEN edad < 50 THEN 6000
+       WHEN edad < 55 THEN 8000 WHEN edad < 60 THEN 10000 ELSE 12000 END::DOUBLE AS tarifa,
+  CASE WHEN edad IS NULL THEN NULL WHEN edad <= 45 THEN 2500 WHEN edad >= 65 THEN 6000 WHEN edad >= 60 THEN 5000
+       WHEN edad >= 55 THEN 4000 WHEN edad >= 50 THEN 3000 ELSE 2500 END::DOUBLE AS tarifa_piso
+FROM p
+"""
+
+
+POLICY_EXPOSURE_SQL = _with_clean(POLICY_EXPOSURE_SQL)
+TARIFF_LOOKUP_SQL = _with_clean(TARIFF_LOOKUP_SQL)

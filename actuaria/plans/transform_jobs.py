@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from actuaria.functions.numeric import div, hash_uniform
+from actuaria.functions.numeric import clip, div, hash_uniform
 from actuaria.operators.params import join_params
 from actuaria.operators.ranking import attach_quantiles, quantile_params, with_group_position
 from actuaria.operators.scaling import (box_cox_expr, fit_box_cox, fit_yeo_johnson, minmax_scale, normal_ppf,
@@ -78,8 +78,8 @@ def root_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     x = F.col("monto_pagado")
     s = F.col("monto_pagado") - F.col("monto_reclamado")
     p = div(F.col("monto_pagado"), F.col("monto_reclamado"))
-    return c.select("id_siniestro", F.sqrt(F.greatest(x, F.lit(0.0))).alias("raiz"), F.cbrt(s).alias("cubica"),
-                    F.asin(F.sqrt(F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))).alias("asin_raiz"))
+    return c.select("id_siniestro", F.sqrt(clip(x, 0.0)).alias("raiz"), F.cbrt(s).alias("cubica"),
+                    F.asin(F.sqrt(clip(p, 0.0, 1.0))).alias("asin_raiz"))
 
 
 def asinh_scale(spark: SparkSession, data_dir: str) -> DataFrame:

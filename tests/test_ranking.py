@@ -59,3 +59,15 @@ def test_running_sums_cross_partitions(spark):
         for r in mine:
             acc += r["w"]
             assert r["w_cum"] == pytest.approx(acc)
+
+
+def test_quantiles_after_a_shuffle_match_pandas(spark):
+    # Input read back from a shuffle has no fixed row order; positions must still be exact.
+    rng = np.random.default_rng(3)
+    rows = [(["A", "B", "C", "D"][i % 4], float(rng.lognormal(8, 1)), f"k{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows * 2, "g string, x double, k string").dropDuplicates(["k"])
+    got = {(r["g"], r["p"]): r["q"] for r in exact_quantiles(df, "x", [0.5, 0.9], ["g"], ["k"]).collect()}
+    for g in "ABCD":
+        vals = np.array([r[1] for r in rows if r[0] == g])
+        for p in (0.5, 0.9):
+            assert got[(g, p)] == pytest.approx(np.quantile(vals, p))
