@@ -141,3 +141,50 @@ def largest_claims(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
         .select("ramo", "posicion", "id_siniestro", "id_poliza", "monto_pagado")
 
 
+
+
+# ---- reference SQL (DuckDB) used to test the jobs above ---------------------------------
+
+def _claims_cte(body: str) -> str:
+    from actuaria.plans.ingest import CURRENT_CLAIMS_SQL
+    return f"WITH c AS ({CURRENT_CLAIMS_SQL})\n{body}"
+
+
+AMOUNT_QUANTILES_SQL = _claims_cte("""
+SELECT ramo, unnest([0.25, 0.5, 0.75, 0.9, 0.95, 0.99]) AS p,
+  unnest(quantile_cont(monto_pagado, [0.25, 0.5, 0.75, 0.9, 0.95, 0.99])) AS valor
+FROM c WHERE monto_pagado IS NOT NULL GROUP BY ramo
+""")
+
+DESCRIBE_AMOUNTS_SQL = _claims_cte("""
+, l AS (SELECT ramo, 'monto_reclamado' AS columna, monto_reclamado AS v FROM c
+        UNION ALL SELECT ramo, 'monto_pagado', monto_pagado FROM c)
+SELECT ramo, columna, count(v) AS n, avg(v) AS media, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS sd,
+  min(v) AS minimo, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+  max(v) AS maximo
+FROM l WHERE v IS NOT NULL GROUP BY ramo, columna
+""")
+
+CLAIM_TYPE_COUNTS_SQL = _claims_cte("""
+SELECT ramo, tipo_siniestro, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY ramo) AS share
+FROM c GROUP BY ramo, tipo_siniestro
+""")
+
+LARGEST_CLAIMS_SQL = _claims_cte("""
+SELECT ramo, posicion, id_siniestro, id_poliza, monto_pagado FROM (
+  SELECT ramo, row_number() OVER (PARTITION BY ramo ORDER BY monto_pagado DESC, id_siniestro)::INTEGER AS posicion,
+    id_siniestro, id_poliza, monto_pagado FROM c WHERE monto_pagado IS NOT NULL) WHERE posicion <= 10
+""")
+
+BOX_STATS_SQL = _claims_cte("""
+, q AS (SELECT ramo, count(*) AS n, quantile_cont(monto_reclamado, 0.25) AS q1,
+          quantile_cont(monto_reclamado, 0.5) AS mediana, quantile_cont(monto_reclamado, 0.75) AS q3
+        FROM c WHERE monto_reclamado IS NOT NULL GROUP BY ramo)
+SELECT q.ramo, q.n, q1, mediana, q3, q3 - q1 AS iqr,
+  min(CASE WHEN monto_reclamado >= q1 - 1.5 * (q3 - q1) THEN monto_reclamado END) AS bigote_inf,
+  max(CASE WHEN monto_reclamado <= q3 + 1.5 * (q3 - q1) THEN monto_reclamado END) AS bigote_sup,
+  count(*) FILTER (WHERE monto_reclamado < q1 - 1.5 * (q3 - q1) OR monto_reclamado > q3 + 1.5 * (q3 - q1)) AS atipicos,
+  mediana - 1.57 * (q3 - q1) / sqrt(q.n) AS muesca_inf, mediana + 1.57 * (q3 - q1) / sqrt(q.n) AS muesca_sup
+FROM c JOIN q USING (ramo) WHERE monto_reclamado IS NOT NULL
+GROUP BY q.ramo, q.n, q1, mediana, q3
+""")

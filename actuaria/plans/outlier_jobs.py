@@ -258,3 +258,33 @@ def medical_anomaly_score(spark: SparkSession, data_dir: str, k: int = 15) -> Da
         .limit(k)
     w = Window.orderBy(F.col("score").desc(), F.col("id_expediente"))
     return top.select(F.row_number().over(w).alias("posicion"), "id_expediente", "score", "gasto")
+
+
+# ---- reference SQL (DuckDB) used to test the jobs above ---------------------------------
+
+def _paid_cte(body: str) -> str:
+    from actuaria.plans.ingest import CURRENT_CLAIMS_SQL
+    return f"WITH c AS ({CURRENT_CLAIMS_SQL}), x AS (SELECT * FROM c WHERE monto_pagado > 0)\n{body}"
+
+
+IQR_OUTLIERS_SQL = _paid_cte("""
+, q AS (SELECT ramo, quantile_cont(monto_pagado, 0.25) AS q1, quantile_cont(monto_pagado, 0.75) AS q3 FROM x GROUP BY ramo)
+SELECT id_siniestro, ramo, monto_pagado, q1 - 1.5 * (q3 - q1) AS lim_inf, q3 + 1.5 * (q3 - q1) AS lim_sup,
+  (monto_pagado < q1 - 1.5 * (q3 - q1) OR monto_pagado > q3 + 1.5 * (q3 - q1)) AS atipico
+FROM x JOIN q USING (ramo)
+""")
+
+ZSCORE_OUTLIERS_SQL = _paid_cte("""
+, s AS (SELECT ramo, avg(monto_pagado) AS mu, stddev_pop(monto_pagado) AS sd FROM x GROUP BY ramo)
+SELECT id_siniestro, ramo, monto_pagado, CASE WHEN sd > 0 THEN (monto_pagado - mu) / sd END AS z,
+  coalesce(abs(CASE WHEN sd > 0 THEN (monto_pagado - mu) / sd END) > 3, false) AS atipico
+FROM x JOIN s USING (ramo)
+""")
+
+MAD_OUTLIERS_SQL = _paid_cte("""
+, m AS (SELECT ramo, median(monto_pagado) AS med FROM x GROUP BY ramo),
+d AS (SELECT ramo, median(abs(monto_pagado - med)) AS mad FROM x JOIN m USING (ramo) GROUP BY ramo)
+SELECT id_siniestro, ramo, monto_pagado, CASE WHEN mad > 0 THEN 0.6745 * (monto_pagado - med) / mad END AS m,
+  coalesce(abs(CASE WHEN mad > 0 THEN 0.6745 * (monto_pagado - med) / mad END) > 3.5, false) AS atipico
+FROM x JOIN m USING (ramo) JOIN d USING (ramo)
+""")

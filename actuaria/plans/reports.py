@@ -373,3 +373,49 @@ def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(F.broadcast(hospitals), "hospital_id", "left_anti").withColumn("motivo", F.lit("hospital_desconocido"))
     cols = ["id_siniestro", "motivo", "id_poliza", "hospital_id", "monto_pagado"]
     return no_policy.select(cols).unionByName(no_hosp.select(cols))
+
+
+# ---- reference SQL (DuckDB) used to test the jobs above ---------------------------------
+
+def _policies_cte(body: str) -> str:
+    from actuaria.plans.ingest import CLEAN_POLICIES_SQL
+    return f"WITH p AS ({CLEAN_POLICIES_SQL})\n{body}"
+
+
+PORTFOLIO_METRICS_SQL = _policies_cte("""
+SELECT ramo, count(prima_total) AS n, sum(prima_total) AS suma, avg(prima_total) AS media, min(prima_total) AS minimo,
+  max(prima_total) AS maximo, stddev_pop(prima_total) AS sd FROM p GROUP BY ramo
+""")
+
+CANCELLATION_RATE_SQL = _policies_cte("""
+SELECT canal_venta, ramo, count(*) AS polizas, count(*) FILTER (WHERE status_poliza = 'Cancelada') AS canceladas,
+  count(*) FILTER (WHERE status_poliza = 'Cancelada') / count(*) AS tasa FROM p GROUP BY canal_venta, ramo
+""")
+
+DISTINCT_COUNTS_SQL = _policies_cte("""
+SELECT ramo, count(DISTINCT agente_id) AS agentes, count(DISTINCT estado) AS estados, count(DISTINCT plan) AS planes,
+  count(DISTINCT rfc) AS titulares FROM p GROUP BY ramo
+""")
+
+MONTHLY_PRODUCTION_SQL = _policies_cte("""
+SELECT date_trunc('month', fecha_emision)::DATE AS mes, ramo, count(*) AS polizas,
+  coalesce(sum(prima_total), 0) AS prima_total, avg(prima_total) AS prima_media
+FROM p WHERE fecha_emision IS NOT NULL GROUP BY ALL
+""")
+
+PREMIUM_RANK_SQL = _policies_cte("""
+SELECT id_poliza, ramo, prima_total,
+  row_number() OVER (PARTITION BY ramo ORDER BY prima_total DESC NULLS LAST, id_poliza)::INTEGER AS posicion FROM p
+""")
+
+DEVIATION_FROM_LINE_SQL = _policies_cte("""
+, s AS (SELECT ramo, median(prima_total) AS mediana_ramo, avg(prima_total) AS media_ramo FROM p GROUP BY ramo)
+SELECT id_poliza, p.ramo, prima_total, mediana_ramo, media_ramo, prima_total - mediana_ramo AS dif_mediana,
+  CASE WHEN media_ramo = 0 THEN NULL ELSE (prima_total - media_ramo) / media_ramo * 100 END AS desv_pct
+FROM p JOIN s ON p.ramo IS NOT DISTINCT FROM s.ramo
+""")
+
+STATE_PREMIUM_SHARE_SQL = _policies_cte("""
+SELECT estado, sum(prima_total) AS prima_total, sum(prima_total) / sum(sum(prima_total)) OVER () * 100 AS pct
+FROM p GROUP BY estado
+""")
