@@ -185,6 +185,6 @@ SELECT q.ramo, q.n, q1, mediana, q3, q3 - q1 AS iqr,
   max(CASE WHEN monto_reclamado <= q3 + 1.5 * (q3 - q1) THEN monto_reclamado END) AS bigote_sup,
   count(*) FILTER (WHERE monto_reclamado < q1 - 1.5 * (q3 - q1) OR monto_reclamado > q3 + 1.5 * (q3 - q1)) AS atipicos,
   mediana - 1.57 * (q3 - q1) / sqrt(q.n) AS muesca_inf, mediana + 1.57 * (q3 - q1) / sqrt(q.n) AS muesca_sup
-FROM c JOIN q USING (ramo) WHERE monto_reclamado IS NOT NULL
+FROM c JOIN q ON c.ramo IS NOT DISTINCT FROM q.ramo WHERE monto_reclamado IS NOT NULL
 GROUP BY q.ramo, q.n, q1, mediana, q3
 """)

@@ -15,7 +15,7 @@ from actuaria.functions.dates import DAY_FIRST, ISO, parse_date
 from actuaria.functions.numeric import clip, div
 from actuaria.functions.text import SEX_SYNONYMS, normalize_category, nullify_token, nullify_tokens
 from actuaria.operators.ranking import attach_quantiles
-from actuaria.sources.tables import load
+from actuaria.sources.tables import SCHEMAS, load
 
 POLICY_ISO_DATES = ["fecha_emision", "fecha_inicio_vigencia", "fecha_fin_vigencia"]
 CLAIM_ISO_DATES = ["fecha_ocurrencia", "fecha_reporte", "fecha_cierre"]
@@ -244,6 +244,11 @@ SELECT t.* REPLACE (coalesce(t.prima_neta, med.m) AS prima_neta) FROM typed t LE
 _CLAIM_TEXT = ["id_poliza", "ramo", "tipo_siniestro", "subtipo", "descripcion_diagnostico", "hospital_id",
                "status_siniestro", "motivo_rechazo", "id_ajustador", "moneda"]
 
+# Exact ties on the ranked fields fall back to the other fields, larger first, as the
+# Spark job does.
+_CLAIM_TIE_REST = [c for c in SCHEMAS["siniestros"].fieldNames()
+                   if c not in ("id_siniestro", "fecha_ultimo_movimiento", "monto_pagado", "monto_reclamado")]
+
 CURRENT_CLAIMS_SQL = f"""
 WITH typed AS (
   SELECT id_siniestro, {", ".join(f"{_duck_token(c)} AS {c}" for c in _CLAIM_TEXT)},
@@ -257,7 +262,7 @@ WITH typed AS (
   FROM siniestros),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY id_siniestro ORDER BY fecha_ultimo_movimiento DESC NULLS LAST,
     (status_siniestro <> 'En proceso') DESC NULLS LAST, monto_pagado DESC NULLS LAST,
-    monto_reclamado DESC NULLS LAST) AS rn FROM typed)
+    monto_reclamado DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in _CLAIM_TIE_REST)}) AS rn FROM typed)
 SELECT * EXCLUDE (rn), (fecha_reporte - fecha_ocurrencia)::INTEGER AS dias_reporte_real,
   (fecha_cierre - fecha_reporte)::INTEGER AS dias_resolucion_real
 FROM ranked WHERE rn = 1

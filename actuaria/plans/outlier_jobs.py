@@ -269,22 +269,23 @@ def _paid_cte(body: str) -> str:
 
 IQR_OUTLIERS_SQL = _paid_cte("""
 , q AS (SELECT ramo, quantile_cont(monto_pagado, 0.25) AS q1, quantile_cont(monto_pagado, 0.75) AS q3 FROM x GROUP BY ramo)
-SELECT id_siniestro, ramo, monto_pagado, q1 - 1.5 * (q3 - q1) AS lim_inf, q3 + 1.5 * (q3 - q1) AS lim_sup,
+SELECT id_siniestro, x.ramo, monto_pagado, q1 - 1.5 * (q3 - q1) AS lim_inf, q3 + 1.5 * (q3 - q1) AS lim_sup,
   (monto_pagado < q1 - 1.5 * (q3 - q1) OR monto_pagado > q3 + 1.5 * (q3 - q1)) AS atipico
-FROM x JOIN q USING (ramo)
+FROM x JOIN q ON x.ramo IS NOT DISTINCT FROM q.ramo
 """)
 
 ZSCORE_OUTLIERS_SQL = _paid_cte("""
 , s AS (SELECT ramo, avg(monto_pagado) AS mu, stddev_pop(monto_pagado) AS sd FROM x GROUP BY ramo)
-SELECT id_siniestro, ramo, monto_pagado, CASE WHEN sd > 0 THEN (monto_pagado - mu) / sd END AS z,
+SELECT id_siniestro, x.ramo, monto_pagado, CASE WHEN sd > 0 THEN (monto_pagado - mu) / sd END AS z,
   coalesce(abs(CASE WHEN sd > 0 THEN (monto_pagado - mu) / sd END) > 3, false) AS atipico
-FROM x JOIN s USING (ramo)
+FROM x JOIN s ON x.ramo IS NOT DISTINCT FROM s.ramo
 """)
 
 MAD_OUTLIERS_SQL = _paid_cte("""
 , m AS (SELECT ramo, median(monto_pagado) AS med FROM x GROUP BY ramo),
-d AS (SELECT ramo, median(abs(monto_pagado - med)) AS mad FROM x JOIN m USING (ramo) GROUP BY ramo)
-SELECT id_siniestro, ramo, monto_pagado, CASE WHEN mad > 0 THEN 0.6745 * (monto_pagado - med) / mad END AS m,
+d AS (SELECT x.ramo, median(abs(monto_pagado - med)) AS mad FROM x JOIN m ON x.ramo IS NOT DISTINCT FROM m.ramo
+      GROUP BY x.ramo)
+SELECT id_siniestro, x.ramo, monto_pagado, CASE WHEN mad > 0 THEN 0.6745 * (monto_pagado - med) / mad END AS m,
   coalesce(abs(CASE WHEN mad > 0 THEN 0.6745 * (monto_pagado - med) / mad END) > 3.5, false) AS atipico
-FROM x JOIN m USING (ramo) JOIN d USING (ramo)
+FROM x JOIN m ON x.ramo IS NOT DISTINCT FROM m.ramo JOIN d ON x.ramo IS NOT DISTINCT FROM d.ramo
 """)
