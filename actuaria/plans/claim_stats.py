@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from actuaria.functions.dates import weekday_monday0
 from actuaria.functions.numeric import div
 from actuaria.operators.params import join_params
 from actuaria.operators.ranking import exact_quantiles, quantile_params
@@ -143,6 +144,24 @@ def largest_claims(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 
 
+def claim_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and mean paid amount by occurrence month (1-12) and by weekday (Monday = 0).
+
+    Both breakdowns come from one grouping-sets aggregate: the rows are expanded
+    once and combined map-side, so the claim table is read and shuffled once.
+    Claims without an occurrence date are left out; a null paid amount is skipped
+    in the mean.
+    """
+    c = ingest_claims(spark, data_dir).where(F.col("fecha_ocurrencia").isNotNull()) \
+        .select(F.month("fecha_ocurrencia").alias("mes"), weekday_monday0(F.col("fecha_ocurrencia")).alias("dia_semana"),
+                "monto_pagado")
+    g = c.groupingSets([["mes"], ["dia_semana"]], "mes", "dia_semana").agg(
+        F.count(F.lit(1)).alias("siniestros"), F.avg("monto_pagado").alias("monto_medio"),
+        F.grouping("mes").alias("_gm"))
+    return g.select(F.when(F.col("_gm") == 0, F.lit("mes")).otherwise(F.lit("dia_semana")).alias("dimension"),
+                    F.coalesce("mes", "dia_semana").cast("int").alias("valor"), "siniestros", "monto_medio")
+
+
 # ---- reference SQL (DuckDB) used to test the jobs above ---------------------------------
 
 def _claims_cte(body: str) -> str:
@@ -188,3 +207,11 @@ SELECT q.ramo, q.n, q1, mediana, q3, q3 - q1 AS iqr,
 FROM c JOIN q ON c.ramo IS NOT DISTINCT FROM q.ramo WHERE monto_reclamado IS NOT NULL
 GROUP BY q.ramo, q.n, q1, mediana, q3
 """)
+
+CLAIM_SEASONALITY_SQL = _claims_cte("""
+SELECT 'mes' AS dimension, month(fecha_ocurrencia)::INTEGER AS valor, count(*) AS siniestros,
+  avg(monto_pagado) AS monto_medio FROM c WHERE fecha_ocurrencia IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'dia_semana', (isodow(fecha_ocurrencia) - 1)::INTEGER, count(*), avg(monto_pagado)
+FROM c WHERE fecha_ocurrencia IS NOT NULL GROUP BY 2
+""")

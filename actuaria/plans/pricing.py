@@ -39,6 +39,16 @@ def experience_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return experience_pricing_of(master_table(spark, data_dir))
 
 
+PRICING_MEASURES = ["frecuencia", "severidad", "prima_pura", "prima_real", "adecuacion", "loss_ratio"]
+
+
+def experience_pricing_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experience pricing table melted to one row per vehicle type and measure."""
+    wide = experience_pricing(spark, data_dir).select(
+        "tipo_vehiculo", *[F.col(m).cast("double").alias(m) for m in PRICING_MEASURES])
+    return wide.unpivot("tipo_vehiculo", PRICING_MEASURES, "medida", "valor")
+
+
 EXTREMES = [("menor_adecuacion", "adecuacion", True), ("mayor_adecuacion", "adecuacion", False),
             ("mayor_frecuencia", "frecuencia", False), ("mayor_loss_ratio", "loss_ratio", False)]
 
@@ -306,3 +316,10 @@ FROM p
 
 POLICY_EXPOSURE_SQL = _with_clean(POLICY_EXPOSURE_SQL)
 TARIFF_LOOKUP_SQL = _with_clean(TARIFF_LOOKUP_SQL)
+
+EXPERIENCE_PRICING_LONG_SQL = f"""
+WITH e AS ({EXPERIENCE_PRICING_SQL})
+SELECT tipo_vehiculo, medida, valor
+FROM (SELECT tipo_vehiculo, {", ".join(f"{m}::DOUBLE AS {m}" for m in PRICING_MEASURES)} FROM e)
+UNPIVOT INCLUDE NULLS (valor FOR medida IN ({", ".join(PRICING_MEASURES)}))
+"""
