@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from actuaria.functions.dates import as_of_lit
+from actuaria.functions.numeric import div
 from actuaria.functions.text import safe_name
 from actuaria.operators.params import join_params, small_or_none
 from actuaria.operators.ranking import attach_quantiles, exact_quantiles, quantile_params
@@ -239,13 +240,14 @@ def cost_model_training(spark: SparkSession, data_dir: str, alpha: float = 1.0)
     """Ridge model of log medical cost: fit on train rows, report on train and test."""
     pred, _, _, _ = ridge_predictions(spark, data_dir, alpha)
     err = F.abs(F.col("gasto") - F.col("prediccion"))
-    mean_y = F.avg("y").over(Window.partitionBy("split"))
-    pred = pred.withColumn("_my", mean_y)
-    return pred.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n"),
-        (1 - F.sum((F.col("y") - F.col("yhat")) ** 2) / F.sum((F.col("y") - F.col("_my")) ** 2)).alias("r2_log"),
-        F.avg(err).alias("mae"), (F.avg(err / F.col("gasto")) * 100).alias("mape"),
-        (F.sum(err) / F.sum("gasto")).alias("error_rel"))
+    # One aggregate per split; the total sum of squares is taken about the split's mean.
+    g = pred.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y").alias("_sy"), F.sum(F.col("y") * F.col("y")).alias("_syy"),
+        F.sum((F.col("y") - F.col("yhat")) ** 2).alias("_sse"),
+        F.avg(err).alias("mae"), (F.avg(div(err, F.col("gasto"))) * 100).alias("mape"),
+        div(F.sum(err), F.sum("gasto")).alias("error_rel"))
+    sst = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("n")
+    return g.select("split", "n", (1 - div(F.col("_sse"), sst)).alias("r2_log"), "mae", "mape", "error_rel")
 
 
 def target_encode(spark: SparkSession, data_dir: str, k: float = 15.0) -> DataFrame:

@@ -158,7 +158,7 @@ def outliers_by_scale(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit("original").alias("escala"), x.alias("v")),
         F.struct(F.lit("log").alias("escala"), F.ln(x).alias("v")),
         F.struct(F.lit("raiz").alias("escala"), F.sqrt(x).alias("v")),
-        F.struct(F.lit("asinh").alias("escala"), F.asinh(x / F.col("_c")).alias("v"))))
+        F.struct(F.lit("asinh").alias("escala"), F.asinh(div(x, F.col("_c"))).alias("v"))))
     long = reuse(base.select("id_siniestro", "ramo", scales.alias("s")).select("id_siniestro", "ramo", "s.*"))
     by = ["ramo", "escala"]
     q, b1 = quantile_params(long, "v", {"_q1": 0.25, "_q3": 0.75}, by, KEY)
