@@ -13,7 +13,6 @@ current table and the counts are read back by merging those folders.
 from __future__ import annotations
 
 import json
-import math
 import os
 import tempfile
 import uuid
@@ -40,7 +39,9 @@ TIE_COLUMNS = [c for c in CLAIM_COLUMNS if c not in ("id_siniestro", "fecha_ulti
 
 ROW_SCHEMA = T.StructType([T.StructField(c, T.StringType() if c in DATE_COLUMNS else f.dataType)
                            for c, f in zip(CLAIM_COLUMNS, SCHEMAS["siniestros"].fields)])
-OUT_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType())] + list(ROW_SCHEMA.fields))
+# Each movement crosses into Python as one JSON text: the per-claim transfer then
+# converts two columns instead of one per field.
+OUT_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType()), T.StructField("row", T.StringType())])
 STATE_SCHEMA = T.StructType([T.StructField("row", T.StringType())])
 
 
@@ -63,14 +64,6 @@ def movement_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: i
     return df.select(CLAIM_COLUMNS)
 
 
-def _clean(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
 def _rank(v):
     """Nulls sort first, as in Spark's ascending struct order."""
     return (0,) if v is None else (1, v)
@@ -85,30 +78,32 @@ def order_key(row: dict) -> tuple:
 
 
 def keep_current(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    current = json.loads(state.get[0]) if state.exists else None
-    best = current
+    current = state.get[0] if state.exists else None
+    best_text = current
+    best_key = order_key(json.loads(current)) if current is not None else None
     for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            rec = {k: _clean(v) for k, v in rec.items()}
-            if best is None or order_key(rec) > order_key(best):
-                best = rec
-    if best is None or best is current:
+        for text in pdf["row"]:
+            k = order_key(json.loads(text))
+            if best_key is None or k > best_key:
+                best_text, best_key = text, k
+    if best_text is None or best_text is current:
         return
-    state.update((json.dumps(best),))
-    rows = []
-    if current is not None:
-        rows.append({"sign": -1, **current})
-    rows.append({"sign": 1, **best})
-    out = pd.DataFrame(rows, columns=["sign"] + CLAIM_COLUMNS)
-    for c in INT_COLUMNS:
-        out[c] = out[c].astype("Int32")
-    yield out
+    state.update((best_text,))
+    signs, rows = ([-1, 1], [current, best_text]) if current is not None else ([1], [best_text])
+    yield pd.DataFrame({"sign": pd.Series(signs, dtype="int32"), "row": rows})
+
+
+def packed(movements: DataFrame) -> DataFrame:
+    """Claim id and the whole movement as JSON text (null fields left out, NaN as null)."""
+    fields = [F.nanvl(F.col(c), F.lit(None)).alias(c) if c in DOUBLE_COLUMNS else F.col(c) for c in CLAIM_COLUMNS]
+    return movements.select("id_siniestro", F.to_json(F.struct(*fields)).alias("row"))
 
 
 def current_changes(movements: DataFrame) -> DataFrame:
     """Signed changes of the kept movement per claim (+1 new current row, -1 the row it replaces)."""
-    return movements.groupBy("id_siniestro").applyInPandasWithState(
+    changes = packed(movements).groupBy("id_siniestro").applyInPandasWithState(
         keep_current, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return changes.select("sign", F.from_json("row", ROW_SCHEMA).alias("r")).select("sign", "r.*")
 
 
 def _typed(df: DataFrame) -> DataFrame:
