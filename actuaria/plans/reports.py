@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from actuaria.functions.formatting import format_columns, millions
 from actuaria.functions.numeric import div, hash_uniform
 from actuaria.functions.text import collapse_ws, title_case
 from actuaria.operators.params import join_params, small_or_none
 from actuaria.operators.ranking import attach_quantiles, with_group_position
-from actuaria.operators.reshape import TOTAL, pivot_with_margins
+from actuaria.operators.reshape import TOTAL, pivot_with_margins, value_counts
 from actuaria.plans.ingest import ingest_claims, ingest_policies, master_rows, master_table
 from actuaria.sources.tables import load
 
@@ -375,6 +376,33 @@ def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_policy.select(cols).unionByName(no_hosp.select(cols))
 
 
+PROFILE_COLUMNS = ["sexo", "estado_civil", "forma_pago", "canal_venta", "status_poliza"]
+
+
+def policy_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each value of the policy profile columns per line; a missing value is its own row."""
+    return value_counts(ingest_policies(spark, data_dir), PROFILE_COLUMNS, ["ramo"], dropna=False)
+
+
+def beneficiary_relationship_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beneficiaries per relationship and their share, exact repeated rows counted once, unknowns left out."""
+    ben = load(spark, data_dir, "beneficiarios").dropDuplicates()
+    return value_counts(ben, ["parentesco"], dropna=True).select(F.col("valor").alias("parentesco"), "n", "pct")
+
+
+REPORT_FORMATS = {"polizas": "grouped", "prima_total": "currency", "prima_prom": "currency",
+                  "prima_calc_tot": "currency", "alto_riesgo": "grouped", "pct_cartera": "percent",
+                  "frec_alto_riesgo": "percent"}
+
+
+def formatted_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive report as export text: $1,234 amounts, premium in millions, 12,345 counts, 73.6% shares."""
+    r = executive_report(spark, data_dir).withColumn("prima_total_millones", millions(F.col("prima_total")))
+    return format_columns(r, REPORT_FORMATS).select(
+        "nombre_largo", "polizas", "prima_total", "prima_total_millones", "prima_prom", "prima_calc_tot",
+        "alto_riesgo", "pct_cartera", "frec_alto_riesgo")
+
+
 # ---- reference SQL (DuckDB) used to test the jobs above ---------------------------------
 
 def _policies_cte(body: str) -> str:
@@ -419,3 +447,16 @@ STATE_PREMIUM_SHARE_SQL = _policies_cte("""
 SELECT estado, sum(prima_total) AS prima_total, sum(prima_total) / sum(sum(prima_total)) OVER () * 100 AS pct
 FROM p GROUP BY estado
 """)
+
+POLICY_VALUE_COUNTS_SQL = _policies_cte(
+    ", s AS (" + "\n  UNION ALL ".join(
+        f"SELECT ramo, '{c}' AS columna, CAST({c} AS VARCHAR) AS valor FROM p" for c in PROFILE_COLUMNS) + """)
+, c AS (SELECT ramo, columna, valor, count(*) AS n FROM s GROUP BY ramo, columna, valor)
+SELECT ramo, columna, valor, n, n * 100.0 / sum(n) OVER (PARTITION BY ramo, columna) AS pct FROM c
+""")
+
+BENEFICIARY_RELATIONSHIP_COUNTS_SQL = """
+WITH b AS (SELECT DISTINCT * FROM beneficiarios),
+c AS (SELECT parentesco, count(*) AS n FROM b WHERE parentesco IS NOT NULL GROUP BY parentesco)
+SELECT parentesco, n, n * 100.0 / sum(n) OVER () AS pct FROM c
+"""
