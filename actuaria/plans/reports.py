@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from actuaria.operators.params import join_params, small_or_none
 from actuaria.operators.ranking import attach_quantiles, with_group_position
 from actuaria.operators.reshape import TOTAL, pivot_with_margins, value_counts
 from actuaria.plans.ingest import ingest_claims, ingest_policies, master_rows, master_table
+from actuaria.session import reuse, run_folder
+from actuaria.sources.files import write_csv, write_parquet
 from actuaria.sources.tables import load
 
 VAT = 1.16
@@ -38,9 +42,25 @@ def line_summary(enriched: DataFrame) -> DataFrame:
                     (div(F.col("alto_riesgo"), F.col("polizas")) * 100).alias("frec_alto_riesgo"))
 
 
-def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Premium summary per line long name: counts, totals, tariff premium, high-risk share."""
-    return line_summary(enrich_with_lines(ingest_policies(spark, data_dir), load(spark, data_dir, "ramos")))
+def executive_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Premium summary per line long name: counts, totals, tariff premium, high-risk share.
+
+    The job also exports its tables under ``out_dir`` (by default a new folder under
+    the session's shared folder): the enriched clean policies as Parquet and as CSV
+    with a header, the agent ranking, the premium pivot, the state-by-line pivot and
+    the summary itself. The clean policies are materialised once and feed them all.
+    """
+    out = out_dir or run_folder(spark, "executive_report")
+    policies = reuse(ingest_policies(spark, data_dir))
+    enriched = enrich_with_lines(policies, load(spark, data_dir, "ramos"))
+    write_parquet(enriched, os.path.join(out, "polizas_enriquecidas"))
+    write_csv(enriched, os.path.join(out, "polizas_enriquecidas_csv"))
+    write_parquet(agent_ranking_of(policies, load(spark, data_dir, "agentes")), os.path.join(out, "agent_ranking"))
+    write_parquet(premium_pivot_of(enriched), os.path.join(out, "premium_pivot"))
+    write_parquet(state_line_pivot_of(policies), os.path.join(out, "state_line_pivot"))
+    report = line_summary(enriched)
+    write_parquet(report, os.path.join(out, "executive_report"))
+    return report
 
 
 def agent_ranking_of(policies: DataFrame, agents: DataFrame, flat_rate: float = 0.10) -> DataFrame:
@@ -74,8 +94,12 @@ def age_group(col: str = "edad", labels: list[tuple[str, int, int]] = AGE_GROUPS
 
 def premium_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium in thousands by line long name and age group, with TOTAL margins."""
-    df = enrich_with_lines(ingest_policies(spark, data_dir), load(spark, data_dir, "ramos")) \
-        .withColumn("_grupo", age_group()).where(F.col("_grupo").isNotNull() & F.col("nombre_largo").isNotNull())
+    return premium_pivot_of(enrich_with_lines(ingest_policies(spark, data_dir), load(spark, data_dir, "ramos")))
+
+
+def premium_pivot_of(enriched: DataFrame) -> DataFrame:
+    df = enriched.withColumn("_grupo", age_group()) \
+        .where(F.col("_grupo").isNotNull() & F.col("nombre_largo").isNotNull())
     return pivot_with_margins(df, "nombre_largo", F.col("_grupo"), {n: n for n, _, _ in AGE_GROUPS},
                               F.col("prima_total"), scale=1000.0)
 
@@ -85,7 +109,11 @@ LINE_COLUMNS = {"autos": "Autos", "gmm": "GMM", "vida": "Vida", "accidentes_pers
 
 def state_line_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy counts by state and line, with TOTAL margins."""
-    df = ingest_policies(spark, data_dir).where(F.col("estado").isNotNull() & F.col("ramo").isNotNull())
+    return state_line_pivot_of(ingest_policies(spark, data_dir))
+
+
+def state_line_pivot_of(policies: DataFrame) -> DataFrame:
+    df = policies.where(F.col("estado").isNotNull() & F.col("ramo").isNotNull())
     return pivot_with_margins(df, "estado", F.col("ramo"), LINE_COLUMNS, None, cast="long")
 
 
@@ -460,3 +488,44 @@ WITH b AS (SELECT DISTINCT * FROM beneficiarios),
 c AS (SELECT parentesco, count(*) AS n FROM b WHERE parentesco IS NOT NULL GROUP BY parentesco)
 SELECT parentesco, n, n * 100.0 / sum(n) OVER () AS pct FROM c
 """
+
+EXECUTIVE_REPORT_SQL = _policies_cte("""
+, e AS (SELECT p.*, r.nombre_largo, r.tasa_base FROM p LEFT JOIN ramos r ON p.ramo = r.ramo)
+, g AS (SELECT nombre_largo, count(*) AS polizas, sum(prima_total) AS prima_total, avg(prima_total) AS prima_prom,
+          sum(suma_asegurada * tasa_base * 1.16) AS prima_calc_tot,
+          count(*) FILTER (WHERE prima_total > 10000) AS alto_riesgo
+        FROM e GROUP BY nombre_largo)
+SELECT nombre_largo, polizas, prima_total, prima_prom, prima_calc_tot, alto_riesgo,
+  prima_total / sum(prima_total) OVER () * 100 AS pct_cartera, alto_riesgo / polizas * 100 AS frec_alto_riesgo
+FROM g
+""")
+
+AGENT_RANKING_SQL = _policies_cte("""
+, g AS (SELECT agente_id, count(*) AS polizas, sum(prima_total) AS prima_total FROM p
+        WHERE agente_id IS NOT NULL GROUP BY agente_id)
+SELECT g.agente_id, a.nombre AS nombre_agente, g.polizas, g.prima_total, g.prima_total * 0.10 AS comision_fija,
+  g.prima_total * a.comision_pct AS comision_agente,
+  row_number() OVER (ORDER BY g.prima_total DESC NULLS LAST, g.agente_id)::INTEGER AS posicion
+FROM g LEFT JOIN agentes a ON g.agente_id = a.agente_id
+""")
+
+PREMIUM_DISPERSION_SQL = _policies_cte("""
+SELECT ramo, max(prima_neta) - min(prima_neta) AS rango,
+  CASE WHEN count(prima_neta) < 2 THEN NULL WHEN avg(prima_neta) = 0 THEN 0.0
+       ELSE stddev_samp(prima_neta) / avg(prima_neta) END AS cv
+FROM p WHERE prima_neta IS NOT NULL GROUP BY ramo
+""")
+
+
+def _claims_cte(body: str) -> str:
+    from actuaria.plans.ingest import CURRENT_CLAIMS_SQL
+    return f"WITH c AS ({CURRENT_CLAIMS_SQL})\n{body}"
+
+
+ORPHAN_CLAIMS_SQL = _claims_cte("""
+SELECT id_siniestro, 'poliza_desconocida' AS motivo, id_poliza, hospital_id, monto_pagado FROM c
+WHERE NOT EXISTS (SELECT 1 FROM polizas p WHERE p.id_poliza = c.id_poliza)
+UNION ALL
+SELECT id_siniestro, 'hospital_desconocido' AS motivo, id_poliza, hospital_id, monto_pagado FROM c
+WHERE hospital_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM hospitales h WHERE h.hospital_id = c.hospital_id)
+""")

@@ -65,3 +65,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
     ensure_checkpoint_dir(df.sparkSession, required=True)
     return df.checkpoint(eager=True)
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job, under the session's shared checkpoint folder.
+
+    Without ``spark.checkpoint.dir`` a local session uses a fresh temporary folder
+    (the only machine there is); a cluster session must name a shared folder.
+    """
+    import os
+    import tempfile
+    import uuid
+    root = ensure_checkpoint_dir(spark, required=False)
+    if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"spark.checkpoint.dir must name a shared folder for the output of {name}")
+        root = tempfile.mkdtemp(prefix="actuaria-run-")
+    return os.path.join(root.replace("file:", ""), f"{name}-{uuid.uuid4().hex}")

@@ -14,8 +14,6 @@ from __future__ import annotations
 
 import json
 import os
-import tempfile
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from actuaria.functions.dates import DAY_FIRST, ISO, parse_date
 from actuaria.functions.text import nullify_tokens
 from actuaria.plans.ingest import CLAIM_DMY_DATES, CLAIM_ISO_DATES, OPEN_STATUS
-from actuaria.session import ensure_checkpoint_dir
+from actuaria.session import run_folder
 from actuaria.sources.tables import SCHEMAS, table_path
 
 CLAIM_COLUMNS = [f.name for f in SCHEMAS["siniestros"].fields]
@@ -156,17 +154,8 @@ def read_counts(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stream_store(spark: SparkSession, name: str) -> str:
-    """A new folder for one run under the session's shared checkpoint folder.
-
-    Without ``spark.checkpoint.dir`` a local session uses a fresh temporary folder
-    (the only machine there is); a cluster session must name a shared folder.
-    """
-    root = ensure_checkpoint_dir(spark, required=False)
-    if root is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for streaming state")
-        root = tempfile.mkdtemp(prefix="actuaria-stream-")
-    return os.path.join(root.replace("file:", ""), f"{name}-{uuid.uuid4().hex}")
+    """A new folder for the state and outputs of one stream run (see ``run_folder``)."""
+    return run_folder(spark, name)
 
 
 CURRENT_COLUMNS = ["id_siniestro", "id_poliza", "ramo", "status_siniestro", "fecha_ultimo_movimiento", "monto_pagado",
