@@ -7,6 +7,8 @@ every row; the learned tables are parameter-sized.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ from actuaria.operators.stats import pairwise_corr
 from actuaria.plans.ingest import ingest_policies, master_rows, master_table
 from actuaria.plans.outlier_jobs import medical_records
 from actuaria.plans.pricing import AS_OF, exposure_columns
-from actuaria.session import reuse
+from actuaria.session import reuse, run_folder
+from actuaria.sources.files import write_csv, write_parquet
 
 VALUATION_YEAR = 2026
 
@@ -183,9 +186,16 @@ def build_feature_table(records: DataFrame) -> DataFrame:
                      *one_hot_columns("region", regions))
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-ready medical feature table, every statistic fitted on training rows."""
-    return build_feature_table(medical_records(spark, data_dir))
+def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Model-ready medical feature table, every statistic fitted on training rows.
+
+    The table is written as CSV with a header to ``out_dir/tabla_features`` and
+    returned from the stored rows' plan, materialised once.
+    """
+    out = out_dir or run_folder(spark, "feature_table")
+    table = reuse(build_feature_table(medical_records(spark, data_dir)))
+    write_csv(table, os.path.join(out, "tabla_features"))
+    return table
 
 
 def fit_ridge(train: DataFrame, features: list[str], target: str, alpha: float = 1.0) -> tuple[np.ndarray, float]:
@@ -236,9 +246,18 @@ def coefficients(spark: SparkSession, feats: list, b: np.ndarray, c: float) -> D
                                  "feature string, coeficiente double")
 
 
-def cost_model_training(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
-    """Ridge model of log medical cost: fit on train rows, report on train and test."""
-    pred, _, _, _ = ridge_predictions(spark, data_dir, alpha)
+def cost_model_training(spark: SparkSession, data_dir: str, alpha: float = 1.0,
+                        out_dir: str | None = None) -> DataFrame:
+    """Ridge model of log medical cost: fit on train rows, report on train and test.
+
+    The fitted coefficients with their feature names go to ``out_dir/coeficientes``
+    and the test-row predictions with ``id_expediente`` to ``out_dir/predicciones_test``.
+    """
+    out = out_dir or run_folder(spark, "cost_model_training")
+    pred, feats, b, c = ridge_predictions(spark, data_dir, alpha)
+    write_parquet(coefficients(spark, feats, b, c).coalesce(1), os.path.join(out, "coeficientes"))
+    write_parquet(pred.where(F.col("split") == "test").select("id_expediente", "gasto", "prediccion"),
+                  os.path.join(out, "predicciones_test"))
     err = F.abs(F.col("gasto") - F.col("prediccion"))
     # One aggregate per split; the total sum of squares is taken about the split's mean.
     g = pred.groupBy("split").agg(

@@ -8,6 +8,9 @@ table joins catalogue attributes and claim totals onto the clean policies.
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,12 @@ from actuaria.functions.dates import DAY_FIRST, ISO, parse_date
 from actuaria.functions.numeric import clip, div
 from actuaria.functions.text import SEX_SYNONYMS, normalize_category, nullify_token, nullify_tokens
 from actuaria.operators.ranking import attach_quantiles
+from actuaria.session import run_folder
+from actuaria.sources.files import publish_parquet, write_parquet
 from actuaria.sources.tables import SCHEMAS, load
 
+log = logging.getLogger(__name__)
+
 POLICY_ISO_DATES = ["fecha_emision", "fecha_inicio_vigencia", "fecha_fin_vigencia"]
 CLAIM_ISO_DATES = ["fecha_ocurrencia", "fecha_reporte", "fecha_cierre"]
 CLAIM_DMY_DATES = ["fecha_apertura", "fecha_ultimo_movimiento"]
@@ -149,6 +156,31 @@ def ingest_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_claims(load(spark, data_dir, "siniestros"))
 
 
+def publish_policies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest job of the policy table: write the clean policies as Parquet and report the repeats dropped.
+
+    The raw table is read with its declared schema (a missing column fails the
+    read). The clean table goes to ``out_dir/polizas_limpias``; a one-row summary
+    of rows read, repeated rows dropped and rows written goes to
+    ``out_dir/resumen_polizas`` and to the log. Returns the written table.
+    """
+    out = out_dir or run_folder(spark, "ingest_policies")
+    raw = load(spark, data_dir, "polizas")
+    written = publish_parquet(clean_policies(raw), os.path.join(out, "polizas_limpias"))
+    n_read, n_written = raw.count(), written.count()
+    summary = spark.createDataFrame([(n_read, n_read - n_written, n_written)],
+                                    "filas_leidas long, repetidas_descartadas long, filas_escritas long")
+    write_parquet(summary.coalesce(1), os.path.join(out, "resumen_polizas"))
+    log.info("policies: %d rows read, %d repeated rows dropped, %d written", n_read, n_read - n_written, n_written)
+    return written
+
+
+def publish_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest job of the claim table: write the current claims as Parquet and return them."""
+    out = out_dir or run_folder(spark, "ingest_claims")
+    return publish_parquet(ingest_claims(spark, data_dir), os.path.join(out, "siniestros_actuales"))
+
+
 def unfilled_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean policies without the net-premium fill, for missing-data analysis."""
     return clean_policies(load(spark, data_dir, "polizas"), fill_premium=False)
@@ -165,6 +197,23 @@ def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return master_rows(spark, data_dir).select(MASTER_COLUMNS)
 
 
+def publish_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the master table, check it has one row per clean policy, and write it as Parquet.
+
+    The clean policies are written first and the master table is built from the
+    stored copy, so both counts come from stored rows. A count mismatch (a join
+    that fanned out or lost rows) raises before the job reports success.
+    """
+    out = out_dir or run_folder(spark, "master_table")
+    policies = publish_parquet(ingest_policies(spark, data_dir), os.path.join(out, "polizas_limpias"))
+    master = build_master(policies, load(spark, data_dir, "agentes"), ingest_claims(spark, data_dir))
+    written = publish_parquet(master, os.path.join(out, "master"))
+    n_master, n_policies = written.count(), policies.count()
+    if n_master != n_policies:
+        raise ValueError(f"master table has {n_master} rows but there are {n_policies} clean policies")
+    return written
+
+
 AUDITED = ["nombre_agente", "region", "tipo_agente", "comision_pct", "n_siniestros", "monto_pagado",
            "tipo_principal"]
 
@@ -184,10 +233,20 @@ def join_audit(policies: DataFrame, master: DataFrame, columns: list[str] = AUDI
                        div(F.col("null_count"), F.col("rows_after")).alias("null_share"))
 
 
-def master_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit of the master-table joins: row counts and null shares of joined columns."""
+def master_join_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit of the master-table joins: row counts and null shares of joined columns.
+
+    The unmatched keys are written as lists under ``out_dir``: agent ids of policies
+    that the agent catalogue lacks (``agentes_sin_catalogo``) and policy ids of
+    claims that the policy table lacks (``polizas_huerfanas``).
+    """
+    out = out_dir or run_folder(spark, "master_join_audit")
     policies = ingest_policies(spark, data_dir)
-    master = master_wide(policies, load(spark, data_dir, "agentes"), ingest_claims(spark, data_dir))
+    agents = load(spark, data_dir, "agentes")
+    claims = ingest_claims(spark, data_dir)
+    write_parquet(unmatched_agents(policies, agents), os.path.join(out, "agentes_sin_catalogo"))
+    write_parquet(orphan_policy_ids(claims, policies), os.path.join(out, "polizas_huerfanas"))
+    master = master_wide(policies, agents, claims)
     return join_audit(policies, master)
 
 

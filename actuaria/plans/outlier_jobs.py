@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from actuaria.functions.numeric import div
 from actuaria.operators.outliers import (iqr_flag, mad_params, threshold_flag, with_iqr_fences,
                                          with_mad_score, with_zscore)
-from actuaria.session import reuse
+from actuaria.session import reuse, run_folder
+from actuaria.sources.files import publish_parquet
 from actuaria.operators.params import join_params
 from actuaria.operators.ranking import attach_quantiles, quantile_params
 from actuaria.operators.stats import corrected_skew
@@ -102,9 +105,15 @@ def trimmed_claims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return c, kept
 
 
-def trim_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows lost and shift in mean when non-positive and IQR-outlying amounts are removed."""
+def trim_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows lost and shift in mean when non-positive and IQR-outlying amounts are removed.
+
+    The trimmed claims table is written to ``out_dir/siniestros_recortados``, and
+    the after-trim statistics are read from that stored copy.
+    """
+    out_root = out_dir or run_folder(spark, "trim_claims")
     c, kept = trimmed_claims(spark, data_dir)
+    kept = publish_parquet(kept, os.path.join(out_root, "siniestros_recortados"))
     before = c.groupBy("ramo").agg(F.count(F.lit(1)).alias("n_antes"), F.avg("monto_pagado").alias("media_antes"))
     after = kept.groupBy("ramo").agg(F.count(F.lit(1)).alias("n_despues"),
                                      F.avg("monto_pagado").alias("media_despues"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from actuaria.functions.dates import as_of_lit, completed_years, month_name
 from actuaria.functions.numeric import div
 from actuaria.plans.ingest import ingest_claims, ingest_policies, master_rows, master_table
+from actuaria.session import reuse, run_folder
+from actuaria.sources.files import write_parquet
 from actuaria.sources.tables import load
 
 
@@ -214,9 +218,16 @@ def critical_claims(claims: DataFrame, as_of: str = AS_OF, days: int = 180) -> D
                         (F.datediff(as_of_lit(as_of), F.col("fecha_reporte")) > days))
 
 
-def stale_claims(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = 180) -> DataFrame:
-    """Open and critical (reported over 180 days ago) claims by line."""
-    c = ingest_claims(spark, data_dir).where(F.col("fecha_cierre").isNull())
+def stale_claims(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = 180,
+                 out_dir: str | None = None) -> DataFrame:
+    """Open and critical (reported over 180 days ago) claims by line.
+
+    The critical claims themselves are written to ``out_dir/siniestros_criticos``.
+    The open claims are materialised once and feed both the list and the counts.
+    """
+    out = out_dir or run_folder(spark, "stale_claims")
+    c = reuse(ingest_claims(spark, data_dir).where(F.col("fecha_cierre").isNull()))
+    write_parquet(critical_claims(c, as_of, days), os.path.join(out, "siniestros_criticos"))
     crit = F.coalesce(F.datediff(as_of_lit(as_of), F.col("fecha_reporte")) > days, F.lit(False))
     return c.groupBy("ramo").agg(F.count(F.lit(1)).alias("abiertos"), F.count_if(crit).alias("criticos"),
                                  F.coalesce(F.sum(F.when(crit, F.col("monto_reservado"))), F.lit(0.0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,9 +16,11 @@ from actuaria.operators.ranking import attach_quantiles, with_group_position
 from actuaria.operators.reshape import TOTAL, pivot_with_margins, value_counts
 from actuaria.plans.ingest import ingest_claims, ingest_policies, master_rows, master_table
 from actuaria.session import reuse, run_folder
-from actuaria.sources.files import write_csv, write_parquet
+from actuaria.sources.files import publish_parquet, write_csv, write_parquet
 from actuaria.sources.tables import load
 
+log = logging.getLogger(__name__)
+
 VAT = 1.16
 HIGH_PREMIUM = 10_000.0
 
@@ -291,9 +294,21 @@ LINE_CODES = {"GMM": "GMM", "AUT": "Autos", "VID": "Vida", "ACC": "Accidentes Pe
 POLICY_NUMBER = r"^([A-Z]+)-([0-9]{2})-([0-9]+)"
 
 
-def policy_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line code, year and sequence from the policy number, checked against the recorded line."""
-    df = ingest_policies(spark, data_dir)
+def policy_number_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Line code, year and sequence from the policy number, checked against the recorded line.
+
+    The share of policies whose code agrees with their line is written to
+    ``out_dir/coincidencia_codigo`` and logged.
+    """
+    out_root = out_dir or run_folder(spark, "policy_number_audit")
+    audit = reuse(policy_number_parts(ingest_policies(spark, data_dir)))
+    share = publish_parquet(code_agreement_share(audit), os.path.join(out_root, "coincidencia_codigo"))
+    log.info("policies whose number code agrees with the line: %s", share.first()["share_coincide"])
+    return audit
+
+
+def policy_number_parts(df: DataFrame) -> DataFrame:
+    """Parsed policy-number parts of each policy and whether the code agrees with the line."""
     num = F.upper(F.col("num_poliza"))
     ok = num.rlike(POLICY_NUMBER)
     code = F.when(ok, F.regexp_extract(num, POLICY_NUMBER, 1))
@@ -326,12 +341,21 @@ REQUIRED_FOR_PRICING = ["suma_asegurada", "prima_neta", "edad", "fecha_inicio_vi
                         "agente_id"]
 
 
-def incomplete_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean policies missing a field needed for pricing, naming the missing fields."""
+def incomplete_policies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean policies missing a field needed for pricing, naming the missing fields.
+
+    The number of complete and incomplete policies is written to
+    ``out_dir/completitud`` and logged.
+    """
+    out_root = out_dir or run_folder(spark, "incomplete_policies")
     df = ingest_policies(spark, data_dir)
     missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FOR_PRICING]),
                        lambda x: x.isNotNull())
-    out = df.select("id_poliza", missing.alias("faltantes"))
+    out = reuse(df.select("id_poliza", missing.alias("faltantes")))
+    counts = out.agg(F.count_if(F.size("faltantes") == 0).alias("completas"),
+                     F.count_if(F.size("faltantes") > 0).alias("incompletas"))
+    counts = publish_parquet(counts, os.path.join(out_root, "completitud"))
+    log.info("policies complete for pricing: %d", counts.first()["completas"])
     return out.where(F.size("faltantes") > 0).withColumn("n_faltantes", F.size("faltantes").cast("int"))
 
 

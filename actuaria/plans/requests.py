@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actuaria.functions.numeric import is_numeric_text, numeric_or_null
+from actuaria.session import run_folder
+from actuaria.sources.files import write_parquet
 from actuaria.sources.tables import load
 
 # Validation rules, checked in this order; the first failing one names the error.
@@ -13,15 +17,22 @@ VALIDATION_RULES = ["prima_no_numerica", "exposicion_no_numerica", "siniestros_n
                     "prima_no_positiva", "exposicion_no_positiva"]
 
 
-def validate(df: DataFrame) -> DataFrame:
-    """ok flag, first failing rule, parsed numbers and daily rates of each request."""
-    prima, expo, sin = (numeric_or_null(F.col(c)) for c in ("prima", "dias_exposicion", "siniestros_previos"))
+def first_error() -> Column:
+    """Name of the first validation rule a request fails, null when it passes them all."""
+    prima, expo = (numeric_or_null(F.col(c)) for c in ("prima", "dias_exposicion"))
     checks = [~is_numeric_text(F.col("prima")), ~is_numeric_text(F.col("dias_exposicion")),
               ~is_numeric_text(F.col("siniestros_previos")), prima <= 0, expo <= 0]
     error = None
     for name, failed in zip(VALIDATION_RULES, checks):
         error = F.when(failed, F.lit(name)) if error is None else error.when(failed, F.lit(name))
-    out = df.select("id_solicitud", error.alias("error"), prima.alias("_p"), expo.alias("_e"), sin.alias("_s"))
+    return error
+
+
+def validate(df: DataFrame) -> DataFrame:
+    """ok flag, first failing rule, parsed numbers and daily rates of each request."""
+    prima, expo, sin = (numeric_or_null(F.col(c)) for c in ("prima", "dias_exposicion", "siniestros_previos"))
+    out = df.select("id_solicitud", first_error().alias("error"), prima.alias("_p"), expo.alias("_e"),
+                    sin.alias("_s"))
     ok = F.col("error").isNull()
     return out.select("id_solicitud", ok.alias("ok"), "error",
                       F.when(ok, F.col("_p")).alias("prima"), F.when(ok, F.col("_e")).alias("dias_exposicion"),
@@ -30,18 +41,26 @@ def validate(df: DataFrame) -> DataFrame:
                       F.when(ok, F.col("_p") / F.col("_e")).alias("prima_por_dia"))
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed request fields, the first failing rule and daily rates; rejects form the quarantine."""
-    return validate(load(spark, data_dir, "solicitudes"))
+def quarantine(raw: DataFrame) -> DataFrame:
+    """Requests that fail validation, with every field as received and the first error."""
+    return raw.withColumn("error", first_error()).where(F.col("error").isNotNull())
+
 
+def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed request fields, the first failing rule and daily rates.
 
-def quarantine(validated: DataFrame) -> DataFrame:
-    return validated.where(~F.col("ok")).select("id_solicitud", "error")
+    The rejected rows, as received and with their error, are written to the
+    quarantine table ``out_dir/cuarentena``.
+    """
+    out = out_dir or run_folder(spark, "validate_requests")
+    raw = load(spark, data_dir, "solicitudes")
+    write_parquet(quarantine(raw), os.path.join(out, "cuarentena"))
+    return validate(raw)
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of a validation run and premium statistics of the valid records."""
-    v = validate_requests(spark, data_dir)
+    v = validate(load(spark, data_dir, "solicitudes"))
     return v.agg(F.count(F.lit(1)).alias("total"), F.count_if("ok").alias("validos"),
                  F.count_if(~F.col("ok")).alias("fallidos"), F.avg("prima").alias("prima_media"),
                  F.stddev_pop("prima").alias("prima_sd"), F.avg("siniestros_por_dia").alias("frecuencia_media"))
@@ -75,10 +94,18 @@ def underwrite(df: DataFrame) -> DataFrame:
     return parsed.select("id_solicitud", decision.otherwise("ACEPTAR").alias("decision"), motivo.alias("motivo"))
 
 
-def underwrite_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decision and reason of the first matching underwriting rule for every request."""
-    return underwrite(load(spark, data_dir, "solicitudes"))
-
-
 def decision_counts(decisions: DataFrame) -> DataFrame:
+    """Requests per decision and reason (a null reason is its own group)."""
     return decisions.groupBy("decision", "motivo").agg(F.count(F.lit(1)).alias("n"))
+
+
+def underwrite_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decision and reason of the first matching underwriting rule for every request.
+
+    The number of requests per decision and reason is written to
+    ``out_dir/decisiones_por_motivo`` as a side report.
+    """
+    out = out_dir or run_folder(spark, "underwrite_requests")
+    decisions = underwrite(load(spark, data_dir, "solicitudes"))
+    write_parquet(decision_counts(decisions), os.path.join(out, "decisiones_por_motivo"))
+    return decisions

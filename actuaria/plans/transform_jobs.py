@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +18,8 @@ from actuaria.operators.scaling import (box_cox_expr, fit_box_cox, fit_yeo_johns
 from actuaria.operators.stats import corrected_kurt, corrected_skew, least_squares
 from actuaria.plans.claim_stats import positive_paid
 from actuaria.plans.ingest import ingest_claims, ingest_policies
-from actuaria.session import reuse
+from actuaria.session import reuse, run_folder
+from actuaria.sources.files import publish_parquet
 
 SCALED_COLUMNS = ["edad", "suma_asegurada", "prima_total", "num_renovaciones"]
 
@@ -164,9 +167,14 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return qq_points_of(v, ["ramo"], "v", ["id_siniestro"]).where(F.col("_n") >= 3).drop("_n")
 
 
-def qq_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slope, intercept and R squared of ordered log paid amounts on normal quantiles, per line."""
-    pts = qq_points(spark, data_dir)
+def qq_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Slope, intercept and R squared of ordered log paid amounts on normal quantiles, per line.
+
+    The Q-Q points (ramo, i, q_i, v_i) are written to ``out_dir/puntos_qq`` and the
+    fit reads the stored points.
+    """
+    out = out_dir or run_folder(spark, "qq_table")
+    pts = publish_parquet(qq_points(spark, data_dir), os.path.join(out, "puntos_qq"))
     return least_squares(pts, "q_i", "v_i", ["ramo"])
 
 

@@ -28,6 +28,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     w.parquet(path)
 
 
+def publish_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and return the written table, read back from ``path``.
+
+    Later passes then read the stored rows instead of recomputing the plan.
+    """
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """CSV with a header line; nested columns are written as JSON text."""
     cols = []
