@@ -334,3 +334,35 @@ SELECT tipo_vehiculo, medida, valor
 FROM (SELECT tipo_vehiculo, {", ".join(f"{m}::DOUBLE AS {m}" for m in PRICING_MEASURES)} FROM e)
 UNPIVOT INCLUDE NULLS (valor FOR medida IN ({", ".join(PRICING_MEASURES)}))
 """
+
+
+def _with_claims(body: str) -> str:
+    from actuaria.plans.ingest import CURRENT_CLAIMS_SQL
+    return f"WITH c AS ({CURRENT_CLAIMS_SQL})\n{body}"
+
+
+STALE_CLAIMS_SQL = _with_claims("""
+SELECT ramo, count(*) AS abiertos,
+  count(*) FILTER (WHERE DATE '2026-01-01' - fecha_reporte > 180) AS criticos,
+  coalesce(sum(monto_reservado) FILTER (WHERE DATE '2026-01-01' - fecha_reporte > 180), 0) AS monto_reservado_criticos
+FROM c WHERE fecha_cierre IS NULL GROUP BY ramo
+""")
+
+CLAIM_AGING_SQL = _with_claims("""
+, d AS (SELECT ramo, monto_reservado, DATE '2026-01-01' - fecha_reporte AS dias FROM c
+        WHERE fecha_cierre IS NULL AND fecha_reporte <= DATE '2026-01-01')
+SELECT ramo, CASE WHEN dias <= 30 THEN '0-30' WHEN dias <= 90 THEN '31-90' WHEN dias <= 180 THEN '91-180'
+                  WHEN dias <= 365 THEN '181-365' ELSE '365+' END AS tramo,
+  count(*) AS siniestros, coalesce(sum(monto_reservado), 0) AS monto_reservado
+FROM d GROUP BY 1, 2
+""")
+
+RENEWAL_ALERTS_SQL = _with_clean("""
+WITH p AS ({clean}), a AS (SELECT DISTINCT id_poliza FROM beneficiarios WHERE activo)
+SELECT p.id_poliza, p.ramo, p.fecha_fin_vigencia, (p.fecha_fin_vigencia - DATE '2026-01-01')::INTEGER AS dias_restantes,
+  (p.fecha_fin_vigencia + INTERVAL 1 DAY)::DATE AS fecha_renovacion,
+  (p.fecha_fin_vigencia - INTERVAL 30 DAY)::DATE AS fecha_aviso,
+  a.id_poliza IS NULL AS sin_beneficiario
+FROM p LEFT JOIN a ON p.id_poliza = a.id_poliza
+WHERE p.fecha_fin_vigencia - DATE '2026-01-01' BETWEEN 0 AND 90
+""")

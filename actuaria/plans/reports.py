@@ -553,3 +553,28 @@ UNION ALL
 SELECT id_siniestro, 'hospital_desconocido' AS motivo, id_poliza, hospital_id, monto_pagado FROM c
 WHERE hospital_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM hospitales h WHERE h.hospital_id = c.hospital_id)
 """)
+
+PREMIUM_PIVOT_SQL = _policies_cte("""
+, e AS (SELECT p.prima_total, r.nombre_largo,
+          CASE WHEN p.edad > 0 AND p.edad <= 30 THEN 'edad_18_30' WHEN p.edad > 30 AND p.edad <= 45 THEN 'edad_31_45'
+               WHEN p.edad > 45 AND p.edad <= 60 THEN 'edad_46_60' WHEN p.edad > 60 AND p.edad <= 100 THEN 'edad_61_mas'
+          END AS grupo
+        FROM p LEFT JOIN ramos r ON p.ramo = r.ramo),
+f AS (SELECT * FROM e WHERE grupo IS NOT NULL AND nombre_largo IS NOT NULL)
+SELECT CASE WHEN grouping(nombre_largo) = 1 THEN 'TOTAL' ELSE nombre_largo END AS nombre_largo,
+  coalesce(sum(prima_total) FILTER (WHERE grupo = 'edad_18_30'), 0) / 1000 AS edad_18_30,
+  coalesce(sum(prima_total) FILTER (WHERE grupo = 'edad_31_45'), 0) / 1000 AS edad_31_45,
+  coalesce(sum(prima_total) FILTER (WHERE grupo = 'edad_46_60'), 0) / 1000 AS edad_46_60,
+  coalesce(sum(prima_total) FILTER (WHERE grupo = 'edad_61_mas'), 0) / 1000 AS edad_61_mas,
+  coalesce(sum(prima_total), 0) / 1000 AS total
+FROM f GROUP BY GROUPING SETS ((nombre_largo), ())
+""")
+
+STATE_LINE_PIVOT_SQL = _policies_cte("""
+, f AS (SELECT estado, ramo FROM p WHERE estado IS NOT NULL AND ramo IS NOT NULL)
+SELECT CASE WHEN grouping(estado) = 1 THEN 'TOTAL' ELSE estado END AS estado,
+  count(*) FILTER (WHERE ramo = 'Autos') AS autos, count(*) FILTER (WHERE ramo = 'GMM') AS gmm,
+  count(*) FILTER (WHERE ramo = 'Vida') AS vida,
+  count(*) FILTER (WHERE ramo = 'Accidentes Personales') AS accidentes_personales, count(*) AS total
+FROM f GROUP BY GROUPING SETS ((estado), ())
+""")
