@@ -24,6 +24,16 @@ def small_or_none(params: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return params.sparkSession.createDataFrame(rows, schema=params.schema)
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``table`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    A larger table is returned as it is, so the planner falls back to a shuffle join
+    instead of shipping an unbounded table to every executor.
+    """
+    small = small_or_none(table, max_rows)
+    return F.broadcast(small) if small is not None else table
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column | None:
     if not cols:
         return None

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from actuaria.functions.dates import DAY_FIRST, ISO, parse_date
 from actuaria.functions.numeric import clip, div
 from actuaria.functions.text import SEX_SYNONYMS, normalize_category, nullify_token, nullify_tokens
+from actuaria.operators.params import broadcast_if_small
 from actuaria.operators.ranking import attach_quantiles
 from actuaria.session import run_folder
 from actuaria.sources.files import publish_parquet, write_parquet
@@ -115,13 +116,13 @@ MASTER_COLUMNS = ["id_poliza", "ramo", "tipo_vehiculo", "estado", "agente_id", "
 def master_wide(policies: DataFrame, agents: DataFrame, claims: DataFrame) -> DataFrame:
     """Clean policies with every policy column plus agent attributes and claim totals.
 
-    The agent catalogue is small and fixed, so it is broadcast; claims are reduced
+    The agent catalogue is broadcast once its row count is checked; claims are reduced
     to one row per policy before the join, which keeps a heavily claimed fleet
     policy from skewing the join.
     """
     totals = claim_totals(claims)
     df = policies.drop("monto_reclamado", "monto_pagado") \
-        .join(F.broadcast(agent_attributes(agents)), "agente_id", "left") \
+        .join(broadcast_if_small(agent_attributes(agents)), "agente_id", "left") \
         .join(totals, "id_poliza", "left")
     n = F.coalesce(F.col("n_siniestros"), F.lit(0)).cast("long")
     return df.withColumns({
@@ -253,7 +254,7 @@ def master_join_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 def unmatched_agents(policies: DataFrame, agents: DataFrame) -> DataFrame:
     """Agent ids on policies that the agent catalogue does not hold."""
     return policies.where(F.col("agente_id").isNotNull()).select("agente_id").distinct() \
-        .join(F.broadcast(agents.select("agente_id")), "agente_id", "left_anti")
+        .join(broadcast_if_small(agents.select("agente_id")), "agente_id", "left_anti")
 
 
 def orphan_policy_ids(claims: DataFrame, policies: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from actuaria.functions.dates import as_of_lit, completed_years, month_name
 from actuaria.functions.numeric import div
+from actuaria.operators.params import broadcast_if_small
 from actuaria.plans.ingest import ingest_claims, ingest_policies, master_rows, master_table
 from actuaria.session import reuse, run_folder
 from actuaria.sources.files import write_parquet
@@ -140,7 +141,7 @@ def tariff_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pure, gross, monthly and expense-loaded premium from the line's base rate."""
     df = ingest_policies(spark, data_dir).join(
-        F.broadcast(load(spark, data_dir, "ramos").select("ramo", "tasa_base")), "ramo", "left")
+        broadcast_if_small(load(spark, data_dir, "ramos").select("ramo", "tasa_base")), "ramo", "left")
     tasa = F.coalesce(F.col("tasa_base"), F.lit(DEFAULT_RATE))
     pura = F.col("suma_asegurada") * tasa
     bruta = pura * (1 + LOADING) * VAT
@@ -156,7 +157,7 @@ def premium_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charged premium against the tariff premium, with age group and premium risk level."""
     from actuaria.plans.reports import age_group
     df = ingest_policies(spark, data_dir).join(
-        F.broadcast(load(spark, data_dir, "ramos").select("ramo", "nombre_largo", "tasa_base")), "ramo", "left")
+        broadcast_if_small(load(spark, data_dir, "ramos").select("ramo", "nombre_largo", "tasa_base")), "ramo", "left")
     calc = F.round(F.col("suma_asegurada") * F.col("tasa_base") * VAT, 2)
     p = F.col("prima_total")
     nivel = F.when((p > 0) & (p <= 4000), "BAJO").when((p > 4000) & (p <= 10000), "MEDIO").when(p > 10000, "ALTO")

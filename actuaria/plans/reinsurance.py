@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actuaria.operators.params import small_or_none
+from actuaria.operators.params import broadcast_if_small, small_or_none
 from actuaria.sources.files import explode_records, flatten_struct
 from actuaria.sources.tables import load
 
@@ -33,7 +33,7 @@ def coverage_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_reinsurance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reinsured-line policies found in both systems, only in policies or only in responses."""
     lines = load(spark, data_dir, "ramos").where(F.col("reasegurado")).select("ramo")
-    a = load(spark, data_dir, "polizas").join(F.broadcast(lines), "ramo", "left_semi") \
+    a = load(spark, data_dir, "polizas").join(broadcast_if_small(lines), "ramo", "left_semi") \
         .select("id_poliza").distinct().withColumn("en_polizas", F.lit(True))
     b = load(spark, data_dir, "reaseguro").select(F.explode("polizas_reaseguradas.id_poliza").alias("id_poliza")) \
         .where(F.col("id_poliza").isNotNull()).distinct().withColumn("en_reaseguro", F.lit(True))

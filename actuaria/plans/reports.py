@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from actuaria.functions.formatting import format_columns, millions
 from actuaria.functions.numeric import div, hash_uniform
 from actuaria.functions.text import collapse_ws, title_case
-from actuaria.operators.params import join_params, small_or_none
+from actuaria.operators.params import broadcast_if_small, join_params, small_or_none
 from actuaria.operators.ranking import attach_quantiles, with_group_position
 from actuaria.operators.reshape import TOTAL, pivot_with_margins, value_counts
 from actuaria.plans.ingest import ingest_claims, ingest_policies, master_rows, master_table
@@ -26,9 +26,9 @@ HIGH_PREMIUM = 10_000.0
 
 
 def enrich_with_lines(policies: DataFrame, lines: DataFrame) -> DataFrame:
-    """Left join of the four-row line catalogue (broadcast)."""
+    """Left join of the line catalogue, broadcast once its row count is checked."""
     cat = lines.select("ramo", "nombre_largo", "tasa_base")
-    return policies.join(F.broadcast(cat), "ramo", "left")
+    return policies.join(broadcast_if_small(cat), "ramo", "left")
 
 
 def line_summary(enriched: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def agent_ranking_of(policies: DataFrame, agents: DataFrame, flat_rate: float =
     g = policies.where(F.col("agente_id").isNotNull()).groupBy("agente_id").agg(
         F.count(F.lit(1)).alias("polizas"), F.sum("prima_total").alias("prima_total"))
     cat = agents.select("agente_id", F.col("nombre").alias("nombre_agente"), "comision_pct")
-    g = g.join(F.broadcast(cat), "agente_id", "left")
+    g = g.join(broadcast_if_small(cat), "agente_id", "left")
     # One row per agent: the agent roster is small, a global order over it is cheap.
     w = Window.orderBy(F.col("prima_total").desc_nulls_last(), F.col("agente_id").asc())
     return g.select("agente_id", "nombre_agente", "polizas", "prima_total",
@@ -423,7 +423,7 @@ def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     hospitals = load(spark, data_dir, "hospitales").select("hospital_id")
     no_policy = claims.join(policy_ids, "id_poliza", "left_anti").withColumn("motivo", F.lit("poliza_desconocida"))
     no_hosp = claims.where(F.col("hospital_id").isNotNull()) \
-        .join(F.broadcast(hospitals), "hospital_id", "left_anti").withColumn("motivo", F.lit("hospital_desconocido"))
+        .join(broadcast_if_small(hospitals), "hospital_id", "left_anti").withColumn("motivo", F.lit("hospital_desconocido"))
     cols = ["id_siniestro", "motivo", "id_poliza", "hospital_id", "monto_pagado"]
     return no_policy.select(cols).unionByName(no_hosp.select(cols))
 
