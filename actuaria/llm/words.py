@@ -57,10 +57,13 @@ def char_grams(words: Sequence[str], keep: np.ndarray | None = None) -> tuple[np
 
 
 class WordSums:
-    """Sums over texts of what ``score`` gives for each word: an array of (words, width)."""
+    """Sums over texts of what ``score`` gives for each word: an array of (words, width).
 
-    def __init__(self, score: Callable[[list[str]], np.ndarray], width: int, remember: int = 600_000):
-        self.score, self.width, self.remember = score, width, remember
+    With ``again``, that word counts in place of any word that repeats the one before it.
+    """
+
+    def __init__(self, score: Callable[[list[str]], np.ndarray], width: int, again: str | None = None, remember: int = 600_000):
+        self.score, self.width, self.again, self.remember = score, width, again, remember
         self.row: dict[str, int] = {}
         self.scores = np.zeros((0, width), np.float32)
 
@@ -80,7 +83,11 @@ class WordSums:
         return np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
 
     def _add(self, sums: np.ndarray, words: list[str], owners: list[int], counts: list[int]) -> None:
-        rows, text = self._rows(words), np.repeat(owners, counts)
+        rows, text = self._rows(words if self.again is None else [*words, self.again]), np.repeat(owners, counts)
+        if self.again is not None:
+            rows, again = rows[:-1], rows[-1]
+            repeated = 1 + np.flatnonzero((rows[1:] == rows[:-1]) & (text[1:] == text[:-1]))
+            rows[repeated] = again
         for i in range(self.width):
             sums[:, i] += np.bincount(text, self.scores[rows, i], len(sums))
 
