@@ -60,7 +60,7 @@ class SubwordClassifier:
     def train(cls, texts: Sequence[list[str]], labels: Sequence[int], seed: int = 7) -> SubwordClassifier:
         """Learn from lists of words and their labels (0 or 1). Both classes weigh the same."""
         random = np.random.default_rng(seed)
-        labels = np.asarray(labels)
+        labels = np.asarray(labels, np.int64)
         vectors = random.uniform(-1 / SIZE, 1 / SIZE, (1 << BUCKET_BITS, SIZE)).astype(np.float32)
         layer, bias = np.zeros((SIZE, 2), np.float32), np.zeros(2, np.float32)
         bags = [np.unique(features(words)[0], return_counts=True) if words else (np.zeros(0, np.int64),) * 2 for words in texts]
