@@ -50,17 +50,21 @@ def drop_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str =
     A chunk stays in the document with the smallest key, at its first place there. Chunks without
     a letter or digit stay everywhere. Null texts stay null, empty ones empty, and a text that
     loses all its chunks becomes empty. Rows that repeat both key and text count as one document
-    and get the same result. A null key comes before all others. A column already named
+    and get the same result. A null key comes before all others. Different texts with
+    one 128-bit digest, which nobody is likely to see, would both stay. A column already named
     ``n_removed`` is replaced.
     """
     texts = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), line_chunks(F.col(text), chunk_lines).alias("chunks"))
+    digest = F.struct(F.xxhash64("chunk.text").alias("a"), F.xxhash64("chunk.text", F.lit(1)).alias("b"))
     placed = texts.select("key", "text_hash", F.posexplode("chunks").alias("place", "chunk")) \
         .where((F.col("chunk.n_lines") >= min_lines) & F.col("chunk.text").rlike(r"[\p{L}\p{N}]")) \
-        .select("key", "text_hash", "place", "chunk.n_lines", F.col("chunk.text").alias("chunk"), F.xxhash64("chunk.text").alias("digest"))
+        .select("key", "text_hash", "place", "chunk.n_lines", F.col("chunk.text").alias("chunk"), digest.alias("digest"))
     place = F.struct("key", "text_hash", "place")
     by_text = placed.groupBy("digest", "chunk").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = cut_lineage(by_text.where("first <> last").select(F.col("digest").alias("same_digest"), F.col("chunk").alias("same"), "first"))
-    removed = placed.join(repeated, (F.col("digest") == F.col("same_digest")) & (F.col("chunk") == F.col("same"))) \
+    # Where all chunks of a digest have one text, the digest can stand for it, and the texts need not be moved again.
+    repeated = by_text.groupBy("digest").agg(F.count(F.lit(1)).alias("texts"), F.min("first").alias("first"), F.max("last").alias("last")) \
+        .where("texts = 1 and first <> last").select(F.col("digest").alias("same"), "first")
+    removed = placed.drop("chunk").join(cut_lineage(repeated), F.col("digest") == F.col("same")) \
         .where(place != F.col("first")).groupBy("key", "text_hash") \
         .agg(F.collect_set("place").alias("places"), F.sum("n_lines").alias("lines"))
     removed = cut_lineage(removed.select(F.col("key").alias("of_key"), F.col("text_hash").alias("of_text"), "places", "lines"))
