@@ -17,6 +17,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from actuaria.llm.sharding import row_hash
+
 ROUND_SLOTS = 10_000
 BLOCK_CHARS = 100_000
 #: A source's share of the mix is its share of the characters to this power: small sources gain.
@@ -56,20 +58,22 @@ def source_label(source: str) -> Column:
 
 
 def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None = None, source: str = "source", key: str = "doc_id",
-                text: str = "text", block_chars: int = BLOCK_CHARS, slots: int = ROUND_SLOTS) -> DataFrame:
+                size: Column | None = None, block_chars: int = BLOCK_CHARS, slots: int = ROUND_SLOTS) -> DataFrame:
     """All rows and columns of ``documents`` in mixed order, with block and slot (long).
 
     ``weights`` gives the target share by source (``None`` for rows without one); a source it
     leaves out gets one slot a round. Without it shares follow the sources' sizes, flattened.
-    Blocks hold ``block_chars`` characters; a text belongs to the block it starts in. No row is
+    Blocks hold ``block_chars`` characters; a text belongs to the block it starts in. ``size``
+    measures a row, by default the length of its text; null is 0. No row is
     dropped or repeated: when a source runs out, its slots stay empty and the others go on in
-    proportion. Rows equal in source, key and text are interchangeable. Columns already named
+    proportion. Rows with a null key draw their place from the rest of the row. Columns already named
     ``block`` or ``slot`` are replaced.
     """
-    lane = F.pmod(F.xxhash64(key, F.lit(5)), F.lit(LANES))  # splits a large source over many tasks
-    label = source_label(source)
-    chars = F.coalesce(F.length(text), F.lit(0)).cast("long")
     rows = documents.drop("block", "slot")
+    draw = row_hash(rows, key)
+    lane = F.pmod(draw, F.lit(LANES))  # splits a large source over many tasks
+    label = source_label(source)
+    chars = F.coalesce(F.length("text") if size is None else size, F.lit(0)).cast("long")
     lanes = rows.groupBy(label.alias("label"), lane.alias("lane")).agg(F.sum(chars).alias("chars"))
     sizes = {row["label"]: row["chars"] for row in lanes.groupBy("label").agg(F.sum("chars").alias("chars")).collect()}
     if weights is None:
@@ -87,7 +91,7 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
 
     before_lane = F.sum("chars").over(Window.partitionBy("label").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1))
     starts = lanes.select("label", "lane", F.coalesce(before_lane, F.lit(0)).alias("lane_start"))
-    packed = rows.select(F.struct("*").alias("row"), label.alias("own_label"), lane.alias("own_lane"), F.xxhash64(key, text).alias("draw"), chars.alias("own_chars"))
+    packed = rows.select(F.struct("*").alias("row"), label.alias("own_label"), lane.alias("own_lane"), F.xxhash64(draw).alias("draw"), chars.alias("own_chars"))
     earlier = Window.partitionBy("own_label", "own_lane").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     at = packed.withColumn("before", F.coalesce(F.sum("own_chars").over(earlier), F.lit(0))) \
         .join(starts, (F.col("own_label") == F.col("label")) & (F.col("own_lane") == F.col("lane"))) \
@@ -101,5 +105,5 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
 
 def document_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' ids in mixed order, with source, block and slot."""
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
-    return mix_sources(documents).select("doc_id", "source", "block", "slot")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", F.length("text").alias("chars"))
+    return mix_sources(documents, size=F.col("chars")).drop("chars")

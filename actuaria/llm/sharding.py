@@ -42,11 +42,10 @@ def fill_slots(shards: Sequence[str], size: int = TABLE_SIZE) -> list[int]:
                 return owner
 
 
-def slot_of(df: DataFrame, key: str, size: int) -> Column:
-    """The slot of a row. Rows without a key are spread by their other columns, not piled on one slot."""
+def row_hash(df: DataFrame, key: str) -> Column:
+    """A hash of the key. Rows without one are told apart by their other columns, so they don't pile up on one value."""
     others = [F.col(f"`{c}`") for c, kind in df.dtypes if c != key and "map<" not in kind and "variant" not in kind]
-    return F.pmod(F.coalesce(F.when(F.col(key).isNotNull(), F.xxhash64(key)), F.xxhash64(F.lit(0), *others)),
-                  F.lit(size)).cast("int")
+    return F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(F.lit(0), *others))
 
 
 def assign_shards(df: DataFrame, shards: Sequence[str], key: str = "doc_id", size: int = TABLE_SIZE) -> DataFrame:
@@ -59,7 +58,8 @@ def assign_shards(df: DataFrame, shards: Sequence[str], key: str = "doc_id", siz
     """
     owners = [(slot, shards[shard]) for slot, shard in enumerate(fill_slots(shards, size))]
     table = df.sparkSession.createDataFrame(owners, "slot int, shard string")
-    placed = df.drop("slot", "shard").withColumn("slot", slot_of(df.drop("slot", "shard"), key, size))
+    rows = df.drop("slot", "shard")
+    placed = rows.withColumn("slot", F.pmod(row_hash(rows, key), F.lit(size)).cast("int"))
     return placed.join(F.broadcast(table), "slot").select(*[F.col(f"`{c}`") for c in placed.columns], "shard")
 
 
