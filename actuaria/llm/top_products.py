@@ -24,28 +24,29 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        self.lists = np.argsort(self.vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(self.vectors, self.lists, 0)
+        columns = np.ascontiguousarray(self.vectors.T)
+        self.lists = np.argsort(columns, axis=1, kind="stable")
+        self.values = np.take_along_axis(columns, self.lists, 1)
 
     def best(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best vectors but those with id ``own``; equal scores by id."""
         size, used = len(self.ids), np.flatnonzero(query)
         down = query[used] > 0
         scores = np.full(size, -np.inf)
-        met = self.ids == own
-        depth, step = 0, max(4, size // 64)
-        while depth < size:
+        left = self.ids != own  # not met yet
+        if not len(used):
+            scores[left] = 0.0
+        depth, step = 0, max(4, size // 512)
+        while len(used) and depth < size and left.any():
             end = min(size, depth + step)
-            for part, rows in ((used[down], slice(size - end, size - depth)), (used[~down], slice(depth, end))):
-                new = np.unique(self.lists[rows, part]) if len(part) else np.zeros(0, np.int64)
-                new = new[~met[new]]
-                scores[new] = self.vectors[new] @ query
-                met[new] = True
+            met = np.zeros(size, bool)
+            met[self.lists[used[down], size - end:size - depth]] = True
+            met[self.lists[used[~down], depth:end]] = True
+            new = np.flatnonzero(met & left)
+            scores[new] = self.vectors[new] @ query
+            left[new] = False
             depth, step = end, 2 * step
-            if not len(used):
-                scores[~met] = 0.0
-                break
-            reached = np.where(down, self.values[size - end, used], self.values[end - 1, used])
+            reached = np.where(down, self.values[used, size - end], self.values[used, end - 1])
             if np.isfinite(scores).sum() >= k and np.partition(scores, -k)[-k] > reached @ query[used]:
                 break
         found = np.flatnonzero(np.isfinite(scores))
