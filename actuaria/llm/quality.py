@@ -100,18 +100,20 @@ class SubwordClassifier:
         return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
 
 
-def training_sample(labelled: DataFrame, rows: int = SAMPLE_ROWS, words: int = SAMPLE_WORDS) -> pd.DataFrame:
-    """Words and label of at most ``rows`` rows of each class, chosen by the hash of their key (doc_id, text, quality)."""
+def training_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, words: int = SAMPLE_WORDS) -> pd.DataFrame:
+    """Words and label of at most ``rows`` documents (doc_id, text) of each class.
+
+    They are chosen in ``labels`` (doc_id, quality) by the hash of the id, so the choice is small
+    enough to send to the documents, which are not moved.
+    """
     @F.pandas_udf("array<string>")
     def sampled(texts: pd.Series) -> pd.Series:
         return pd.Series([sample_words(t, words) for t in texts])
 
-    order = F.xxhash64("doc_id", F.lit(17))
-    parts = [labelled.where(F.col("text").isNotNull() & (F.col("quality") == label)).select("doc_id") for label in (0, 1)]
-    chosen = [part.orderBy(order, "doc_id").limit(rows) for part in parts]
-    picked = F.broadcast(chosen[0].union(chosen[1]).distinct())
-    return labelled.join(picked, "doc_id").where("text is not null and quality in (0, 1)") \
-        .select("doc_id", sampled("text").alias("words"), "quality").toPandas().sort_values("doc_id", ignore_index=True)
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("doc_id is not null")
+    good, bad = (known.where(F.col("label") == label).distinct().orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(rows) for label in (1, 0))
+    return documents.where("text is not null").select("doc_id", "text").join(F.broadcast(good.union(bad)), "doc_id") \
+        .select("doc_id", "label", sampled("text").alias("words")).toPandas().sort_values(["doc_id", "label"], ignore_index=True)
 
 
 def score_column(text: Column, model: SubwordClassifier, spark: SparkSession) -> Column:
@@ -127,10 +129,10 @@ def score_column(text: Column, model: SubwordClassifier, spark: SparkSession) ->
     return score(text)
 
 
-def learn(labelled: DataFrame) -> SubwordClassifier:
-    """A classifier from ``labelled`` (doc_id, text, quality); without usable labels every text scores 0.5."""
-    sample = training_sample(labelled)
-    return SubwordClassifier.train(sample.words.map(list).tolist(), sample.quality.tolist())
+def learn(documents: DataFrame, labels: DataFrame) -> SubwordClassifier:
+    """A classifier from documents (doc_id, text) and labels (doc_id, quality); without usable labels every text scores 0.5."""
+    sample = training_sample(documents, labels)
+    return SubwordClassifier.train(sample.words.map(list).tolist(), sample.label.tolist())
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +140,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
-    model = learn(documents.join(labels.where(~held_out), "doc_id"))
+    model = learn(documents, labels.where(~held_out))
     return documents.select("doc_id", held_out.alias("held_out"), score_column(F.col("text"), model, spark).alias("score")) \
         .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

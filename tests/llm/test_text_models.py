@@ -91,8 +91,8 @@ def test_held_out_quality(spark, sf001):
 def test_quality_of_odd_texts(spark):
     rows = [(i, t, i % 2) for i, t in enumerate(sum(zip(sentences("xyz!#", 40, 1), sentences("abcde", 40, 2)), ()))]
     labelled = spark.createDataFrame(rows + [(99, None, 1), (98, "", 0), (97, "abc", None)], "doc_id long, text string, quality int")
-    model = quality.learn(labelled)
+    model = quality.learn(labelled, labelled)
     texts = spark.createDataFrame([("abba cab",), ("x#y !!z",), (None,), ("",)], "text string")
     good, bad, null, empty = (r[0] for r in texts.coalesce(1).select(quality.score_column(F.col("text"), model, spark)).collect())
     assert good > 0.5 > bad and null == empty and 0 <= null <= 1
-    assert quality.learn(labelled.limit(0)).probabilities(np.zeros((1, 2))).tolist() == [0.5]
+    assert quality.learn(labelled, labelled.limit(0)).probabilities(np.zeros((1, 2))).tolist() == [0.5]
