@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actuaria.llm.words import WordSums, char_grams, pieces, words_of
+from actuaria.llm.words import BATCH_WORDS, WordSums, char_grams, pieces, words_of
 from actuaria.session import cut_lineage
 
 ORDER = 4
@@ -37,7 +37,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
                 for text in rows.text:
                     for piece in pieces(text):
                         words.update(words_of(piece))
-                        if len(words) > 300_000:
+                        if len(words) > BATCH_WORDS:
                             yield grams_of(lang, words)
                             words.clear()
                 yield grams_of(lang, words)
@@ -172,18 +172,21 @@ def learning_rows(documents: DataFrame) -> Column:
 def reject_unknown(documents: DataFrame, spare: float = 1.5) -> DataFrame:
     """The rows of ``documents`` in a language that the models know, all columns as they were.
 
-    The limit is calibrated by language on labelled texts: ``spare`` times the cross-entropy that 99.9%
-    of them stay under. Texts over it (other scripts, random characters) and texts without letters go.
+    The limit is calibrated by language on the labelled texts that the models have not seen: ``spare``
+    times the cross-entropy that 99.9% of them stay under. Texts over it (other scripts, random
+    characters) and texts without letters go. A language without such texts has no limit.
     """
-    models = learn(documents.where(learning_rows(documents)))
-    judged = documents.select(F.struct("*").alias("row"), identify(F.col("text"), models, documents.sparkSession).alias("found"))
-    usual = judged.where((F.col("found.lang") == F.col("row.lang")) & F.col("found.cross_entropy").isNotNull()) \
-        .groupBy("found.lang").agg(F.percentile_approx("found.cross_entropy", 0.999, 10_000).alias("usual"))
-    limits = {row["lang"]: row["usual"] * spare for row in usual.collect()}
-    if not limits:
-        return documents.limit(0)
-    limit = F.create_map(*[F.lit(x) for pair in sorted(limits.items()) for x in pair])
-    return judged.where(F.col("found.cross_entropy") <= limit[F.col("found.lang")]).select("row.*")
+    learned = learning_rows(documents)
+    models = learn(documents.where(learned))
+    found = identify(F.col("text"), models, documents.sparkSession)
+    unseen = documents.where(~learned & F.col("lang").isNotNull()).select("lang", found.alias("found"))
+    usual = unseen.where((F.col("found.lang") == F.col("lang")) & F.col("found.cross_entropy").isNotNull()) \
+        .groupBy("lang").agg(F.percentile_approx("found.cross_entropy", 0.999, 10_000).alias("usual"))
+    limit = F.lit(float("inf"))
+    for row in usual.collect():
+        limit = F.when(F.col("found.lang") == row["lang"], row["usual"] * spare).otherwise(limit)
+    judged = documents.select(F.struct("*").alias("row"), found.alias("found"))
+    return judged.where((F.col("found.lang") != UNKNOWN) & (F.col("found.cross_entropy") <= limit)).select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

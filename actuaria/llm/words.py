@@ -12,7 +12,9 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 
 SPACE = 0x20
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 18
+#: Words that are scored at once; the arrays of their characters take about 100 times as many bytes each.
+BATCH_WORDS = 40_000
 _words = re.compile(r"\S{1,64}").findall
 
 
@@ -22,7 +24,7 @@ def words_of(text: str) -> list[str]:
 
 
 def pieces(text: str) -> Iterator[str]:
-    """``text`` in pieces of about a million characters, cut at spaces where there are any."""
+    """``text`` in pieces of about 250,000 characters, cut at spaces where there are any."""
     start = 0
     while len(text) - start > PIECE_CHARS:
         cut = text.rfind(" ", start + PIECE_CHARS // 2, start + PIECE_CHARS)
@@ -62,7 +64,7 @@ class WordSums:
     With ``again``, that word counts in place of any word that repeats the one before it.
     """
 
-    def __init__(self, score: Callable[[list[str]], np.ndarray], width: int, again: str | None = None, remember: int = 600_000):
+    def __init__(self, score: Callable[[list[str]], np.ndarray], width: int, again: str | None = None, remember: int = 300_000):
         self.score, self.width, self.again, self.remember = score, width, again, remember
         self.row: dict[str, int] = {}
         self.scores = np.zeros((0, width), np.float32)
@@ -101,7 +103,7 @@ class WordSums:
                 words += found
                 owners.append(i)
                 counts.append(len(found))
-                if len(words) > 200_000:
+                if len(words) > BATCH_WORDS:
                     self._add(sums, words, owners, counts)
                     words, owners, counts = [], [], []
         if words:
