@@ -25,7 +25,7 @@ WINDOW = 10
 BLOCK_WORDS = 100_000
 MOST_HIT = 0.5
 SLICE = 1 << 22
-FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<first:long,last:long>>"
+FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<first:long,last:long>>, clean string"
 #: Bytes outside words become spaces; A-Z are lower-cased. Bytes from 0x80 belong to letters beyond ASCII.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -175,18 +175,18 @@ def search_column(text: Column, earlier: Column, shared: Broadcast) -> Column:
                 if len(old_spans):
                     spans = merged([*spans, *((s["first"], s["last"]) for s in old_spans)])
                 rows.append((count, sum(b - a + 1 for a, b in spans), sorted({*old_items, *items}),
-                             [{"first": a, "last": b} for a, b in spans]))
-            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans"])
+                             [{"first": a, "last": b} for a, b in spans], without_spans(item, spans) if spans else None))
+            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans", "clean"])
 
-    return search(text, earlier)
+    return search.asNondeterministic()(text, earlier)  # else a filter on the result runs it a second time
 
 
 def find_items(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_key: str = "item_id",
                item_text: str = "text", window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(row, found): each row of ``documents`` as a struct, and the benchmark words in it.
 
-    ``found`` has n_words, n_hit, items (ids as text, sorted) and spans (first and last word,
-    from 0). Null and empty texts have no words. Items without words are never found; items
+    ``found`` has n_words, n_hit, items (ids as text, sorted), spans (first and last word, from 0)
+    and clean, the text without its spans if there are any. Null and empty texts have no words. Items without words are never found; items
     with a null id count under an empty id; repeated ids count once.
     """
     nothing = F.from_json(F.lit('{"n_words": 0, "n_hit": 0, "items": [], "spans": []}'), FOUND)
@@ -217,15 +217,8 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, most_hit: float =
     Hit spans are cut out of the text. A document with more than ``most_hit`` of its words in
     such spans is dropped. All other rows and columns stay as they are.
     """
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else without_spans(t, [(s["first"], s["last"]) for s in found])
-                          for t, found in zip(texts, spans)], dtype=object)
-
-    hit = F.col("found.n_hit") > 0
     found = find_items(documents, benchmark, window=window).where(~(F.col("found.n_hit") > most_hit * F.col("found.n_words")))
-    clean = found.select("row", hit.alias("hit"), F.when(hit, cut(F.when(hit, F.col("row.text")), F.when(hit, F.col("found.spans"))))
-                         .otherwise(F.col("row.text")).alias("text"))
+    clean = found.select("row", (F.col("found.n_hit") > 0).alias("hit"), F.coalesce("found.clean", "row.text").alias("text"))
     changed = {"text": F.col("text"), "n_chars": F.when(F.col("hit"), F.length("text")).otherwise(F.col("row.n_chars"))
                if "n_chars" in documents.columns else None}
     return clean.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in documents.columns])

@@ -155,7 +155,7 @@ def identify(text: Column, models: LanguageModels | None, context: SparkSession)
             yield pd.DataFrame({"lang": np.where(known, np.array(models.languages, object)[first], UNKNOWN),
                                 "score": np.where(known, score, 0.0), "cross_entropy": np.where(known, least, np.nan)})
 
-    return best(text)
+    return best.asNondeterministic()(text)  # else a filter on the result runs it a second time
 
 
 def learn(texts: DataFrame, most: int = MAX_GRAMS) -> LanguageModels | None:
