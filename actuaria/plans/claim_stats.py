@@ -12,7 +12,7 @@ from actuaria.operators.params import join_params
 from actuaria.operators.ranking import exact_quantiles, quantile_params
 from actuaria.operators.stats import (bootstrap_mean, correlation_long, gaussian_kde, histogram, least_squares,
                                       shape_aggs, shape_columns)
-from actuaria.plans.ingest import ingest_claims, ingest_policies, master_table
+from actuaria.plans.ingest import ingest_claims, unfilled_policies, master_table
 
 PROBS = [0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 
@@ -69,7 +69,7 @@ def shape_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Biased and corrected skewness and excess kurtosis of paid amounts and premiums per line."""
     paid = ingest_claims(spark, data_dir).select("ramo", F.lit("monto_pagado").alias("columna"),
                                                  F.col("monto_pagado").alias("x"))
-    prem = ingest_policies(spark, data_dir).select("ramo", F.lit("prima_total").alias("columna"),
+    prem = unfilled_policies(spark, data_dir).select("ramo", F.lit("prima_total").alias("columna"),
                                                    F.col("prima_total").alias("x"))
     g = paid.unionByName(prem).groupBy("ramo", "columna").agg(*shape_aggs(F.col("x")))
     return g.select("ramo", "columna", "n", *[v.alias(k) for k, v in shape_columns().items()])

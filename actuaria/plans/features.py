@@ -19,7 +19,7 @@ from actuaria.functions.text import safe_name
 from actuaria.operators.params import join_params, small_or_none
 from actuaria.operators.ranking import attach_quantiles, exact_quantiles, quantile_params
 from actuaria.operators.stats import pairwise_corr
-from actuaria.plans.ingest import ingest_policies, master_rows, master_table
+from actuaria.plans.ingest import unfilled_policies, master_rows, master_table
 from actuaria.plans.outlier_jobs import medical_records
 from actuaria.plans.pricing import AS_OF, exposure_columns
 from actuaria.session import reuse, run_folder
@@ -43,7 +43,7 @@ PREMIUM_BANDS = [("hasta_5k", 0, 5000), ("5k-15k", 5000, 15000), ("15k-50k", 150
 
 def fixed_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle age and premium in fixed labelled bands."""
-    df = ingest_policies(spark, data_dir)
+    df = unfilled_policies(spark, data_dir)
     age = (F.lit(VALUATION_YEAR) - F.col("modelo_vehiculo")).cast("int")
     return df.select("id_poliza", age.alias("antiguedad"), bands(age, VEHICLE_AGE_BANDS).alias("banda_vehiculo"),
                      bands(F.col("prima_total"), PREMIUM_BANDS).alias("banda_prima"))
@@ -68,7 +68,7 @@ def quantile_labels(df: DataFrame, value: str, n_bins: int, key: list[str], pref
 
 def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartile bins of gross premium over the whole portfolio."""
-    df = reuse(ingest_policies(spark, data_dir).select("id_poliza", "prima_total"))
+    df = reuse(unfilled_policies(spark, data_dir).select("id_poliza", "prima_total"))
     label, _ = quantile_labels(df, "prima_total", 4, ["id_poliza"])
     return df.select("id_poliza", "prima_total", label.alias("cuartil"))
 
@@ -89,7 +89,7 @@ def one_hot_columns(col: str, levels: list, drop_first: bool = True) -> list[Col
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment form and sales channel one-hot encoded, first sorted level dropped."""
-    df = reuse(ingest_policies(spark, data_dir).select("id_poliza", "forma_pago", "canal_venta"))
+    df = reuse(unfilled_policies(spark, data_dir).select("id_poliza", "forma_pago", "canal_venta"))
     cols = one_hot_columns("forma_pago", levels_of(df, "forma_pago")) + \
         one_hot_columns("canal_venta", levels_of(df, "canal_venta"))
     return df.select("id_poliza", *cols)

@@ -117,7 +117,7 @@ def trim_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     before = c.groupBy("ramo").agg(F.count(F.lit(1)).alias("n_antes"), F.avg("monto_pagado").alias("media_antes"))
     after = kept.groupBy("ramo").agg(F.count(F.lit(1)).alias("n_despues"),
                                      F.avg("monto_pagado").alias("media_despues"))
-    out = before.join(after, "ramo", "left")
+    out = join_params(before, after, BY)
     n_after = F.coalesce(F.col("n_despues"), F.lit(0)).cast("long")
     return out.select("ramo", "n_antes", n_after.alias("n_despues"), (F.col("n_antes") - n_after).alias("perdidas"),
                       "media_antes", "media_despues",
@@ -204,7 +204,7 @@ def outlier_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = j.groupBy("ramo", grupo.alias("grupo")).agg(F.count(F.lit(1)).alias("polizas"),
                                                          F.sum("monto_pagado").alias("monto_pagado"))
     grid = counts.select("ramo").distinct().withColumn("grupo", F.explode(F.array(*[F.lit(g) for g in CONSENSUS_GROUPS])))
-    out = grid.join(counts, ["ramo", "grupo"], "left")
+    out = join_params(grid, counts, ["ramo", "grupo"])
     return out.select("ramo", "grupo", F.coalesce("polizas", F.lit(0)).cast("long").alias("polizas"),
                       F.coalesce("monto_pagado", F.lit(0.0)).alias("monto_pagado"))
 
@@ -220,7 +220,8 @@ def premium_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     sev = s.groupBy("ramo").agg(F.avg("monto_pagado").alias("s_all"),
                                 F.avg(F.when(~iqr_flag("monto_pagado", side="upper"), F.col("monto_pagado")))
                                 .alias("s_trim"))
-    j = freq.join(sev, "ramo", "full")
+    j = freq.unionByName(sev, allowMissingColumns=True).groupBy("ramo") \
+        .agg(*[F.max(c).alias(c) for c in ("f_all", "f_trim", "s_all", "s_trim")])
     sc = F.explode(F.array(
         F.struct(F.lit("ninguno").alias("escenario"), F.col("f_all").alias("frecuencia"), F.col("s_all").alias("severidad")),
         F.struct(F.lit("sin_frecuencia").alias("escenario"), F.col("f_trim").alias("frecuencia"),

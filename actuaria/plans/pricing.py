@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from actuaria.functions.dates import as_of_lit, completed_years, month_name
 from actuaria.functions.numeric import div
 from actuaria.operators.params import broadcast_if_small
-from actuaria.plans.ingest import ingest_claims, ingest_policies, master_rows, master_table
+from actuaria.plans.ingest import ingest_claims, unfilled_policies, master_rows, master_table
 from actuaria.session import reuse, run_folder
 from actuaria.sources.files import write_parquet
 from actuaria.sources.tables import load
@@ -126,21 +126,21 @@ def tariff(col, knots=TARIFF_KNOTS, rates=TARIFF_RATES, floor: bool = False):
 
 def age_band_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age-band rate and pure premium of every policyholder."""
-    df = ingest_policies(spark, data_dir)
+    df = unfilled_policies(spark, data_dir)
     tasa = band_rate(F.col("edad"))
     return df.select("id_poliza", "edad", tasa.alias("tasa"), (F.col("suma_asegurada") * tasa).alias("prima_pura"))
 
 
 def tariff_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stepped tariff by age, in its step-up and floor forms."""
-    df = ingest_policies(spark, data_dir)
+    df = unfilled_policies(spark, data_dir)
     return df.select("id_poliza", "edad", tariff(F.col("edad")).alias("tarifa"),
                      tariff(F.col("edad"), rates=TARIFF_FLOOR_RATES, floor=True).alias("tarifa_piso"))
 
 
 def rate_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pure, gross, monthly and expense-loaded premium from the line's base rate."""
-    df = ingest_policies(spark, data_dir).join(
+    df = unfilled_policies(spark, data_dir).join(
         broadcast_if_small(load(spark, data_dir, "ramos").select("ramo", "tasa_base")), "ramo", "left")
     tasa = F.coalesce(F.col("tasa_base"), F.lit(DEFAULT_RATE))
     pura = F.col("suma_asegurada") * tasa
@@ -156,7 +156,7 @@ GAP_AGE_GROUPS = [("18-30", 0, 30), ("31-45", 30, 45), ("46-60", 45, 60), ("61+"
 def premium_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charged premium against the tariff premium, with age group and premium risk level."""
     from actuaria.plans.reports import age_group
-    df = ingest_policies(spark, data_dir).join(
+    df = unfilled_policies(spark, data_dir).join(
         broadcast_if_small(load(spark, data_dir, "ramos").select("ramo", "nombre_largo", "tasa_base")), "ramo", "left")
     calc = F.round(F.col("suma_asegurada") * F.col("tasa_base") * VAT, 2)
     p = F.col("prima_total")
@@ -194,14 +194,14 @@ def exposure_columns(as_of: str = AS_OF) -> dict:
 
 def policy_exposure(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Term, elapsed days, exposed fraction and exposure years at the valuation date."""
-    df = ingest_policies(spark, data_dir)
+    df = unfilled_policies(spark, data_dir)
     cols = exposure_columns(as_of)
     return df.select("id_poliza", *[v.alias(k) for k, v in cols.items()])
 
 
 def renewal_alerts(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = 90) -> DataFrame:
     """Policies ending within the window, with renewal and notice dates and a missing-beneficiary flag."""
-    df = ingest_policies(spark, data_dir)
+    df = unfilled_policies(spark, data_dir)
     left = F.datediff(F.col("fecha_fin_vigencia"), as_of_lit(as_of))
     due = df.withColumn("dias_restantes", left).where(F.col("dias_restantes").between(0, days))
     active = load(spark, data_dir, "beneficiarios").where(F.col("activo")).select("id_poliza").distinct() \
@@ -272,7 +272,7 @@ def policyholder_age(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     b = F.col("fecha_nacimiento")
     cumplida = completed_years(b, as_of_lit(as_of))
     dec = F.datediff(as_of_lit(as_of), b) / 365.25
-    return ingest_policies(spark, data_dir).select(
+    return unfilled_policies(spark, data_dir).select(
         "id_poliza", cumplida.alias("edad_cumplida"), dec.alias("edad_decimal"), F.floor(dec).cast("int").alias("edad_entera"),
         (cumplida != F.col("edad")).alias("difiere"))
 

@@ -14,7 +14,7 @@ from actuaria.functions.text import collapse_ws, title_case
 from actuaria.operators.params import broadcast_if_small, join_params, small_or_none
 from actuaria.operators.ranking import attach_quantiles, with_group_position
 from actuaria.operators.reshape import TOTAL, pivot_with_margins, value_counts
-from actuaria.plans.ingest import ingest_claims, ingest_policies, master_rows, master_table
+from actuaria.plans.ingest import ingest_claims, ingest_policies, unfilled_policies, master_rows, master_table
 from actuaria.session import reuse, run_folder
 from actuaria.sources.files import publish_parquet, write_csv, write_parquet
 from actuaria.sources.tables import load
@@ -81,7 +81,7 @@ def agent_ranking_of(policies: DataFrame, agents: DataFrame, flat_rate: float =
 
 def agent_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents ranked by premium written, with flat and own-rate commission."""
-    return agent_ranking_of(ingest_policies(spark, data_dir), load(spark, data_dir, "agentes"))
+    return agent_ranking_of(unfilled_policies(spark, data_dir), load(spark, data_dir, "agentes"))
 
 
 AGE_GROUPS = [("edad_18_30", 0, 30), ("edad_31_45", 30, 45), ("edad_46_60", 45, 60), ("edad_61_mas", 60, 100)]
@@ -97,7 +97,7 @@ def age_group(col: str = "edad", labels: list[tuple[str, int, int]] = AGE_GROUPS
 
 def premium_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium in thousands by line long name and age group, with TOTAL margins."""
-    return premium_pivot_of(enrich_with_lines(ingest_policies(spark, data_dir), load(spark, data_dir, "ramos")))
+    return premium_pivot_of(enrich_with_lines(unfilled_policies(spark, data_dir), load(spark, data_dir, "ramos")))
 
 
 def premium_pivot_of(enriched: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ LINE_COLUMNS = {"autos": "Autos", "gmm": "GMM", "vida": "Vida", "accidentes_pers
 
 def state_line_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy counts by state and line, with TOTAL margins."""
-    return state_line_pivot_of(ingest_policies(spark, data_dir))
+    return state_line_pivot_of(unfilled_policies(spark, data_dir))
 
 
 def state_line_pivot_of(policies: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def risk_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policies and premium per issue month and line."""
-    df = ingest_policies(spark, data_dir).where(F.col("fecha_emision").isNotNull())
+    df = unfilled_policies(spark, data_dir).where(F.col("fecha_emision").isNotNull())
     return df.groupBy(F.trunc("fecha_emision", "month").alias("mes"), "ramo").agg(
         F.count(F.lit(1)).alias("polizas"),
         F.coalesce(F.sum("prima_total"), F.lit(0.0)).alias("prima_total"),
@@ -183,7 +183,7 @@ def portfolio_metrics_of(df: DataFrame, value: str, by: list[str]) -> DataFrame:
 
 def portfolio_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross premium metrics per line."""
-    return portfolio_metrics_of(ingest_policies(spark, data_dir), "prima_total", ["ramo"])
+    return portfolio_metrics_of(unfilled_policies(spark, data_dir), "prima_total", ["ramo"])
 
 
 def premium_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,35 +198,27 @@ def premium_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of cancelled policies per sales channel and line."""
-    g = ingest_policies(spark, data_dir).groupBy("canal_venta", "ramo").agg(
+    g = unfilled_policies(spark, data_dir).groupBy("canal_venta", "ramo").agg(
         F.count(F.lit(1)).alias("polizas"), F.count_if(F.col("status_poliza") == "Cancelada").alias("canceladas"))
     return g.withColumn("tasa", F.col("canceladas") / F.col("polizas"))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct agents, states, plans and policyholders per line."""
-    return ingest_policies(spark, data_dir).groupBy("ramo").agg(
+    return unfilled_policies(spark, data_dir).groupBy("ramo").agg(
         F.count_distinct("agente_id").alias("agentes"), F.count_distinct("estado").alias("estados"),
         F.count_distinct("plan").alias("planes"), F.count_distinct("rfc").alias("titulares"))
 
 
-def approx_distinct_of(df: DataFrame, col: str, name: str, by: str, exact_below: int = 1500,
-                       rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ distinct count per group; groups estimated under ``exact_below`` are counted exactly.
-
-    The exact pass only touches the small groups, so the cost stays with the sketch.
-    """
-    est = df.where(F.col(by).isNotNull()).groupBy(by).agg(F.approx_count_distinct(col, rsd).alias(name))
-    small = [r[by] for r in est.where(F.col(name) < exact_below).select(by).collect()]
-    if not small:
-        return est
-    exact = df.where(F.col(by).isin(small)).groupBy(by).agg(F.count_distinct(col).alias(name))
-    return est.where(~F.col(by).isin(small)).unionByName(exact)
+def approx_distinct_of(df: DataFrame, col: str, name: str, by: str) -> DataFrame:
+    """Distinct values per group from a theta sketch of 65,536 entries: exact up to there, about 0.4% off beyond."""
+    return df.where(F.col(by).isNotNull()).groupBy(by) \
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg(col, 16)).cast("long").alias(name))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct policyholders and claims per line."""
-    pol = ingest_policies(spark, data_dir)
+    pol = unfilled_policies(spark, data_dir)
     raw_claims = load(spark, data_dir, "siniestros")
     t = approx_distinct_of(pol, "rfc", "titulares", "ramo")
     s = approx_distinct_of(raw_claims, "id_siniestro", "siniestros", "ramo")
@@ -236,14 +228,14 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_premium_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium per state as a percentage of the portfolio total."""
-    g = ingest_policies(spark, data_dir).groupBy("estado").agg(F.sum("prima_total").alias("prima_total"))
+    g = unfilled_policies(spark, data_dir).groupBy("estado").agg(F.sum("prima_total").alias("prima_total"))
     total = F.sum("prima_total").over(Window.partitionBy())
     return g.withColumn("pct", div(F.col("prima_total"), total) * 100)
 
 
 def deviation_from_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's premium against its line's median and mean."""
-    pol = ingest_policies(spark, data_dir).select("id_poliza", "ramo", "prima_total")
+    pol = unfilled_policies(spark, data_dir).select("id_poliza", "ramo", "prima_total")
     means = pol.groupBy("ramo").agg(F.avg("prima_total").alias("media_ramo"))
     df = attach_quantiles(pol, "prima_total", {"mediana_ramo": 0.5}, by=["ramo"], key=["id_poliza"])
     df = join_params(df, means, ["ramo"])
@@ -254,7 +246,7 @@ def deviation_from_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_relative_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's premium relative to the largest producer."""
-    g = ingest_policies(spark, data_dir).where(F.col("agente_id").isNotNull()).groupBy("agente_id").agg(
+    g = unfilled_policies(spark, data_dir).where(F.col("agente_id").isNotNull()).groupBy("agente_id").agg(
         F.coalesce(F.sum("prima_total"), F.lit(0.0)).alias("prima_total"))
     top = F.max("prima_total").over(Window.partitionBy())
     return g.withColumn("relativo", div(F.col("prima_total"), top))
@@ -262,7 +254,7 @@ def agent_relative_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of every policy by gross premium within its line (distributed ranking)."""
-    pol = ingest_policies(spark, data_dir).select("id_poliza", "ramo", "prima_total")
+    pol = unfilled_policies(spark, data_dir).select("id_poliza", "ramo", "prima_total")
     out = with_group_position(pol, ["ramo"], [F.col("prima_total").desc_nulls_last(), F.col("id_poliza").asc()],
                               "posicion")
     return out.select("id_poliza", "ramo", "prima_total", F.col("posicion").cast("int").alias("posicion"))
@@ -286,7 +278,7 @@ def split_of(df: DataFrame, key: str, test: float = 0.2, seed: int = 42) -> Data
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Train/test assignment from a hash of the policy id: about 20% test, stable everywhere."""
-    return split_of(ingest_policies(spark, data_dir).select("id_poliza"), "id_poliza", 0.2, seed)
+    return split_of(unfilled_policies(spark, data_dir).select("id_poliza"), "id_poliza", 0.2, seed)
 
 
 # Line codes in policy numbers and the line they stand for.
@@ -301,7 +293,7 @@ def policy_number_audit(spark: SparkSession, data_dir: str, out_dir: str | None
     ``out_dir/coincidencia_codigo`` and logged.
     """
     out_root = out_dir or run_folder(spark, "policy_number_audit")
-    audit = reuse(policy_number_parts(ingest_policies(spark, data_dir)))
+    audit = reuse(policy_number_parts(unfilled_policies(spark, data_dir)))
     share = publish_parquet(code_agreement_share(audit), os.path.join(out_root, "coincidencia_codigo"))
     log.info("policies whose number code agrees with the line: %s", share.first()["share_coincide"])
     return audit
@@ -330,7 +322,7 @@ NAME_COLUMNS = ["nombre", "apellido_paterno", "apellido_materno"]
 
 def name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed, single-spaced, title-cased names with first name and full name."""
-    df = ingest_policies(spark, data_dir)
+    df = unfilled_policies(spark, data_dir)
     clean = df.select("id_poliza", *[title_case(collapse_ws(F.col(c))).alias(c) for c in NAME_COLUMNS])
     full = F.concat_ws(" ", *[F.col(c) for c in NAME_COLUMNS])
     return clean.select("id_poliza", *NAME_COLUMNS, F.split(F.col("nombre"), " ").getItem(0).alias("primer_nombre"),
@@ -433,7 +425,7 @@ PROFILE_COLUMNS = ["sexo", "estado_civil", "forma_pago", "canal_venta", "status_
 
 def policy_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of each value of the policy profile columns per line; a missing value is its own row."""
-    return value_counts(ingest_policies(spark, data_dir), PROFILE_COLUMNS, ["ramo"], dropna=False)
+    return value_counts(unfilled_policies(spark, data_dir), PROFILE_COLUMNS, ["ramo"], dropna=False)
 
 
 def beneficiary_relationship_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ def box_cox(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = join_params(base, fit.select("ramo", "lambda"), ["ramo"], how="inner")
     sk = rows.groupBy("ramo").agg(F.skewness("monto_pagado").alias("skew_antes"),
                                   F.skewness(box_cox_expr(F.col("monto_pagado"), F.col("lambda"))).alias("skew_despues"))
-    return fit.join(sk, "ramo").select("ramo", F.col("n").cast("long").alias("n"), "lambda", "llf", "skew_antes",
+    return join_params(fit, sk, ["ramo"], how="inner").select("ramo", F.col("n").cast("long").alias("n"), "lambda", "llf", "skew_antes",
                                        "skew_despues")
 
 
@@ -120,7 +120,7 @@ def yeo_johnson(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = join_params(base, fit.select("ramo", "lambda"), ["ramo"], how="inner")
     y = yeo_johnson_expr(F.col("x"), F.col("lambda"))
     st = rows.groupBy("ramo").agg(F.avg(y).alias("media"), F.stddev_pop(y).alias("sd"))
-    return fit.join(st, "ramo").select("ramo", F.col("n").cast("long").alias("n"), "lambda", "media", "sd")
+    return join_params(fit, st, ["ramo"], how="inner").select("ramo", F.col("n").cast("long").alias("n"), "lambda", "media", "sd")
 
 
 def compare_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
