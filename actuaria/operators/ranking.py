@@ -92,6 +92,12 @@ def with_group_position(df: DataFrame, by: Sequence[str], order: Sequence[Column
     return out.drop("_gpos", "_start")
 
 
+def level_rank(col: str, levels: Sequence[str]) -> Column:
+    """0-based place of a category among its ordered levels; null for any other value."""
+    place = F.array_position(F.array(*[F.lit(x) for x in levels]), F.col(col))
+    return F.when(place > 0, place - 1).cast("int")
+
+
 def spread_key(*cols: str | Column) -> Column:
     """A hashed key that spreads repeated values over range partitions."""
     return F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in cols])

@@ -34,14 +34,6 @@ def normal_ppf(p: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-@F.pandas_udf(T.DoubleType())
-def normal_cdf(z: pd.Series) -> pd.Series:
-    vals = z.to_numpy(dtype="float64", na_value=np.nan)
-    erfc = np.frompyfunc(math.erfc, 1, 1)
-    out = 0.5 * erfc(-vals / math.sqrt(2)).astype("float64")
-    return pd.Series(out)
-
-
 def scale_long(df: DataFrame, cols: Sequence[str], by: Sequence[str], key: str) -> DataFrame:
     """(key, by..., columna, valor) long form of numeric columns."""
     kv = F.explode(F.array(*[F.struct(F.lit(c).alias("columna"), F.col(c).cast("double").alias("valor"))
@@ -49,30 +41,51 @@ def scale_long(df: DataFrame, cols: Sequence[str], by: Sequence[str], key: str)
     return df.select(key, *by, kv.alias("kv")).select(key, *by, "kv.*")
 
 
+def _params(stats: DataFrame, by: Sequence[str], centre: Column, spread: Column) -> DataFrame:
+    return stats.select(*by, centre.alias("centro"), F.when(spread == 0, F.lit(1.0)).otherwise(spread).alias("escala"))
+
+
+def fit_minmax(long: DataFrame, by: Sequence[str]) -> DataFrame:
+    """(by..., centro, escala) of each group's ``valor``. Every scaler is (valor - centro) / escala; no spread divides by 1."""
+    stats = long.groupBy(*by).agg(F.min("valor").alias("lo"), F.max("valor").alias("hi"))
+    return _params(stats, by, F.col("lo"), F.col("hi") - F.col("lo"))
+
+
+def fit_standard(long: DataFrame, by: Sequence[str]) -> DataFrame:
+    stats = long.groupBy(*by).agg(F.avg("valor").alias("mean"), F.stddev_pop("valor").alias("sd"))
+    return _params(stats, by, F.col("mean"), F.col("sd"))
+
+
+def fit_robust(long: DataFrame, by: Sequence[str], key: str) -> DataFrame:
+    stats = quantile_params(long, "valor", {"q1": 0.25, "med": 0.5, "q3": 0.75}, by, [key])[0]
+    return _params(stats, by, F.col("med"), F.col("q3") - F.col("q1"))
+
+
+def apply_scaler(long: DataFrame, params: DataFrame, by: Sequence[str], name: str = "escalado") -> DataFrame:
+    """``long`` with its ``valor`` scaled by parameters that may come from other rows; nothing is clipped."""
+    return join_params(long, params, by).withColumn(name, (F.col("valor") - F.col("centro")) / F.col("escala")) \
+        .drop("centro", "escala")
+
+
+def undo_scaler(long: DataFrame, params: DataFrame, by: Sequence[str], scaled: str, name: str) -> DataFrame:
+    """The original values, from the scaled ones and the parameters that scaled them."""
+    return join_params(long, params, by).withColumn(name, F.col(scaled) * F.col("escala") + F.col("centro")) \
+        .drop("centro", "escala")
+
+
 def minmax_scale(long: DataFrame, by: Sequence[str]) -> DataFrame:
-    by = list(by) + ["columna"]
-    p = long.groupBy(*by).agg(F.min("valor").alias("_mn"), F.max("valor").alias("_mx"))
-    out = join_params(long, p, by)
-    spread = F.col("_mx") - F.col("_mn")
-    spread = F.when(spread == 0, F.lit(1.0)).otherwise(spread)
-    return out.withColumn("escalado", (F.col("valor") - F.col("_mn")) / spread).drop("_mn", "_mx")
+    by = [*by, "columna"]
+    return apply_scaler(long, fit_minmax(long, by), by)
 
 
 def standard_scale(long: DataFrame, by: Sequence[str]) -> DataFrame:
-    by = list(by) + ["columna"]
-    p = long.groupBy(*by).agg(F.avg("valor").alias("_mu"), F.stddev_pop("valor").alias("_sd"))
-    out = join_params(long, p, by)
-    sd = F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd"))
-    return out.withColumn("escalado", (F.col("valor") - F.col("_mu")) / sd).drop("_mu", "_sd")
+    by = [*by, "columna"]
+    return apply_scaler(long, fit_standard(long, by), by)
 
 
 def robust_scale(long: DataFrame, by: Sequence[str], key: str) -> DataFrame:
-    by = list(by) + ["columna"]
-    q, bounded = quantile_params(long, "valor", {"_q1": 0.25, "_med": 0.5, "_q3": 0.75}, by, [key])
-    out = join_params(long, q, by, bounded=bounded)
-    iqr = F.col("_q3") - F.col("_q1")
-    iqr = F.when(iqr == 0, F.lit(1.0)).otherwise(iqr)
-    return out.withColumn("escalado", (F.col("valor") - F.col("_med")) / iqr).drop("_q1", "_med", "_q3")
+    by = [*by, "columna"]
+    return apply_scaler(long, fit_robust(long, by, key), by)
 
 
 # ---- power transforms -------------------------------------------------------------------

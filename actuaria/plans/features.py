@@ -19,7 +19,8 @@ from actuaria.functions.text import safe_name
 from actuaria.operators.params import join_params, small_or_none
 from actuaria.operators.ranking import attach_quantiles, exact_quantiles, quantile_params
 from actuaria.operators.stats import pairwise_corr
-from actuaria.plans.ingest import unfilled_policies, master_rows, master_table
+from actuaria.operators.scaling import fit_standard, scale_long
+from actuaria.plans.ingest import ingest_claims, master_rows, master_table, unfilled_policies
 from actuaria.plans.outlier_jobs import medical_records
 from actuaria.plans.pricing import AS_OF, exposure_columns
 from actuaria.session import reuse, run_folder
@@ -157,6 +158,49 @@ def ratio_features(spark: SparkSession, data_dir: str, eps: float = 1e-6) -> Dat
                     (F.col("prima_total") * (1 - F.col("descuento_nc"))).alias("prima_descontada"))
 
 
+MOTOR_PLANS = ["Amplia Plus", "Limitada", "Responsabilidad Civil"]
+
+
+def motor_features(policies: DataFrame, claims: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Claim target, numeric fields (missing ones 0) and 0/1 indicators of motor policies, and the names of the numeric ones."""
+    log_amount = lambda c: F.when(F.col(c) >= 0, F.log1p(c))
+    start = F.month("fecha_inicio_vigencia")
+    term = F.greatest(F.datediff("fecha_fin_vigencia", "fecha_inicio_vigencia"), F.lit(0))
+    age = VALUATION_YEAR - F.col("modelo_vehiculo")
+    numbers = {"edad": F.col("edad"), "exposicion": term, "renovaciones": F.col("num_renovaciones"), "edad_vehiculo": age,
+               "prima_log": log_amount("prima_total"), "suma_log": log_amount("suma_asegurada"),
+               "tasa_prima": div(F.col("prima_total"), F.col("suma_asegurada") + 1e-8)}
+    flags = {"renovada": F.col("num_renovaciones") >= 1, "joven": F.col("edad") < 26, "mayor": F.col("edad") >= 65,
+             "vehiculo_antiguo": age >= 10, "vigencia_anual": term >= 350, "temporada_alta": start.isin(1, 4, 7, 12),
+             "verano": start.isin(6, 7, 8), "sexo_m": F.col("sexo") == "M",
+             **{f"plan_{safe_name(p).lower()}": F.col("plan") == p for p in MOTOR_PLANS}}
+    claimed = claims.select("id_poliza").distinct().withColumn("claimed", F.lit(1))
+    return policies.where("ramo = 'Autos'").join(claimed, "id_poliza", "left").select(
+        "id_poliza", F.when(F.col("id_poliza").rlike("[05]$"), "test").otherwise("train").alias("split"),
+        F.coalesce("claimed", F.lit(0)).alias("target_siniestro"),
+        *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(name) for name, c in numbers.items()],
+        *[flag(F.coalesce(c, F.lit(False))).alias(name) for name, c in flags.items()]), list(numbers)
+
+
+def motor_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Model-ready motor policies: claim target, numbers standardised by the training rows, and indicators.
+
+    The fitted means and deviations go to ``out_dir/escalador`` and the table, as CSV with a header, to
+    ``out_dir/tabla_autos``.
+    """
+    out = out_dir or run_folder(spark, "motor_feature_table")
+    rows, numbers = motor_features(unfilled_policies(spark, data_dir), ingest_claims(spark, data_dir))
+    rows = reuse(rows)
+    fit = fit_standard(scale_long(rows.where("split = 'train'"), numbers, [], "id_poliza"), ["columna"])
+    write_parquet(fit.coalesce(1), os.path.join(out, "escalador"))
+    saved = {r["columna"]: r for r in spark.read.parquet(os.path.join(out, "escalador")).collect()}
+    scaled = {c: ((F.col(c) - saved[c]["centro"]) / saved[c]["escala"] if c in saved else F.lit(None).cast("double")).alias(f"{c}_z")
+              for c in numbers}
+    table = rows.select(*[scaled.get(c, F.col(c)) for c in rows.columns])
+    write_csv(table, os.path.join(out, "tabla_autos"))
+    return table
+
+
 # ---- medical records --------------------------------------------------------------------
 
 def is_test(id_col: str = "id_expediente") -> Column:

@@ -189,7 +189,7 @@ def unfilled_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master table with all policy columns kept (cover dates, renewals, vehicle year)."""
-    return master_wide(ingest_policies(spark, data_dir), load(spark, data_dir, "agentes"),
+    return master_wide(unfilled_policies(spark, data_dir), load(spark, data_dir, "agentes"),
                        ingest_claims(spark, data_dir))
 
 

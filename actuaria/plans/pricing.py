@@ -98,12 +98,21 @@ COMMISSION = 0.10
 DEFAULT_RATE = 0.030
 
 
+def check_bands(bands) -> None:
+    """Fail when two bands share an age; gaps between them are allowed."""
+    in_order = sorted(bands)
+    for (lo, hi, _), (next_lo, next_hi, _) in zip(in_order, in_order[1:]):
+        if next_lo <= hi:
+            raise ValueError(f"tariff bands {lo}-{hi} and {next_lo}-{next_hi} overlap")
+
+
 def band_rate(col, bands=AGE_BANDS):
-    """Rate of the first inclusive band holding the value; null outside every band.
+    """Rate of the inclusive band holding the value; null outside every band. Overlapping bands fail.
 
     The band table is a handful of rows, so the lookup is a CASE expression
     evaluated in generated code rather than a join.
     """
+    check_bands(bands)
     expr = None
     for lo, hi, rate in bands:
         cond = col.between(lo, hi)

@@ -79,19 +79,58 @@ def underwriting_rules():
     ]
 
 
-def underwrite(df: DataFrame) -> DataFrame:
+def stricter_claim_rules():
+    """A proposed rule set: three earlier claims decline, and BMI no longer does."""
+    e, imc, suma, sin, pad = (F.col(c) for c in ("_edad", "_imc", "_suma", "_sin", "_pad"))
+    return [
+        ("RECHAZAR", "edad_fuera_rango", (e < 18) | (e > 70)),
+        ("RECHAZAR", "siniestros_excesivos", sin >= 3),
+        ("REVISAR", "edad_y_suma", (e >= 55) & (suma > 1_000_000)),
+        ("REVISAR", "imc_alto", imc >= 35),
+        ("REVISAR", "padecimientos_y_suma", pad & (suma > 500_000)),
+    ]
+
+
+def parse_requests(df: DataFrame) -> DataFrame:
+    """``df`` with the fields that underwriting rules read as numbers and flags; unreadable ones are null."""
     pad_txt = F.lower(F.trim(F.col("padecimientos_previos")))
-    parsed = df.select("id_solicitud", numeric_or_null(F.col("edad")).alias("_edad"),
-                       numeric_or_null(F.col("imc")).alias("_imc"),
-                       numeric_or_null(F.col("suma_asegurada")).alias("_suma"),
-                       numeric_or_null(F.col("siniestros_previos")).alias("_sin"),
-                       F.when(pad_txt == "si", True).when(pad_txt == "no", False).alias("_pad"))
-    decision, motivo = None, None
-    for dec, reason, cond in underwriting_rules():
+    return df.withColumns({"_edad": numeric_or_null(F.col("edad")), "_imc": numeric_or_null(F.col("imc")),
+                           "_suma": numeric_or_null(F.col("suma_asegurada")),
+                           "_sin": numeric_or_null(F.col("siniestros_previos")),
+                           "_pad": F.when(pad_txt == "si", True).when(pad_txt == "no", False)})
+
+
+def decide(rules: list[tuple[str, str, Column]]) -> tuple[Column, Column]:
+    """Decision and reason of the first rule that holds; a condition with a null input does not."""
+    decision, motivo = F.lit("ACEPTAR"), F.lit(None).cast("string")
+    for dec, reason, cond in reversed(rules):
         fired = F.coalesce(cond, F.lit(False))
-        decision = F.when(fired, dec) if decision is None else decision.when(fired, dec)
-        motivo = F.when(fired, reason) if motivo is None else motivo.when(fired, reason)
-    return parsed.select("id_solicitud", decision.otherwise("ACEPTAR").alias("decision"), motivo.alias("motivo"))
+        decision, motivo = F.when(fired, dec).otherwise(decision), F.when(fired, reason).otherwise(motivo)
+    return decision, motivo
+
+
+def underwrite(df: DataFrame) -> DataFrame:
+    decision, motivo = decide(underwriting_rules())
+    return parse_requests(df).select("id_solicitud", decision.alias("decision"), motivo.alias("motivo"))
+
+
+STRICTNESS = ["ACEPTAR", "REVISAR", "RECHAZAR"]
+
+
+def underwriting_rule_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the proposed underwriting rules would decide for each request, beside today's decision.
+
+    The number of requests per line and pair of decisions goes to ``out_dir/cambios_por_ramo``.
+    """
+    out = out_dir or run_folder(spark, "underwriting_rule_comparison")
+    rank = lambda c: F.array_position(F.array(*[F.lit(d) for d in STRICTNESS]), F.col(c))
+    change = F.when(rank("nueva") > rank("actual"), "mas_estricta").when(rank("nueva") < rank("actual"), "mas_flexible") \
+        .otherwise("igual")
+    both = parse_requests(load(spark, data_dir, "solicitudes")) \
+        .select("id_solicitud", "ramo", decide(underwriting_rules())[0].alias("actual"),
+                decide(stricter_claim_rules())[0].alias("nueva")).withColumn("cambio", change)
+    write_parquet(both.groupBy("ramo", "actual", "nueva").agg(F.count(F.lit(1)).alias("n")), os.path.join(out, "cambios_por_ramo"))
+    return both.drop("ramo")
 
 
 def decision_counts(decisions: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -13,11 +14,13 @@ from pyspark.sql import types as T
 from actuaria.functions.numeric import clip, div, hash_uniform
 from actuaria.operators.params import join_params
 from actuaria.operators.ranking import attach_quantiles, quantile_params, with_group_position
-from actuaria.operators.scaling import (box_cox_expr, fit_box_cox, fit_yeo_johnson, minmax_scale, normal_ppf,
-                                        robust_scale, scale_long, shapiro_wilk, standard_scale, yeo_johnson_expr)
+from actuaria.operators.scaling import (apply_scaler, box_cox_expr, fit_box_cox, fit_minmax, fit_robust, fit_standard,
+                                        fit_yeo_johnson, minmax_scale, normal_ppf, robust_scale, scale_long,
+                                        shapiro_wilk, standard_scale, undo_scaler, yeo_johnson_expr)
 from actuaria.operators.stats import corrected_kurt, corrected_skew, least_squares
 from actuaria.plans.claim_stats import positive_paid
 from actuaria.plans.ingest import ingest_claims, ingest_policies
+from actuaria.plans.outlier_jobs import medical_records
 from actuaria.session import reuse, run_folder
 from actuaria.sources.files import publish_parquet
 
@@ -48,6 +51,29 @@ def robust_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scaled(robust_scale(policy_values(spark, data_dir), ["ramo"], "id_poliza"))
 
 
+def holdout_scaling(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Medical record fields under three scalers fitted on the training records, and the values got back from them.
+
+    A fifth of the records is held out. The fitted parameters go to ``out_dir/escaladores``, and all
+    records are scaled from that table. ``out_dir/restauracion`` has, for each column and scaler, the
+    largest difference between a value and what undoing its scaling gives.
+    """
+    out = out_dir or run_folder(spark, "holdout_scaling")
+    split = F.when(F.pmod("id_expediente", F.lit(5)) == 0, "test").otherwise("train")
+    records = medical_records(spark, data_dir).withColumn("split", split)
+    rows = reuse(scale_long(records, ["edad", "imc", "hijos", "gasto"], ["split"], "id_expediente"))
+    train, by = rows.where("split = 'train'"), ["columna"]
+    fits = {"minmax": fit_minmax(train, by), "estandar": fit_standard(train, by), "robusto": fit_robust(train, by, "id_expediente")}
+    named = [fit.withColumn("escalador", F.lit(name)) for name, fit in fits.items()]
+    saved = publish_parquet(reduce(DataFrame.unionByName, named).coalesce(1), os.path.join(out, "escaladores"))
+    for name in fits:
+        params = saved.where(F.col("escalador") == name).drop("escalador")
+        rows = undo_scaler(apply_scaler(rows, params, by, name), params, by, name, f"{name}_restaurado")
+    errors = rows.groupBy("columna").agg(*[F.max(F.abs(F.col(f"{name}_restaurado") - F.col("valor"))).alias(name) for name in fits])
+    publish_parquet(errors, os.path.join(out, "restauracion"))
+    return rows.select("id_expediente", "columna", "split", "valor", *fits, F.round("robusto_restaurado", 6).alias("restaurado"))
+
+
 def compare_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, population SD, min and max of each column under each scaler, per line."""
     long = policy_values(spark, data_dir)

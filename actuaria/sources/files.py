@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from actuaria.functions.text import NULL_TOKENS, nullify_tokens
+from actuaria.sources.tables import conform
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None,
-             null_tokens: list[str] = NULL_TOKENS) -> DataFrame:
-    """Read a headed CSV with a declared all-text schema; sentinel tokens become null.
+#: Text passes through unchanged: doubled quotes, outer white space and line breaks inside a value included.
+CSV_FORMAT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
 
-    Spark's ``nullValue`` takes one token only, so the others are mapped after the scan.
-    """
-    df = spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
-    if columns:
-        df = df.select(*columns)
-    return nullify_tokens(df, tokens=null_tokens)
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV with a header line by column name, with the declared types; a missing column fails."""
+    return conform(spark.read.options(**CSV_FORMAT, multiLine=True).csv(path), schema, path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -45,7 +43,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
             cols.append(F.to_json(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
-    df.select(cols).write.mode(mode).option("header", True).csv(path)
+    df.select(cols).write.mode(mode).options(**CSV_FORMAT).csv(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
