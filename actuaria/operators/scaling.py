@@ -2,8 +2,7 @@
 
 Scalers and power transforms learn per-segment parameters with aggregates and
 apply them as column expressions. The Box-Cox and Yeo-Johnson powers are fitted
-by maximum likelihood with a grid search that scores every candidate power for
-every segment in one aggregate pass, then narrows the grid around the best one.
+by maximum likelihood.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,42 +100,53 @@ def yeo_johnson_expr(x: Column, lam: Column) -> Column:
 
 
 def _fit_power(df: DataFrame, value: str, by: list[str], kind: str, lo: float = -5.0, hi: float = 5.0,
-               grid: int = 41, rounds: int = 4) -> DataFrame:
-    """Maximum-likelihood power per group by a narrowing grid; returns by, n, lambda, llf."""
+               rounds: int = 4, steps: int = 20) -> DataFrame:
+    """Maximum-likelihood power per group; returns by, n, lambda, llf. Groups with one distinct value are left out.
+
+    Each round scores evenly spaced candidates for every group in one aggregate, a column for each, and the
+    next one looks closer around the best. The top of a parabola through the last three points ends the search.
+    """
     x = F.col(value)
     base = df.where(x.isNotNull()).select(*by, value)
-    stats = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.count_distinct(value).alias("_d"),
-                                  F.sum(F.ln(x) if kind == "boxcox" else F.signum(x) * F.log1p(F.abs(x)))
-                                  .alias("_slog"))
-    stats = stats.where(F.col("_d") >= 2).drop("_d")
-    centre = stats.select(*by, F.lit((lo + hi) / 2).alias("_c"), F.lit((hi - lo) / 2).alias("_half"))
+    log = F.ln(x) if kind == "boxcox" else F.signum(x) * F.log1p(F.abs(x))
+    stats = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("_lo"), F.max(x).alias("_hi"), F.sum(log).alias("_slog"))
+    groups = {tuple(r[c] for c in by): r for r in stats.where("_lo < _hi").collect()}
     transform = box_cox_expr if kind == "boxcox" else yeo_johnson_expr
-    best = None
+    keys = T.StructType([base.schema[c] for c in by])
+    best = {key: ((lo + hi) / 2, None) for key in groups}
+    width = (hi - lo) / 2
     for _ in range(rounds):
-        cand = centre.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))) \
-            .withColumn("_lam", F.least(F.greatest(F.col("_c") - F.col("_half") +
-                                                   F.col("_k") * 2 * F.col("_half") / (grid - 1), F.lit(lo)),
-                                        F.lit(hi))) \
-            .select(*by, "_lam")
-        scored = join_params(base, cand, by, how="inner", bounded=False)
-        var = scored.groupBy(*by, "_lam").agg(F.var_pop(transform(x, F.col("_lam"))).alias("_var"))
-        var = join_params(var, stats, by, how="inner")
-        llf = (F.col("_lam") - 1) * F.col("_slog") - F.col("n") / 2 * F.ln(F.col("_var"))
-        var = var.withColumn("llf", llf).where(F.col("llf").isNotNull() & ~F.isnan("llf"))
-        w = Window.partitionBy(*by).orderBy(F.col("llf").desc(), F.col("_lam"))
-        best = var.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1) \
-            .select(*by, "n", F.col("_lam").alias("lambda"), "llf")
-        step = centre.select(*by, "_half")
-        centre = join_params(best.select(*by, "lambda"), step, by, how="inner") \
-            .select(*by, F.col("lambda").alias("_c"), (F.col("_half") * 2 / (grid - 1)).alias("_half"))
-        centre = _collect_small(centre)
-    return best
-
-
-def _collect_small(df: DataFrame) -> DataFrame:
-    """A parameter-sized table rebuilt locally, so each refinement round starts from a short plan."""
-    rows = df.collect()
-    return df.sparkSession.createDataFrame(rows, schema=df.schema)
+        tried = {key: np.clip(at + np.linspace(-width, width, steps + 1), lo, hi).tolist() for key, (at, _) in best.items()}
+        table = df.sparkSession.createDataFrame([(*key, powers) for key, powers in tried.items()],
+                                                T.StructType([*keys, T.StructField("_lam", T.ArrayType(T.DoubleType()))]))
+        spreads = join_params(base, table, by, how="inner").groupBy(*by).agg(
+            *[F.var_pop(transform(x, F.col("_lam")[i])).alias(f"_v{i}") for i in range(steps + 1)])
+        for row in spreads.collect():
+            key = tuple(row[c] for c in by)
+            best[key] = _highest(tried[key], [_log_likelihood(power, row[f"_v{i}"], groups[key]) for i, power in enumerate(tried[key])])
+        width = 2 * width / steps
+    found = [(*key, groups[key]["n"], power, llf) for key, (power, llf) in best.items() if llf is not None]
+    return df.sparkSession.createDataFrame(found, T.StructType([*keys, T.StructField("n", T.LongType()),
+                                                               T.StructField("lambda", T.DoubleType()), T.StructField("llf", T.DoubleType())]))
+
+
+def _log_likelihood(power: float, variance: float | None, group: Row) -> float:
+    if variance is None or not 0 < variance < math.inf:
+        return -math.inf
+    return (power - 1) * group["_slog"] - group["n"] / 2 * math.log(variance)
+
+
+def _highest(powers: list[float], llf: list[float]) -> tuple[float, float | None]:
+    """The power with the highest likelihood, moved to the top of the parabola through it and its neighbours."""
+    i = max(range(len(llf)), key=llf.__getitem__)
+    if llf[i] == -math.inf:
+        return powers[i], None
+    if 0 < i < len(llf) - 1 and powers[i - 1] < powers[i] < powers[i + 1]:
+        before, after = llf[i - 1] - llf[i], llf[i + 1] - llf[i]
+        if -math.inf < before + after < 0:
+            move = (before - after) / (2 * (before + after))
+            return powers[i] + move * (powers[i + 1] - powers[i]), llf[i] - (before - after) ** 2 / (8 * (before + after))
+    return powers[i], llf[i]
 
 
 def fit_box_cox(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:

@@ -17,10 +17,10 @@ from actuaria.functions.dates import as_of_lit
 from actuaria.functions.numeric import div
 from actuaria.functions.text import safe_name
 from actuaria.operators.params import join_params, small_or_none
-from actuaria.operators.ranking import attach_quantiles, exact_quantiles, quantile_params
+from actuaria.operators.ranking import attach_quantiles, exact_quantiles, level_rank, quantile_params, with_global_position
 from actuaria.operators.stats import pairwise_corr
 from actuaria.operators.scaling import fit_standard, scale_long
-from actuaria.plans.ingest import ingest_claims, master_rows, master_table, unfilled_policies
+from actuaria.plans.ingest import RISK_ORDER, ingest_claims, master_rows, master_table, unfilled_policies
 from actuaria.plans.outlier_jobs import medical_records
 from actuaria.plans.pricing import AS_OF, exposure_columns
 from actuaria.session import reuse, run_folder
@@ -96,19 +96,17 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("id_poliza", *cols)
 
 
-RISK_ORDER = ["BAJO", "MEDIO", "ALTO"]
-
-
-def label_codes(col: str, levels: list) -> Column:
-    m = F.create_map(*[x for i, lv in enumerate(levels) for x in (F.lit(lv), F.lit(i))])
-    return F.try_element_at(m, F.col(col)).cast("int")
+def label_codes(df: DataFrame, col: str) -> DataFrame:
+    """(col, cod): every non-null level with its 0-based place in sorted order, however many there are."""
+    levels = df.where(F.col(col).isNotNull()).select(col).distinct()
+    return with_global_position(levels, [F.col(col)], "_pos").select(col, (F.col("_pos") - 1).cast("int").alias("cod"))
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle type coded in alphabetical order; risk level in its given order."""
     m = reuse(master_table(spark, data_dir).select("id_poliza", "tipo_vehiculo", "nivel_riesgo"))
-    return m.select("id_poliza", label_codes("tipo_vehiculo", levels_of(m, "tipo_vehiculo")).alias("cod_vehiculo"),
-                    label_codes("nivel_riesgo", RISK_ORDER).alias("cod_riesgo"))
+    return join_params(m, label_codes(m, "tipo_vehiculo"), ["tipo_vehiculo"]) \
+        .select("id_poliza", F.col("cod").alias("cod_vehiculo"), level_rank("nivel_riesgo", RISK_ORDER).alias("cod_riesgo"))
 
 
 def flag(cond: Column) -> Column:

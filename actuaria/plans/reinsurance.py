@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actuaria.operators.params import broadcast_if_small, small_or_none
+from actuaria.operators.params import broadcast_if_small
+from actuaria.session import reuse
 from actuaria.sources.files import explode_records, flatten_struct
 from actuaria.sources.tables import load
 
@@ -53,18 +54,10 @@ def plan_coverage_sets(cov: DataFrame) -> DataFrame:
 def compare_plan_coverages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union, overlap, difference and subset test of coverage sets for every ordered pair of plans.
 
-    Every plan is paired with every other: the plan catalogue is small, and its
-    size is checked before the names are spread over the rows.
+    The result has a row for each pair, so the work is that of writing it.
     """
-    sets = plan_coverage_sets(load(spark, data_dir, "coberturas_poliza")).where(F.size("items") > 0)
-    names = small_or_none(sets.select("plan"), 10_000)
-    if names is None:
-        raise ValueError("too many plans to compare pairwise")
-    plans = sorted(r["plan"] for r in names.collect() if r["plan"] is not None)
-    a = sets.select(F.col("plan").alias("plan_a"), F.col("items").alias("a"))
-    a = a.withColumn("plan_b", F.explode(F.array(*[F.lit(p) for p in plans]))).where(F.col("plan_a") != F.col("plan_b"))
-    b = F.broadcast(sets.select(F.col("plan").alias("plan_b"), F.col("items").alias("b")))
-    j = a.join(b, "plan_b")
+    sets = reuse(plan_coverage_sets(load(spark, data_dir, "coberturas_poliza")).where("size(items) > 0 and plan is not null"))
+    j = sets.toDF("plan_a", "a").join(sets.toDF("plan_b", "b"), F.col("plan_a") != F.col("plan_b"))
     return j.select("plan_a", "plan_b", F.size(F.array_union("a", "b")).alias("n_union"),
                     F.size(F.array_intersect("a", "b")).alias("n_comun"),
                     F.sort_array(F.array_except("a", "b")).alias("solo_a"),

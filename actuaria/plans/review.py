@@ -11,13 +11,12 @@ from actuaria.functions.numeric import div
 from actuaria.functions.text import strip_ws
 from actuaria.operators.params import broadcast_if_small
 from actuaria.operators.ranking import level_rank, with_global_position
-from actuaria.plans.ingest import master_rows, master_table, unfilled_policies
+from actuaria.plans.ingest import RISK_ORDER, master_rows, master_table, unfilled_policies
 from actuaria.plans.pricing import AGE_BANDS, band_rate
 from actuaria.session import reuse, run_folder
 from actuaria.sources.files import publish_parquet, write_parquet
 from actuaria.sources.tables import load
 
-RISK_ORDER = ["BAJO", "MEDIO", "ALTO"]
 PAGE_ROWS = 500
 
 
