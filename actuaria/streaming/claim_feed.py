@@ -31,7 +31,6 @@ from actuaria.sources.tables import SCHEMAS, table_path
 CLAIM_COLUMNS = [f.name for f in SCHEMAS["siniestros"].fields]
 DATE_COLUMNS = CLAIM_ISO_DATES + CLAIM_DMY_DATES
 DOUBLE_COLUMNS = [f.name for f in SCHEMAS["siniestros"].fields if isinstance(f.dataType, T.DoubleType)]
-INT_COLUMNS = [f.name for f in SCHEMAS["siniestros"].fields if isinstance(f.dataType, T.IntegerType)]
 TIE_COLUMNS = [c for c in CLAIM_COLUMNS if c not in ("id_siniestro", "fecha_ultimo_movimiento", "monto_pagado",
                                                      "monto_reclamado")]
 
@@ -44,18 +43,16 @@ STATE_SCHEMA = T.StructType([T.StructField("row", T.StringType())])
 
 
 def movement_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The claim movement table read as a file stream, typed, with dates as ISO text."""
+    """The claim movement table, on any file system, read as a file stream, typed, with dates as ISO text."""
     reader = spark.readStream.schema(SCHEMAS["siniestros"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    table = table_path(data_dir, "siniestros")
-    if os.path.isfile(table):
-        # A single-file table: stream the folder, keeping only that file.
-        raw = reader.option("pathGlobFilter", os.path.basename(table)).parquet(data_dir)
-    elif os.path.isdir(table):
-        raw = reader.parquet(table)
-    else:
-        raw = reader.parquet(data_dir)
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "siniestros"))
+    found = table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table)  # a missing table fails here
+    if found.isDirectory():
+        raw = reader.parquet(table.toString())
+    else:  # a stream reads folders, so take the table's own and keep only its file
+        raw = reader.option("pathGlobFilter", table.getName()).parquet(table.getParent().toString())
     df = nullify_tokens(raw)
     df = df.withColumns({**{c: F.date_format(parse_date(F.col(c), ISO), "yyyy-MM-dd") for c in CLAIM_ISO_DATES},
                          **{c: F.date_format(parse_date(F.col(c), DAY_FIRST), "yyyy-MM-dd") for c in CLAIM_DMY_DATES}})

@@ -2,11 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from actuaria.plans.ingest import current_claims
 from actuaria.sources.tables import load
-from actuaria.streaming.claim_feed import CURRENT_COLUMNS, read_counts, read_current, run_claim_feed
+from actuaria.streaming.claim_feed import CURRENT_COLUMNS, movement_stream, read_counts, read_current, run_claim_feed
 from tests.sqlcompare import rows
 
 
@@ -54,3 +55,11 @@ def test_stop_restart_and_replay_give_the_batch_result(spark, odd_dir, scratch_d
     run_claim_feed(spark, feed, store, max_files_per_trigger=1)
     assert os.path.exists(os.path.join(commits, str(last)))
     _check_feed(spark, feed, store)
+
+
+def test_other_tables_in_the_folder_are_never_read(spark, odd_dir, scratch_dir):
+    spark.read.parquet(os.path.join(odd_dir, "polizas.parquet")).write.parquet(os.path.join(scratch_dir, "polizas.parquet"))
+    with pytest.raises(Exception, match="siniestros"):
+        movement_stream(spark, scratch_dir)
+    single = movement_stream(spark, f"file:{odd_dir}")
+    assert single.isStreaming
