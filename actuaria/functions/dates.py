@@ -37,4 +37,4 @@ def weekday_monday0(d: Column) -> Column:
 
 
 def month_name(d: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(d))
+    return F.get(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(d) - 1)
