@@ -12,7 +12,7 @@ from actuaria.operators.params import join_params
 from actuaria.operators.ranking import exact_quantiles, quantile_params
 from actuaria.operators.stats import (bootstrap_mean, correlation_long, gaussian_kde, histogram, least_squares,
                                       shape_aggs, shape_columns)
-from actuaria.plans.ingest import ingest_claims, unfilled_policies, master_table
+from actuaria.plans.ingest import ingest_claims, unfilled_policies, master_table, over_clean_tables
 
 PROBS = [0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 
@@ -215,3 +215,24 @@ UNION ALL
 SELECT 'dia_semana', (isodow(fecha_ocurrencia) - 1)::INTEGER, count(*), avg(monto_pagado)
 FROM c WHERE fecha_ocurrencia IS NOT NULL GROUP BY 2
 """)
+
+SHAPE_STATS_SQL = over_clean_tables("""
+, v AS (SELECT ramo, 'monto_pagado' AS columna, monto_pagado AS v FROM c WHERE monto_pagado IS NOT NULL
+        UNION ALL SELECT ramo, 'prima_total', prima_total FROM p WHERE prima_total IS NOT NULL),
+d AS (SELECT ramo, columna, v - avg(v) OVER (PARTITION BY ramo, columna) AS d FROM v),
+s AS (SELECT ramo, columna, count(*) AS n, avg(d ** 2) AS m2, avg(d ** 3) AS m3, avg(d ** 4) AS m4 FROM d GROUP BY ALL),
+g AS (SELECT ramo, columna, n, CASE WHEN m2 > 0 THEN m3 / m2 ** 1.5 END AS g1,
+        CASE WHEN m2 > 0 THEN m4 / m2 ** 2 - 3 END AS g2 FROM s)
+SELECT ramo, columna, n, g1 AS skew_sesgado, CASE WHEN n > 2 THEN g1 * sqrt(n * (n - 1)) / (n - 2) END AS skew_corregido,
+  g2 AS kurt_sesgado, CASE WHEN n > 3 THEN ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)) END AS kurt_corregido FROM g
+""")
+
+SEVERITY_TREND_SQL = over_clean_tables("""
+SELECT ramo, count(*) AS n, regr_slope(monto_pagado, monto_reclamado) AS pendiente,
+  regr_intercept(monto_pagado, monto_reclamado) AS intercepto, regr_r2(monto_pagado, monto_reclamado) AS r2
+FROM c WHERE status_siniestro = 'Pagado' AND monto_pagado IS NOT NULL AND monto_reclamado IS NOT NULL GROUP BY ramo
+""")
+
+CORRELATION_MATRIX_SQL = over_clean_tables(" UNION ALL ".join(
+    f"SELECT '{a}' AS x, '{b}' AS y, count(*) AS n, corr({a}, {b}) AS r FROM m WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+    for a in MASTER_NUMERIC for b in MASTER_NUMERIC))

@@ -20,7 +20,7 @@ from actuaria.operators.params import join_params, small_or_none
 from actuaria.operators.ranking import attach_quantiles, exact_quantiles, level_rank, quantile_params, with_global_position
 from actuaria.operators.stats import pairwise_corr
 from actuaria.operators.scaling import fit_standard, scale_long
-from actuaria.plans.ingest import RISK_ORDER, ingest_claims, master_rows, master_table, unfilled_policies
+from actuaria.plans.ingest import RISK_ORDER, ingest_claims, master_rows, master_table, over_clean_tables, unfilled_policies
 from actuaria.plans.outlier_jobs import medical_records
 from actuaria.plans.pricing import AS_OF, exposure_columns
 from actuaria.session import reuse, run_folder
@@ -383,3 +383,43 @@ def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.withColumn("posicion", F.row_number().over(w))
 
 
+FIXED_BINS_SQL = over_clean_tables("""
+, d AS (SELECT id_poliza, prima_total, (2026 - modelo_vehiculo)::INTEGER AS antiguedad FROM p)
+SELECT id_poliza, antiguedad,
+  CASE WHEN antiguedad BETWEEN 0 AND 3 THEN '0-3' WHEN antiguedad BETWEEN 4 AND 7 THEN '4-7'
+       WHEN antiguedad BETWEEN 8 AND 12 THEN '8-12' WHEN antiguedad BETWEEN 13 AND 100 THEN '13+' END AS banda_vehiculo,
+  CASE WHEN prima_total < 0 THEN NULL WHEN prima_total <= 5000 THEN 'hasta_5k' WHEN prima_total <= 15000 THEN '5k-15k'
+       WHEN prima_total <= 50000 THEN '15k-50k' WHEN prima_total > 50000 THEN '50k+' END AS banda_prima FROM d
+""")
+
+LABEL_ENCODE_SQL = over_clean_tables("""
+, v AS (SELECT tipo_vehiculo, row_number() OVER (ORDER BY tipo_vehiculo) - 1 AS codigo
+        FROM (SELECT DISTINCT tipo_vehiculo FROM m WHERE tipo_vehiculo IS NOT NULL))
+SELECT id_poliza, codigo AS cod_vehiculo, CASE nivel_riesgo WHEN 'BAJO' THEN 0 WHEN 'MEDIO' THEN 1 ELSE 2 END AS cod_riesgo
+FROM m LEFT JOIN v USING (tipo_vehiculo)
+""")
+
+TARGET_ENCODE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM expedientes_medicos), t AS (SELECT * FROM e WHERE id_expediente % 5 <> 0),
+r AS (SELECT region, (sum(gasto) + 15 * (SELECT avg(gasto) FROM t)) / (count(gasto) + 15) AS region_te
+      FROM t WHERE region IS NOT NULL GROUP BY region)
+SELECT id_expediente, region, region_te FROM e LEFT JOIN r USING (region)
+"""
+
+RISK_INDICATORS_SQL = over_clean_tables("""
+SELECT id_poliza, (p.num_renovaciones >= 1)::INTEGER AS renovada, (m.n_siniestros >= 1)::INTEGER AS con_siniestro,
+  (m.edad < 26)::INTEGER AS joven, (m.edad >= 65)::INTEGER AS mayor,
+  (2026 - p.modelo_vehiculo >= 10)::INTEGER AS vehiculo_antiguo,
+  (p.fecha_fin_vigencia - p.fecha_inicio_vigencia >= 350)::INTEGER AS vigencia_anual,
+  (m.prima_total > (SELECT quantile_cont(prima_total, 0.75) FROM m))::INTEGER AS prima_alta FROM m JOIN p USING (id_poliza)
+""")
+
+TENURE_FEATURES_SQL = over_clean_tables("""
+, d AS (SELECT id_poliza, m.n_siniestros, p.modelo_vehiculo,
+          CASE WHEN m.fecha_emision IS NOT NULL
+               THEN greatest(trunc((DATE '2026-01-01' - m.fecha_emision) / 365.25), 0)::INTEGER END AS antiguedad
+        FROM m JOIN p USING (id_poliza))
+SELECT id_poliza, antiguedad, CASE WHEN modelo_vehiculo IS NOT NULL THEN greatest(2026 - modelo_vehiculo, 0) END AS edad_vehiculo,
+  CASE WHEN antiguedad IS NULL THEN NULL WHEN n_siniestros = 0 THEN (0.05 * least(antiguedad, 5))::DOUBLE ELSE 0 END AS descuento_nc
+FROM d
+""")

@@ -350,3 +350,9 @@ SELECT p.id_poliza, p.ramo, p.tipo_vehiculo, p.estado, p.agente_id, p.fecha_emis
   quarter(p.fecha_emision)::INTEGER AS trimestre
 FROM p LEFT JOIN agentes a ON p.agente_id = a.agente_id LEFT JOIN tot USING (id_poliza) LEFT JOIN moda USING (id_poliza)
 """
+
+
+def over_clean_tables(body: str) -> str:
+    """Reference SQL over the clean policies (p), current claims (c), positive payments (x) and master table (m)."""
+    return (f"WITH p AS ({CLEAN_POLICIES_SQL}), c AS ({CURRENT_CLAIMS_SQL}), m AS ({MASTER_TABLE_SQL}), "
+            f"x AS (SELECT * FROM c WHERE monto_pagado > 0)\n{body}")

@@ -16,7 +16,7 @@ from actuaria.operators.params import join_params
 from actuaria.operators.ranking import attach_quantiles, quantile_params
 from actuaria.operators.stats import corrected_skew
 from actuaria.plans.claim_stats import positive_paid
-from actuaria.plans.ingest import ingest_claims, master_table
+from actuaria.plans.ingest import ingest_claims, master_table, over_clean_tables
 from actuaria.sources.tables import load
 
 KEY = ["id_siniestro"]
@@ -299,3 +299,38 @@ SELECT id_siniestro, x.ramo, monto_pagado, CASE WHEN mad > 0 THEN 0.6745 * (mont
   coalesce(abs(CASE WHEN mad > 0 THEN 0.6745 * (monto_pagado - med) / mad END) > 3.5, false) AS atipico
 FROM x JOIN m ON x.ramo IS NOT DISTINCT FROM m.ramo JOIN d ON x.ramo IS NOT DISTINCT FROM d.ramo
 """)
+
+KEPT_AND_CAPPED = """
+, f AS (SELECT ramo, quantile_cont(monto_pagado, 0.25) AS q1, quantile_cont(monto_pagado, 0.75) AS q3 FROM x GROUP BY ramo),
+kept AS (SELECT x.* FROM x JOIN f ON x.ramo IS NOT DISTINCT FROM f.ramo
+         WHERE monto_pagado BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)),
+h AS (SELECT ramo, min(monto_pagado) AS lo, quantile_cont(monto_pagado, 0.99) AS hi FROM c GROUP BY ramo),
+capped AS (SELECT id_siniestro, c.ramo, monto_pagado, least(greatest(monto_pagado, lo), hi) AS monto_topado
+           FROM c JOIN h ON c.ramo IS NOT DISTINCT FROM h.ramo WHERE monto_pagado IS NOT NULL)
+"""
+
+TRIM_CLAIMS_SQL = over_clean_tables(KEPT_AND_CAPPED + """
+, a AS (SELECT ramo, count(*) AS n, avg(monto_pagado) AS mean FROM c WHERE monto_pagado IS NOT NULL GROUP BY ramo),
+b AS (SELECT ramo, count(*) AS n, avg(monto_pagado) AS mean FROM kept GROUP BY ramo)
+SELECT a.ramo, a.n AS n_antes, coalesce(b.n, 0) AS n_despues, a.n - coalesce(b.n, 0) AS perdidas, a.mean AS media_antes,
+  b.mean AS media_despues, CASE WHEN a.mean <> 0 THEN (b.mean - a.mean) / a.mean * 100 END AS cambio_media_pct
+FROM a LEFT JOIN b ON a.ramo IS NOT DISTINCT FROM b.ramo
+""")
+
+WINSORIZE_CLAIMS_SQL = over_clean_tables(KEPT_AND_CAPPED + "SELECT * FROM capped")
+
+TREATMENT_IMPACT_SQL = over_clean_tables(KEPT_AND_CAPPED + """
+, v AS (SELECT ramo, 'original' AS variante, monto_pagado AS v FROM c WHERE monto_pagado IS NOT NULL
+        UNION ALL SELECT ramo, 'recortado', monto_pagado FROM kept UNION ALL SELECT ramo, 'topado', monto_topado FROM capped),
+s AS (SELECT ramo, variante, count(*) AS n, avg(v) AS media, median(v) AS mediana, stddev_samp(v) AS sd, max(v) AS maximo,
+        sum(v) AS total FROM v GROUP BY ALL)
+SELECT s.*, CASE WHEN o.total <> 0 THEN (s.total - o.total) / o.total * 100 END AS cambio_total_pct
+FROM s JOIN s AS o ON o.variante = 'original' AND s.ramo IS NOT DISTINCT FROM o.ramo
+""")
+
+PERCENTILE_OUTLIERS_SQL = over_clean_tables("""
+, q AS (SELECT ramo, quantile_cont(monto_pagado, 0.95) AS p95, quantile_cont(monto_pagado, 0.99) AS p99 FROM x GROUP BY ramo)
+SELECT id_siniestro, x.ramo, monto_pagado, p95, p99,
+  CASE WHEN monto_pagado > p99 THEN 'extremo' WHEN monto_pagado > p95 THEN 'potencial' ELSE 'normal' END AS clase
+FROM x JOIN q ON x.ramo IS NOT DISTINCT FROM q.ramo
+""")

@@ -376,3 +376,25 @@ SELECT p.id_poliza, p.ramo, p.fecha_fin_vigencia, (p.fecha_fin_vigencia - DATE '
 FROM p LEFT JOIN a ON p.id_poliza = a.id_poliza
 WHERE p.fecha_fin_vigencia - DATE '2026-01-01' BETWEEN 0 AND 90
 """)
+
+AGE_BAND_RATE_SQL = _with_clean("""
+WITH d AS (SELECT id_poliza, edad, suma_asegurada, CASE WHEN edad BETWEEN 18 AND 30 THEN 0.018 WHEN edad BETWEEN 31 AND 45 THEN 0.022
+    WHEN edad BETWEEN 46 AND 60 THEN 0.031 WHEN edad BETWEEN 61 AND 70 THEN 0.048 END::DOUBLE AS tasa FROM ({clean}))
+SELECT id_poliza, edad, tasa, suma_asegurada * tasa AS prima_pura FROM d
+""")
+
+CALENDAR_FEATURES_SQL = _with_claims("""
+SELECT id_siniestro, year(fecha_ocurrencia) AS anio, month(fecha_ocurrencia) AS mes,
+  ['enero', 'febrero', 'marzo', 'abril', 'mayo', 'junio', 'julio', 'agosto', 'septiembre', 'octubre', 'noviembre',
+   'diciembre'][month(fecha_ocurrencia)] AS nombre_mes, quarter(fecha_ocurrencia) AS trimestre,
+  weekofyear(fecha_ocurrencia) AS semana_iso, isodow(fecha_ocurrencia) - 1 AS dia_semana,
+  isodow(fecha_ocurrencia) >= 6 AS fin_de_semana, month(fecha_ocurrencia) IN (1, 4, 12) AS temporada_alta,
+  month(fecha_ocurrencia) IN (6, 7, 8) AS verano FROM c
+""")
+
+POLICYHOLDER_AGE_SQL = _with_clean("""
+WITH d AS (SELECT id_poliza, edad, (DATE '2026-01-01' - fecha_nacimiento) / 365.25 AS anios,
+    2026 - year(fecha_nacimiento) - (strftime(fecha_nacimiento, '%m%d') > '0101')::INTEGER AS cumplida FROM ({clean}))
+SELECT id_poliza, cumplida AS edad_cumplida, anios::DOUBLE AS edad_decimal, trunc(anios)::INTEGER AS edad_entera,
+  cumplida <> edad AS difiere FROM d
+""")

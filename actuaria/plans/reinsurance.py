@@ -62,3 +62,12 @@ def compare_plan_coverages(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.size(F.array_intersect("a", "b")).alias("n_comun"),
                     F.sort_array(F.array_except("a", "b")).alias("solo_a"),
                     (F.size(F.array_except("a", "b")) == 0).alias("a_en_b"))
+
+
+RECONCILE_REINSURANCE_SQL = """
+WITH a AS (SELECT DISTINCT id_poliza FROM polizas JOIN ramos USING (ramo) WHERE reasegurado AND id_poliza IS NOT NULL),
+b AS (SELECT DISTINCT e.id_poliza FROM (SELECT unnest(polizas_reaseguradas) AS e FROM reaseguro) WHERE e.id_poliza IS NOT NULL)
+SELECT coalesce(a.id_poliza, b.id_poliza) AS id_poliza, a.id_poliza IS NOT NULL AS en_polizas,
+  b.id_poliza IS NOT NULL AS en_reaseguro, CASE WHEN b.id_poliza IS NULL THEN 'solo_polizas'
+    WHEN a.id_poliza IS NULL THEN 'solo_reaseguro' ELSE 'ambos' END AS estado FROM a FULL JOIN b ON a.id_poliza = b.id_poliza
+"""

@@ -14,7 +14,7 @@ from actuaria.functions.text import collapse_ws, title_case
 from actuaria.operators.params import broadcast_if_small, join_params, small_or_none
 from actuaria.operators.ranking import attach_quantiles, with_group_position
 from actuaria.operators.reshape import TOTAL, pivot_with_margins, value_counts
-from actuaria.plans.ingest import ingest_claims, ingest_policies, unfilled_policies, master_rows, master_table
+from actuaria.plans.ingest import ingest_claims, ingest_policies, unfilled_policies, master_rows, master_table, over_clean_tables
 from actuaria.session import reuse, run_folder
 from actuaria.sources.files import publish_parquet, write_csv, write_parquet
 from actuaria.sources.tables import load
@@ -570,3 +570,34 @@ SELECT CASE WHEN grouping(estado) = 1 THEN 'TOTAL' ELSE estado END AS estado,
   count(*) FILTER (WHERE ramo = 'Accidentes Personales') AS accidentes_personales, count(*) AS total
 FROM f GROUP BY GROUPING SETS ((estado), ())
 """)
+
+LOSS_RATIO_BY_PERIOD_SQL = over_clean_tables("""
+, d AS (SELECT m.ramo, m.monto_pagado, m.prima_total, p.fecha_inicio_vigencia AS inicio FROM m JOIN p USING (id_poliza)
+        WHERE p.fecha_inicio_vigencia IS NOT NULL),
+g AS (SELECT ramo, 'anio' AS grano, date_trunc('year', inicio)::DATE AS periodo, monto_pagado, prima_total FROM d
+      UNION ALL SELECT ramo, 'mes', date_trunc('month', inicio)::DATE, monto_pagado, prima_total FROM d)
+SELECT ramo, grano, periodo, count(*) AS polizas, sum(monto_pagado) AS pagado, sum(prima_total) AS prima,
+  CASE WHEN sum(prima_total) <> 0 THEN sum(monto_pagado) / sum(prima_total) END AS loss_ratio FROM g GROUP BY ALL
+""")
+
+CLAIM_FREQUENCY_SQL = over_clean_tables("""
+, d AS (SELECT m.ramo, m.n_siniestros,
+          greatest(coalesce(p.fecha_fin_vigencia - p.fecha_inicio_vigencia, 0), 0) / 365.25 AS anios FROM m JOIN p USING (id_poliza)),
+g AS (SELECT ramo, count(*) AS polizas, sum(n_siniestros)::BIGINT AS siniestros, sum(anios)::DOUBLE AS anios_poliza FROM d GROUP BY ramo)
+SELECT *, CASE WHEN anios_poliza <> 0 THEN siniestros / anios_poliza END AS frecuencia_anual,
+  siniestros / polizas AS frecuencia_por_poliza FROM g
+""")
+
+RISK_CROSSTAB_SQL = over_clean_tables("""
+, niveles AS (SELECT unnest(['BAJO', 'MEDIO', 'ALTO', 'TOTAL']) AS nivel),
+ramos_m AS (SELECT DISTINCT ramo FROM m WHERE ramo IS NOT NULL UNION ALL SELECT 'TOTAL'),
+n AS (SELECT nivel, r.ramo, count(m.id_poliza) AS n FROM niveles CROSS JOIN ramos_m AS r
+      LEFT JOIN m ON (nivel = 'TOTAL' OR nivel = m.nivel_riesgo) AND (r.ramo = 'TOTAL' OR r.ramo = m.ramo) GROUP BY ALL)
+SELECT n.nivel AS nivel_riesgo, n.ramo, n.n, CASE WHEN t.n <> 0 THEN n.n / t.n * 100 END AS pct_fila
+FROM n JOIN n AS t ON t.ramo = 'TOTAL' AND t.nivel = n.nivel
+""")
+
+AGENT_RELATIVE_PRODUCTION_SQL = over_clean_tables("""
+, a AS (SELECT agente_id, coalesce(sum(prima_total), 0) AS prima_total FROM p WHERE agente_id IS NOT NULL GROUP BY agente_id)
+SELECT *, CASE WHEN max(prima_total) OVER () <> 0 THEN prima_total / max(prima_total) OVER () END AS relativo FROM a
+""")

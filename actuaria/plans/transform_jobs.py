@@ -19,7 +19,7 @@ from actuaria.operators.scaling import (apply_scaler, box_cox_expr, fit_box_cox,
                                         shapiro_wilk, standard_scale, undo_scaler, yeo_johnson_expr)
 from actuaria.operators.stats import corrected_kurt, corrected_skew, least_squares
 from actuaria.plans.claim_stats import positive_paid
-from actuaria.plans.ingest import ingest_claims, ingest_policies
+from actuaria.plans.ingest import ingest_claims, ingest_policies, over_clean_tables
 from actuaria.plans.outlier_jobs import medical_records
 from actuaria.session import reuse, run_folder
 from actuaria.sources.files import publish_parquet
@@ -232,3 +232,40 @@ def normality_screen(spark: SparkSession, data_dir: str, sample: int = 500, seed
                            T.StructField("n", T.LongType()), T.StructField("w", T.DoubleType()),
                            T.StructField("p", T.DoubleType()), T.StructField("normal", T.BooleanType())])
     return picked.groupBy("ramo", "escala").applyInPandas(test, schema)
+
+
+def _scaled_sql(centre: str, spread: str) -> str:
+    """Reference SQL of a scaler: (value - centre) / spread per line, a zero spread dividing by 1."""
+    fields = " UNION ALL ".join(f"SELECT id_poliza, ramo, '{c}' AS columna, {c}::DOUBLE AS valor FROM p"
+                                for c in ("edad", "suma_asegurada", "prima_total", "num_renovaciones"))
+    return over_clean_tables(f"""
+, v AS ({fields}),
+s AS (SELECT ramo, columna, {centre} AS centro, {spread} AS ancho FROM v GROUP BY ALL)
+SELECT id_poliza, v.columna, valor, (valor - centro) / CASE WHEN ancho = 0 THEN 1 ELSE ancho END AS escalado
+FROM v JOIN s ON v.columna = s.columna AND v.ramo IS NOT DISTINCT FROM s.ramo
+""")
+
+
+MINMAX_SCALE_SQL = _scaled_sql("min(valor)", "max(valor) - min(valor)")
+STANDARD_SCALE_SQL = _scaled_sql("avg(valor)", "stddev_pop(valor)")
+ROBUST_SCALE_SQL = _scaled_sql("median(valor)", "quantile_cont(valor, 0.75) - quantile_cont(valor, 0.25)")
+
+LOG_TRANSFORMS_SQL = over_clean_tables("""
+, d AS (SELECT id_siniestro, monto_pagado AS pagado, monto_pagado - monto_reclamado AS s FROM c)
+SELECT id_siniestro, CASE WHEN pagado > 0 THEN ln(pagado) END AS ln_x, CASE WHEN pagado > -1 THEN ln(1 + pagado) END AS log1p_x,
+  sign(s) * ln(1 + abs(s)) AS slog_s FROM d
+""")
+
+ROOT_TRANSFORMS_SQL = over_clean_tables("""
+, d AS (SELECT id_siniestro, monto_pagado AS pagado, monto_pagado - monto_reclamado AS s,
+          CASE WHEN monto_reclamado <> 0 THEN monto_pagado / monto_reclamado END AS parte FROM c)
+SELECT id_siniestro, CASE WHEN pagado IS NOT NULL THEN sqrt(greatest(pagado, 0)) END AS raiz,
+  sign(s) * pow(abs(s), 1.0 / 3) AS cubica,
+  CASE WHEN parte IS NOT NULL THEN asin(sqrt(least(greatest(parte, 0), 1))) END AS asin_raiz FROM d
+""")
+
+ASINH_SCALE_SQL = over_clean_tables("""
+, s AS (SELECT ramo, median(monto_pagado) AS c FROM x GROUP BY ramo)
+SELECT id_siniestro, c.ramo, s.c, asinh(monto_pagado) AS asinh_1, asinh(monto_pagado / s.c) AS asinh_c
+FROM c LEFT JOIN s ON c.ramo IS NOT DISTINCT FROM s.ramo WHERE monto_pagado IS NOT NULL
+""")
