@@ -1,158 +1,91 @@
 """Current state of every claim, and running intake counts, from the movement feed as a stream.
 
-Movements may arrive in any order and repeat. A stateful operator keyed by claim
-id keeps the current movement (the same choice as the batch ingest: latest
-movement date, then a settled status, then larger paid and claimed amounts, then
-the remaining fields). When a newer movement wins, it emits the new row and a
-retraction of the one it replaces. Each micro-batch writes its upserts and its
-count deltas to a folder named by the batch id, overwriting it, so a batch replayed
-after a restart writes the same files again and nothing is counted twice. The
-current table and the counts are read back by merging those folders.
+Movements may arrive in any order and repeat. The stream runs the same aggregate as
+the batch ingest (one maximum per claim) in update mode: Spark keeps the current
+movement of each claim in its state store, and every micro-batch gives the present
+rows of the claims it touched. Each batch writes them to a folder named by the batch
+id, overwriting it, so a batch replayed after a restart writes the same rows again.
+Every few batches the whole table is written as a snapshot, so readers open one
+snapshot and the few batches after it however long the feed has run. Intake is
+counted from the current table, hence each claim counts once.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
+import time
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from actuaria.functions.dates import DAY_FIRST, ISO, parse_date
-from actuaria.functions.text import nullify_tokens
-from actuaria.plans.ingest import CLAIM_DMY_DATES, CLAIM_ISO_DATES, OPEN_STATUS
+from actuaria.plans.ingest import OPEN_STATUS, current_claims
 from actuaria.session import run_folder
 from actuaria.sources.tables import SCHEMAS, table_path
 
-CLAIM_COLUMNS = [f.name for f in SCHEMAS["siniestros"].fields]
-DATE_COLUMNS = CLAIM_ISO_DATES + CLAIM_DMY_DATES
-DOUBLE_COLUMNS = [f.name for f in SCHEMAS["siniestros"].fields if isinstance(f.dataType, T.DoubleType)]
-TIE_COLUMNS = [c for c in CLAIM_COLUMNS if c not in ("id_siniestro", "fecha_ultimo_movimiento", "monto_pagado",
-                                                     "monto_reclamado")]
-
-ROW_SCHEMA = T.StructType([T.StructField(c, T.StringType() if c in DATE_COLUMNS else f.dataType)
-                           for c, f in zip(CLAIM_COLUMNS, SCHEMAS["siniestros"].fields)])
-# Each movement crosses into Python as one JSON text: the per-claim transfer then
-# converts two columns instead of one per field.
-OUT_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType()), T.StructField("row", T.StringType())])
-STATE_SCHEMA = T.StructType([T.StructField("row", T.StringType())])
+SNAPSHOT_EVERY = 20  # batches
 
 
 def movement_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The claim movement table, on any file system, read as a file stream, typed, with dates as ISO text."""
+    """The claim movement table, on any file system, read as a file stream."""
     reader = spark.readStream.schema(SCHEMAS["siniestros"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     table = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "siniestros"))
     found = table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table)  # a missing table fails here
     if found.isDirectory():
-        raw = reader.parquet(table.toString())
-    else:  # a stream reads folders, so take the table's own and keep only its file
-        raw = reader.option("pathGlobFilter", table.getName()).parquet(table.getParent().toString())
-    df = nullify_tokens(raw)
-    df = df.withColumns({**{c: F.date_format(parse_date(F.col(c), ISO), "yyyy-MM-dd") for c in CLAIM_ISO_DATES},
-                         **{c: F.date_format(parse_date(F.col(c), DAY_FIRST), "yyyy-MM-dd") for c in CLAIM_DMY_DATES}})
-    return df.select(CLAIM_COLUMNS)
-
-
-def _rank(v):
-    """Nulls sort first, as in Spark's ascending struct order."""
-    return (0,) if v is None else (1, v)
-
-
-def order_key(row: dict) -> tuple:
-    status = row.get("status_siniestro")
-    return (_rank(row.get("fecha_ultimo_movimiento")),
-            _rank(None if status is None else status != OPEN_STATUS),
-            _rank(row.get("monto_pagado")), _rank(row.get("monto_reclamado")),
-            *[_rank(row.get(c)) for c in TIE_COLUMNS])
-
-
-def keep_current(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    current = state.get[0] if state.exists else None
-    best_text = current
-    best_key = order_key(json.loads(current)) if current is not None else None
-    for pdf in batches:
-        for text in pdf["row"]:
-            k = order_key(json.loads(text))
-            if best_key is None or k > best_key:
-                best_text, best_key = text, k
-    if best_text is None or best_text is current:
-        return
-    state.update((best_text,))
-    signs, rows = ([-1, 1], [current, best_text]) if current is not None else ([1], [best_text])
-    yield pd.DataFrame({"sign": pd.Series(signs, dtype="int32"), "row": rows})
-
-
-def packed(movements: DataFrame) -> DataFrame:
-    """Claim id and the whole movement as JSON text (null fields left out, NaN as null)."""
-    fields = [F.nanvl(F.col(c), F.lit(None)).alias(c) if c in DOUBLE_COLUMNS else F.col(c) for c in CLAIM_COLUMNS]
-    return movements.select("id_siniestro", F.to_json(F.struct(*fields)).alias("row"))
-
-
-def current_changes(movements: DataFrame) -> DataFrame:
-    """Signed changes of the kept movement per claim (+1 new current row, -1 the row it replaces)."""
-    changes = packed(movements).groupBy("id_siniestro").applyInPandasWithState(
-        keep_current, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    return changes.select("sign", F.from_json("row", ROW_SCHEMA).alias("r")).select("sign", "r.*")
+        return reader.parquet(table.toString())
+    # A stream reads folders, so take the table's own and keep only its file.
+    return reader.option("pathGlobFilter", table.getName()).parquet(table.getParent().toString())
 
 
-def _typed(df: DataFrame) -> DataFrame:
-    return df.withColumns({c: F.to_date(F.col(c)) for c in DATE_COLUMNS})
-
-
-def _write_batch(store: str):
+def _write_batch(store: str, snapshot_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = _typed(batch)
-        (typed.where(F.col("sign") == 1).drop("sign").write.mode("overwrite")
-         .parquet(os.path.join(store, "current", f"batch_id={batch_id}")))
-        deltas = typed.groupBy("ramo", F.trunc("fecha_reporte", "month").alias("mes_reporte")).agg(
-            F.sum("sign").cast("long").alias("siniestros"),
-            F.sum(F.when(F.col("status_siniestro") == OPEN_STATUS, F.col("sign")).otherwise(0)).cast("long")
-            .alias("abiertos"),
-            F.sum(F.col("sign") * F.coalesce(F.col("monto_reclamado"), F.lit(0.0))).alias("monto_reclamado"))
-        deltas.write.mode("overwrite").parquet(os.path.join(store, "counts", f"batch_id={batch_id}"))
+        folder = os.path.join(store, "current")
+        batch.write.mode("overwrite").parquet(os.path.join(folder, "kind=changes", f"batch_id={batch_id}"))
+        if batch_id % snapshot_every == snapshot_every - 1:
+            read_current(batch.sparkSession, store, before=batch_id + 1) \
+                .write.mode("overwrite").parquet(os.path.join(folder, "kind=snapshot", f"batch_id={batch_id}"))
     return write
 
 
 def run_claim_feed(spark: SparkSession, data_dir: str, store: str, max_files_per_trigger: int | None = None,
-                   stop_after_batches: int | None = None) -> None:
+                   stop_after_batches: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Process every available movement into ``store`` (resumable from its checkpoint)."""
-    changes = current_changes(movement_stream(spark, data_dir, max_files_per_trigger))
-    query = (changes.writeStream.outputMode("update").foreachBatch(_write_batch(store))
+    current = current_claims(movement_stream(spark, data_dir, max_files_per_trigger))
+    query = (current.writeStream.outputMode("update").foreachBatch(_write_batch(store, snapshot_every))
              .option("checkpointLocation", os.path.join(store, "_checkpoint"))
              .trigger(availableNow=True).start())
     if stop_after_batches is None:
         query.awaitTermination()
         return
-    import time
     while query.isActive and (query.lastProgress is None or query.lastProgress.get("batchId", -1) + 1 < stop_after_batches):
         time.sleep(0.2)
     query.stop()
 
 
-def read_current(spark: SparkSession, store: str) -> DataFrame:
-    """The current-claims table: for each claim the row written by its latest batch."""
-    log = spark.read.parquet(os.path.join(store, "current"))
-    cols = [c for c in log.columns if c != "batch_id"]
-    latest = log.groupBy("id_siniestro").agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
-    return latest.select("r.*")
+def read_current(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
+    """The current-claims table: for each claim the row written by its latest batch.
 
-
-def read_counts(spark: SparkSession, store: str) -> DataFrame:
-    d = spark.read.parquet(os.path.join(store, "counts"))
-    g = d.groupBy("ramo", "mes_reporte").agg(F.sum("siniestros").alias("siniestros"), F.sum("abiertos").alias("abiertos"),
-                                             F.sum("monto_reclamado").alias("monto_reclamado"))
-    return g.where(F.col("siniestros") > 0)
+    Reads the last snapshot that a later batch followed (an earlier one may still be
+    in writing) and the changes after it. ``before`` leaves out that batch and later ones.
+    """
+    log = spark.read.parquet(os.path.join(store, "current"))
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    changes = F.col("kind") == "changes"
+    last = log.agg(F.max(F.when(changes, F.col("batch_id")))).collect()[0][0]
+    start = log.where(~changes & (F.col("batch_id") < last)).agg(F.max("batch_id")).collect()[0][0]
+    kept = log.where(changes) if start is None else log.where(
+        (changes & (F.col("batch_id") > start)) | (~changes & (F.col("batch_id") == start)))
+    row = F.struct(*[c for c in log.columns if c not in ("kind", "batch_id")])
+    return kept.groupBy("id_siniestro").agg(F.max_by(row, "batch_id").alias("r")).select("r.*")
 
 
-def stream_store(spark: SparkSession, name: str) -> str:
-    """A new folder for the state and outputs of one stream run (see ``run_folder``)."""
-    return run_folder(spark, name)
+def intake_counts(current: DataFrame) -> DataFrame:
+    """Claims, open claims and claimed amount per line and report month."""
+    return current.groupBy("ramo", F.trunc("fecha_reporte", "month").alias("mes_reporte")).agg(
+        F.count(F.lit(1)).alias("siniestros"), F.count_if(F.col("status_siniestro") == OPEN_STATUS).alias("abiertos"),
+        F.coalesce(F.sum("monto_reclamado"), F.lit(0.0)).alias("monto_reclamado"))
 
 
 CURRENT_COLUMNS = ["id_siniestro", "id_poliza", "ramo", "status_siniestro", "fecha_ultimo_movimiento", "monto_pagado",
@@ -161,13 +94,13 @@ CURRENT_COLUMNS = ["id_siniestro", "id_poliza", "ramo", "status_siniestro", "fec
 
 def claim_feed_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every claim maintained from the movement stream."""
-    store = stream_store(spark, "claim_feed")
+    store = run_folder(spark, "claim_feed")
     run_claim_feed(spark, data_dir, store)
     return read_current(spark, store).select(CURRENT_COLUMNS)
 
 
 def claim_intake_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim intake per line and report month, each claim counted once at its current movement."""
-    store = stream_store(spark, "claim_intake")
+    store = run_folder(spark, "claim_intake")
     run_claim_feed(spark, data_dir, store)
-    return read_counts(spark, store).select("ramo", "mes_reporte", "siniestros", "abiertos", "monto_reclamado")
+    return intake_counts(read_current(spark, store))

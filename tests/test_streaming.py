@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from actuaria.plans.ingest import current_claims
 from actuaria.sources.tables import load
-from actuaria.streaming.claim_feed import CURRENT_COLUMNS, movement_stream, read_counts, read_current, run_claim_feed
+from actuaria.streaming.claim_feed import CURRENT_COLUMNS, intake_counts, movement_stream, read_current, run_claim_feed
 from tests.sqlcompare import rows
 
 
@@ -28,7 +28,7 @@ def _check_feed(spark, feed_dir, store):
     expected = current_claims(load(spark, feed_dir, "siniestros"))
     got = read_current(spark, store).select(CURRENT_COLUMNS)
     assert rows(got.toPandas()) == rows(expected.select(CURRENT_COLUMNS).toPandas())
-    got_counts = rows(read_counts(spark, store).select("ramo", "mes_reporte", "siniestros", "abiertos",
+    got_counts = rows(intake_counts(read_current(spark, store)).select("ramo", "mes_reporte", "siniestros", "abiertos",
                                                        "monto_reclamado").toPandas())
     want_counts = rows(_batch_counts(expected).select("ramo", "mes_reporte", "siniestros", "abiertos",
                                                       "monto_reclamado").toPandas())
@@ -38,12 +38,13 @@ def _check_feed(spark, feed_dir, store):
         assert abs(a[4] - b[4]) <= 1e-6 * max(1.0, abs(b[4]))
 
 
-def test_stop_restart_and_replay_give_the_batch_result(spark, odd_dir, scratch_dir):
+@pytest.mark.parametrize("snapshot_every", [2, 20])
+def test_stop_restart_and_replay_give_the_batch_result(spark, odd_dir, scratch_dir, snapshot_every):
     feed = os.path.join(scratch_dir, "feed")
     _split_feed(spark, odd_dir, feed, 4)
     store = os.path.join(scratch_dir, "store")
-    run_claim_feed(spark, feed, store, max_files_per_trigger=1, stop_after_batches=2)
-    run_claim_feed(spark, feed, store, max_files_per_trigger=1)
+    run_claim_feed(spark, feed, store, max_files_per_trigger=1, stop_after_batches=2, snapshot_every=snapshot_every)
+    run_claim_feed(spark, feed, store, max_files_per_trigger=1, snapshot_every=snapshot_every)
     _check_feed(spark, feed, store)
     # Forget that the last batch was committed: the restart runs it again over the same output folder.
     commits = os.path.join(store, "_checkpoint", "commits")
@@ -52,7 +53,7 @@ def test_stop_restart_and_replay_give_the_batch_result(spark, odd_dir, scratch_d
     crc = os.path.join(commits, f".{last}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    run_claim_feed(spark, feed, store, max_files_per_trigger=1)
+    run_claim_feed(spark, feed, store, max_files_per_trigger=1, snapshot_every=snapshot_every)
     assert os.path.exists(os.path.join(commits, str(last)))
     _check_feed(spark, feed, store)
 
