@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +18,6 @@ def is_numeric_text(c: Column) -> Column:
     return F.coalesce(F.trim(c).rlike(NUMERIC_TEXT), F.lit(False))
 
 
-def nan_to_null(c: Column) -> Column:
-    return F.when(F.isnan(c), None).otherwise(c)
-
-
 def div(a: Column, b: Column) -> Column:
     """Division that gives null on a zero divisor instead of raising."""
     return F.try_divide(a, b)
@@ -46,10 +40,3 @@ def hash_uniform(*cols: Column, seed: int = 0) -> Column:
     """
     h = F.xxhash64(F.lit(seed), *cols)
     return (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
-
-
-SQRT2PI = math.sqrt(2 * math.pi)
-
-
-def normal_pdf(z: Column) -> Column:
-    return F.exp(-z * z / 2) / SQRT2PI

@@ -64,7 +64,3 @@ def iqr_flag(value: str, lo: str = "lim_inf", hi: str = "lim_sup", side: str = "
 
 def threshold_flag(score: str, threshold: float):
     return F.coalesce(F.abs(F.col(score)) > threshold, F.lit(False))
-
-
-def segment_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str], key: Sequence[str]):
-    return quantile_params(df, value, probs, list(by), key)

@@ -152,12 +152,6 @@ def _is_fractional(df: DataFrame, col: str) -> bool:
     return isinstance(df.schema[col].dataType, (T.DoubleType, T.FloatType))
 
 
-def quantile_columns(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = (),
-                     key: Sequence[str] = ()) -> DataFrame:
-    """Exact quantiles as one row per group with one named column per probability."""
-    return quantile_params(df, value, probs, by, key)[0]
-
-
 def quantile_params(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = (),
                     key: Sequence[str] = ()) -> tuple[DataFrame, bool]:
     """Quantile columns per group, and whether that table is proven small enough to broadcast."""

@@ -20,9 +20,6 @@ def _schema(*fields) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-POLICY_TEXT = ["id_poliza", "num_poliza", "ramo", "plan", "status_poliza", "motivo_baja", "nombre",
-               "apellido_paterno", "apellido_materno", "rfc", "fecha_nacimiento"]
-
 SCHEMAS: dict[str, T.StructType] = {
     "polizas": _schema(
         ("id_poliza", S), ("num_poliza", S), ("ramo", S), ("plan", S), ("status_poliza", S),
@@ -77,9 +74,6 @@ SCHEMAS: dict[str, T.StructType] = {
         ("obligatoria", B)),
 }
 
-# Catalogues with a fixed, small number of rows: safe to broadcast.
-CATALOGUES = {"ramos", "agentes", "hospitales", "coberturas"}
-
 
 class MissingColumnError(ValueError):
     """A declared column is absent from the file."""
