@@ -118,3 +118,16 @@ def test_box_cox_finds_the_likelihood_maximum(spark):
         assert fit[g] == pytest.approx(best, abs=2e-3)
     assert fit["lognormal"] == pytest.approx(0.0, abs=0.1)
     assert fit["square"] == pytest.approx(0.5, abs=0.1)
+
+
+def test_knn_leaves_what_has_no_donor_and_reaches_far_donors(spark):
+    rows = [("a", None, 1.0, None), ("b", None, 2.0, None), ("c", "S", 1e9, None), ("d", "S", 1.0, 10.0),
+            ("e", "S", 1.001, 20.0), ("f", "S", math.inf, 30.0), ("g", "S", 1.002, 60.0), (None, "S", 5.0, None)]
+    df = spark.createDataFrame(rows, "id string, seg string, x double, y double")
+    got = {r["id"]: (r["x"], r["y"]) for r in knn_impute(df, ["x", "y"], by=["seg"], key="id", k=2).collect()}
+    assert got["a"] == (1.0, None) and got["b"] == (2.0, None)  # nobody in the segment has y
+    assert got["c"] == (1e9, 40.0)  # the two nearest donors are e and g
+    assert got["f"][0] == pytest.approx((1.0 + 1.001) / 2)  # an infinite value counts as missing
+    whole = df.where("id in ('d', 'e', 'g')")
+    assert sorted(knn_impute(whole, ["x", "y"], by=[], key="id").select("id", "x", "y").collect()) == \
+        sorted(whole.select("id", "x", "y").collect())
