@@ -39,3 +39,13 @@ def test_first_place_holds_for_repeated_rows(spark):
     text = "\n".join(PASSAGE)
     out = lc.drop_repeated_chunks(spark.createDataFrame([(1, text), (1, text), (3, text)], "doc_id long, text string")).collect()
     assert sorted(r["n_removed"] > 0 for r in out) == [False, False, True]
+
+
+def test_short_passages_go_whole(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passages = [[words("a", 60)], [words("b", 26), words("c", 26)], [words("d", 5), "", words("e", 48), "--", words("f", 3)], ["字" * 120]]
+    for at, passage in enumerate(passages):
+        rows = [(2 * i, "\n".join([f"before {i}", *passage, f"after {i}"])) for i in range(3)]
+        out = lc.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+        assert [r["text"] for r in out] == [rows[0][1], "before 1\nafter 1", "before 2\nafter 2"], at
+        assert [r["n_removed"] for r in out] == [0, len(passage), len(passage)]
