@@ -49,3 +49,11 @@ def test_short_passages_go_whole(spark):
         out = lc.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
         assert [r["text"] for r in out] == [rows[0][1], "before 1\nafter 1", "before 2\nafter 2"], at
         assert [r["n_removed"] for r in out] == [0, len(passage), len(passage)]
+
+
+def test_different_texts_with_one_short_hash(spark):
+    # Made-up lines; their 64-bit hashes are equal.
+    one, other = "KZaAtY3oxxxxxxxxxxxxxxxxxxxxxxxxCsGl7Hn7xxxxxxxxxxxxxxxxxxxxxxxx", "2ZOfDGIPxxxxxxxxxxxxxxxxxxxxxxxx#Fgakz9zxxxxxxxxxxxxxxxxxxxxxxxx"
+    assert spark.range(1).select(F.xxhash64(F.lit(one)) == F.xxhash64(F.lit(other))).first()[0] and one != other
+    out = lc.drop_repeated_chunks(spark.createDataFrame([(1, one), (2, one), (3, other)], "doc_id long, text string"), min_words=1)
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == {1: one, 2: "", 3: other}
