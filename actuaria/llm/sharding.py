@@ -42,24 +42,25 @@ def fill_slots(shards: Sequence[str], size: int = TABLE_SIZE) -> list[int]:
                 return owner
 
 
-def row_hash(df: DataFrame, key: str) -> Column:
-    """A hash of the key. Rows without one are told apart by their other columns, so they don't pile up on one value."""
-    others = [F.col(f"`{c}`") for c, kind in df.dtypes if c != key and "map<" not in kind and "variant" not in kind]
+def row_hash(df: DataFrame, key: str, apart: Sequence[str] = ()) -> Column:
+    """A hash of the key. Rows without one are told apart by their other columns but ``apart``, so they don't pile up on one value."""
+    others = [F.col(f"`{c}`") for c, kind in df.dtypes if c not in (key, *apart) and "map<" not in kind and "variant" not in kind]
     return F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(F.lit(0), *others))
 
 
-def assign_shards(df: DataFrame, shards: Sequence[str], key: str = "doc_id", size: int = TABLE_SIZE) -> DataFrame:
+def assign_shards(df: DataFrame, shards: Sequence[str], key: str = "doc_id", size: int = TABLE_SIZE,
+                  apart: Sequence[str] = ()) -> DataFrame:
     """All rows and columns of ``df`` with ``slot`` (int) and ``shard`` (the shard's name).
 
     Rows with equal keys share a shard. Rows with a null key are placed by the rest of the
-    row, so equal ones stay together. Columns already named ``slot`` or ``shard`` are
+    row without the columns ``apart``, so equal ones stay together. Columns already named ``slot`` or ``shard`` are
     replaced. The lookup table has ``size`` rows whatever the data, so it is broadcast, and
     placing a row is one probe of a hash table without a shuffle.
     """
     owners = [(slot, shards[shard]) for slot, shard in enumerate(fill_slots(shards, size))]
     table = df.sparkSession.createDataFrame(owners, "slot int, shard string")
     rows = df.drop("slot", "shard")
-    placed = rows.withColumn("slot", F.pmod(row_hash(rows, key), F.lit(size)).cast("int"))
+    placed = rows.withColumn("slot", F.pmod(row_hash(rows, key, apart), F.lit(size)).cast("int"))
     return placed.join(F.broadcast(table), "slot").select(*[F.col(f"`{c}`") for c in placed.columns], "shard")
 
 

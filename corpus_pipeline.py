@@ -10,6 +10,7 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from actuaria.llm import decontamination, language, mixing, sharding, simhash
 from actuaria.session import ensure_checkpoint_dir
@@ -36,8 +37,14 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Name the shard of each document."""
-    return sharding.assign_shards(docs, sharding.shard_names(sharding.SHARDS))
+    """Name the shard of each document, and order each shard by ``place``: where the files that ``docs`` is read from have the row.
+
+    Spark reads files in an order of its own, so only this column keeps the mixed order.
+    """
+    file = lambda part: F.regexp_extract("_metadata.file_name", part, 1).try_cast("int")
+    place = F.struct(file(r"^part-(\d+)").alias("part"), file(r"-c(\d+)\.").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return sharding.assign_shards(docs.withColumn("place", place), sharding.shard_names(sharding.SHARDS), apart=["place"]) \
+        .orderBy("shard", "place")
 
 
 STAGES = [
