@@ -67,6 +67,20 @@ def test_language_of_odd_texts(spark):
     assert {r["f"]["lang"] for r in df.select(language.identify(F.col("text"), None, spark).alias("f")).collect()} == {"und"}
 
 
+def test_models_of_any_size_agree(spark):
+    learned = [(t, "aa") for t in sentences("abcdefgh", 300, 1)] + [(t, "bb") for t in sentences("jklmnopq", 2, 2)]
+    learned = spark.createDataFrame(learned, "text string, lang string")
+    texts = sentences("jklmnopq", 5, 4) + sentences("abcdefgh", 5, 5) + ["ab jk zz", "ab jk zz", None, "", "12", "Ж жук"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    small, joined, mixed = ({r["row"]["id"]: r["found"] for r in language.with_language(docs, language.learn(learned, most)).collect()}
+                            for most in (language.MAX_GRAMS, 1, 2_000))
+    assert [small[i]["lang"] for i in range(10)] == ["bb"] * 5 + ["aa"] * 5
+    for found in (joined, mixed):
+        assert len(found) == len(texts) and all(found[i]["lang"] == small[i]["lang"] for i in small)
+        for name in ("score", "cross_entropy"):
+            np.testing.assert_allclose([found[i][name] or 0 for i in small], [small[i][name] or 0 for i in small], rtol=1e-4)
+
+
 def test_strange_texts_are_rejected(spark):
     rows = [(i, t, "aa") for i, t in enumerate(sentences("abcde", 200, 3))] + [(900, "жук щит юла " * 9, None), (901, None, "aa"), (902, "..", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
