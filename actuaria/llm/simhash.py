@@ -9,7 +9,7 @@ of copies stay small.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -127,24 +127,39 @@ def near_links(nodes: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCKS,
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
-                    max_bits: int = MAX_BITS, blocks: int = BLOCKS) -> DataFrame:
-    """One row for each row of ``documents``: the integer key, fingerprint (long) and component_id.
+                    max_bits: int = MAX_BITS, blocks: int = BLOCKS, others: Sequence[Column] = ()) -> DataFrame:
+    """One row for each row of ``documents``: the integer key, fingerprint (long), component_id and ``others``.
 
     ``component_id`` is the smallest key that can be reached over fingerprints at most ``max_bits``
     apart. Null and empty texts share fingerprint 0 and link like any other. Rows with a null key
     get a component but never name one; a component of such rows alone is null.
     """
-    marked = cut_lineage(documents.select(F.col(key).cast("long").alias("id"), fingerprint_column(F.col(text), shingle_words).alias("bits")))
+    marked = cut_lineage(documents.select(F.col(key).cast("long").alias("id"), fingerprint_column(F.col(text), shingle_words).alias("bits"),
+                                          F.struct(F.lit(0), *others).alias("others")))
     nodes = cut_lineage(marked.groupBy("bits").agg(F.min("id").alias("node")).where("node is not null"))
     groups = connected_components(near_links(nodes, max_bits, blocks))
     components = cut_lineage(nodes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id")))
-    return marked.join(components, "bits", "left").select(F.col("id").alias(key), F.col("bits").alias("fingerprint"), "component_id")
+    return marked.join(components, "bits", "left").select(F.col("id").alias(key), F.col("bits").alias("fingerprint"), "component_id",
+                                                         *[F.col("others")[name].alias(name) for name in marked.schema["others"].dataType.names[1:]])
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` without those that have a near duplicate with a smaller doc_id. Rows with a null doc_id stay."""
-    copies = near_duplicates(documents).where("doc_id > component_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """One row of each group of near duplicates: one with the smallest doc_id. Rows with a null doc_id stay.
+
+    Rows are told apart by doc_id and text, so different texts with one doc_id are judged each by
+    its own group.
+    """
+    text_hash = F.xxhash64("text").alias("text_hash")
+    same = ["doc_id", "text_hash"]
+    found = cut_lineage(near_duplicates(documents, others=[text_hash]))
+    several = found.where("doc_id = component_id").groupBy("doc_id").agg(F.min("text_hash").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    several = cut_lineage(found.where("doc_id = component_id").join(several, "doc_id").groupBy(*same, "kept").agg(F.count(F.lit(1)).alias("n")))
+    copies = found.where("doc_id > component_id").select(same).union(several.where("text_hash <> kept").select(same))
+    rest = documents.select(F.struct("*").alias("row"), "doc_id", text_hash).join(copies, same, "left_anti")
+    repeated = several.where("text_hash = kept and n > 1").select(same)
+    if not repeated.isEmpty():
+        rest = rest.join(repeated, same, "left_anti").unionByName(rest.join(repeated, same, "left_semi").dropDuplicates(same))
+    return rest.select("row.*")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,11 @@ def test_groups_of_documents(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == sorted({0, *expected.values()})
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_ids_are_judged_by_text(spark):
+    rng = random.Random(3)  # word salad made up for the test
+    one, two, three = (" ".join(f"word{rng.randrange(500)}" for _ in range(300)) for _ in range(3))
+    rows = [(1, one), (1, one), (2, one), (2, two), (3, three), (3, three + " end"), (4, three)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"][:50]) for r in kept) == [(1, one[:50]), (2, two[:50]), (3, three[:50])]
