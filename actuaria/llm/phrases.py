@@ -2,11 +2,13 @@
 
 A stripe belongs to a prefix of up to three words and counts the words that follow it. Each task
 counts the stripes of its texts, and stripes of one prefix are merged element by element. A merged
-stripe holds the total of its prefix and the counts of all longer phrases that start with it.
+stripe gives the total of its prefix, all frequent phrases that extend it, and how much of the
+prefix they account for.
 
-Prefixes grow by one word a round. Only a phrase whose shorter parts are frequent can be frequent,
-so each round skips windows with a part that the round before found to be rare. The frequent ones
-are marked in a bit set of fixed size: hash collisions cost some needless counting, never a phrase.
+Most runs of words are rare, and stripes leave them out. Which ones are frequent is found first, by
+counting hashes of 40 bits: all runs of one and two words, then longer ones whose shorter parts are
+frequent. Frequent runs are marked in a bit set of fixed size. Collisions of hashes cost some
+needless counting in the stripes, never a phrase.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +33,12 @@ TOP = 2000
 #: Bits that mark frequent phrases on the executors: 8 MB, whatever the size of the corpus.
 SLOTS = 1 << 26
 #: Stripes are cut into so many parts by following word, so that no task merges all of a common prefix.
-PARTS = 64
-#: Words whose stripes are counted at once; the arrays take about 100 bytes a word.
+PARTS = 16
+#: Words that are counted at once; the arrays take about 100 bytes a word.
 CHUNK_WORDS = 1 << 20
 SLICE = 1 << 22
+#: A hash and its count share 64 bits; a chunk has fewer words than the count can hold.
+COUNT_BITS = 24
 STRIPE = "lang string, prefix string, part int, next array<string>, n array<long>"
 
 #: A-Z become a-z, tabs spaces, and all that ends a piece a full stop.
@@ -59,13 +64,46 @@ def word_slices(text: bytes | None) -> Iterator[list[bytes]]:
         start = end
 
 
-def phrase_hash(hashes: list[np.ndarray]) -> np.ndarray:
-    """One hash from those of the language and of each word."""
-    total = np.zeros_like(hashes[0])
-    for part in hashes:
-        total = (total ^ part) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(29)
-    return total
+class Chunk:
+    """Words in a row, as numbers, with their languages. The last few only complete the runs before them."""
+
+    def __init__(self, words: np.ndarray, langs: np.ndarray, codes: Codes):
+        self.words, self.langs, self.names = words, langs, list(codes)
+        self.hashes = np.fromiter((xxhash.xxh64_intdigest(word) for word in self.names), np.uint64, len(self.names))
+
+    def runs(self, size: int) -> np.ndarray:
+        """Where ``size`` words stand together in one piece."""
+        start = np.arange(len(self.words) - MAX_WORDS + 1)
+        for i in range(size):
+            start = start[self.words[start + i] != BREAK]
+        return start
+
+    def run_hash(self, start: np.ndarray, size: int) -> np.ndarray:
+        total = self.hashes[self.langs[start]]
+        for i in range(size):
+            total = (total ^ self.hashes[self.words[start + i]]) * np.uint64(0x9E3779B97F4A7C15)
+            total ^= total >> np.uint64(29)
+        return total >> np.uint64(COUNT_BITS)
+
+
+def chunks(batches: Iterator[pa.RecordBatch], chunk_words: int) -> Iterator[Chunk]:
+    """All texts of ``batches`` (lang, text), cut anywhere."""
+    codes, words, langs, waiting, more = Codes({b".": BREAK}), [], [], 0, MAX_WORDS - 1
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
+            for found in word_slices(text):
+                words.append(np.fromiter(map(codes.__getitem__, found), np.int64, len(found)))
+                langs.append(np.full(len(found), codes[b"\n" + lang.encode()]))  # no word holds a line break
+                waiting += len(found)
+                if waiting > chunk_words:
+                    chunk = Chunk(np.concatenate(words), np.concatenate(langs), codes)
+                    yield chunk
+                    codes = Codes({b".": BREAK})  # the last words may start runs that go on in the next chunk
+                    again = lambda numbers: [np.array([codes[chunk.names[w]] for w in numbers[-more:]], np.int64)]
+                    words, langs, waiting = again(chunk.words), again(chunk.langs), more
+    if waiting:
+        end = np.full(more, BREAK)
+        yield Chunk(np.concatenate([*words, end]), np.concatenate([*langs, end]), codes)
 
 
 def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -73,97 +111,90 @@ def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
-def stripes_of(words: np.ndarray, langs: np.ndarray, codes: Codes, size: int, frequent: np.ndarray | None) -> pa.RecordBatch:
-    """The stripes of all prefixes of ``size`` words that start before the last ``size`` of ``words``.
+def mark_frequent(texts: DataFrame, min_count: int, slots: int = SLOTS, chunk_words: int = CHUNK_WORDS) -> np.ndarray:
+    """A bit set of the runs of up to ``MAX_WORDS`` words that occur ``min_count`` times in ``texts`` (lang, text).
 
-    The total of a prefix is the count under an empty next word.
+    At most ``slots`` / 64 rows reach the driver, once for each length.
     """
-    names = pa.array(list(codes), pa.binary())
-    hashes = np.fromiter((xxhash.xxh64_intdigest(word) for word in codes), np.uint64, len(codes))
-    start = np.arange(len(words) - size)
-    for i in range(max(size, 1)):
-        start = start[words[start + i] != BREAK]
-    follows = words[start + size] != BREAK
-    if frequent is not None:
-        lang = hashes[langs[start]]
-        known = marked(frequent, phrase_hash([lang, *(hashes[words[start + i]] for i in range(size))]))
-        start, lang, follows = start[known], lang[known], follows[known]
-        follows &= marked(frequent, phrase_hash([lang, *(hashes[words[start + i]] for i in range(1, size + 1))]))
-    prefix = langs[start]
+    frequent = np.zeros(slots // 64, np.int64)
+    for size in range(2, MAX_WORDS + 1):
+        shared = texts.sparkSession.sparkContext.broadcast(frequent.view(np.uint8))
+
+        def counted(batches: Iterator[pa.RecordBatch], size: int = size, shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches, chunk_words):
+                start = chunk.runs(size)
+                if size == 2:
+                    found = np.concatenate([chunk.run_hash(chunk.runs(1), 1), chunk.run_hash(start, 2)])
+                else:
+                    start = start[marked(shared.value, chunk.run_hash(start, size - 1))]
+                    tail = marked(shared.value, chunk.run_hash(start + 1, size - 1))
+                    found = chunk.run_hash(start[tail], size)
+                found, n = np.unique(found, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array((found << np.uint64(COUNT_BITS) | n.astype(np.uint64)).view(np.int64))], ["packed"])
+
+        run = F.shiftrightunsigned("packed", COUNT_BITS)
+        counts = texts.mapInArrow(counted, "packed long").repartition(run) \
+            .groupBy(run.alias("run")).agg(F.sum(F.col("packed").bitwiseAND((1 << COUNT_BITS) - 1)).alias("n")).where(F.col("n") >= min_count)
+        at = F.col("run").bitwiseAND(slots - 1)
+        found = counts.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(run & 63 as int))")).alias("bits")).toPandas()
+        frequent[found.word.to_numpy(np.int64)] |= found.bits.to_numpy(np.int64)
+    return frequent.view(np.uint8)
+
+
+def stripes_of(chunk: Chunk, size: int, frequent: np.ndarray) -> pa.RecordBatch:
+    """The stripes of frequent prefixes of ``size`` words. The count under an empty next word is the prefix's total."""
+    start = chunk.runs(size)
+    if size:
+        start = start[marked(frequent, chunk.run_hash(start, size))]
+        follows = (chunk.words[start + size] != BREAK) & marked(frequent, chunk.run_hash(start, size + 1))
+    else:
+        start = chunk.runs(1)
+        follows = np.zeros(len(start), bool)
+    prefix = chunk.langs[start]
     for i in range(size):
-        prefix = np.unique(prefix << 32 | words[start + i], return_inverse=True)[1]
+        prefix = np.unique(prefix << 32 | chunk.words[start + i], return_inverse=True)[1]
     _, first, total = np.unique(prefix, return_index=True, return_counts=True)
-    _, place, n = np.unique(prefix[follows] << 32 | words[start + size][follows], return_index=True, return_counts=True)
+    _, place, n = np.unique(prefix[follows] << 32 | chunk.words[start + size][follows], return_index=True, return_counts=True)
     place = np.concatenate([first, np.flatnonzero(follows)[place]])
-    next_word = np.concatenate([np.full(len(first), len(names)), words[start + size][place[len(first):]]])
-    part = np.concatenate([hashes, [0]]).astype(np.uint64)[next_word] % np.uint64(PARTS)
-    key = prefix[place] * PARTS + part.astype(np.int64)
+    names = pa.array([*chunk.names, b""], pa.binary())
+    following = np.concatenate([np.full(len(first), len(chunk.names)), chunk.words[start + size][place[len(first):]]])
+    part = (np.append(chunk.hashes, np.uint64(0))[following] % np.uint64(PARTS)).astype(np.int32)
+    key = prefix[place] * PARTS + part
     order = np.argsort(key, kind="stable")
     edges = np.flatnonzero(np.diff(key[order], prepend=-1))
     offsets = pa.array(np.append(edges, len(order)), pa.int32())
     heads = start[place[order][edges]]
-    text = [names.take(pa.array(words[heads + i])) for i in range(size)]
+    text = [names.take(pa.array(chunk.words[heads + i])) for i in range(size)]
     joined = pc.binary_join_element_wise(*text, b" ") if text else pa.array([b""] * len(heads), pa.binary())
-    following = pa.concat_arrays([names, pa.array([b""], pa.binary())]).take(pa.array(next_word[order]))
     return pa.RecordBatch.from_arrays([
-        pc.binary_replace_slice(names.take(pa.array(langs[heads])), 0, 1, b"").cast(pa.string()), joined.cast(pa.string()),
-        pa.array(part[order][edges].astype(np.int32)), pa.ListArray.from_arrays(offsets, following.cast(pa.string())),
+        pc.binary_replace_slice(names.take(pa.array(chunk.langs[heads])), 0, 1, b"").cast(pa.string()), joined.cast(pa.string()),
+        pa.array(part[order][edges]), pa.ListArray.from_arrays(offsets, names.take(pa.array(following[order])).cast(pa.string())),
         pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([total, n])[order].astype(np.int64)))],
         ["lang", "prefix", "part", "next", "n"])
 
 
-def count_stripes(texts: DataFrame, size: int, frequent: np.ndarray | None, chunk_words: int = CHUNK_WORDS) -> DataFrame:
-    """Merged stripes of ``texts`` (lang, text) for prefixes of ``size`` words: lang, prefix, next, n."""
+def count_stripes(texts: DataFrame, frequent: np.ndarray, chunk_words: int = CHUNK_WORDS) -> DataFrame:
+    """Merged stripes of ``texts`` (lang, text): lang, prefix, next, n. The empty prefix has only its total: all words."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, words, langs, waiting = Codes({b".": BREAK}), [], [], 0
-        for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-                for found in word_slices(text):
-                    words.append(np.fromiter(map(codes.__getitem__, found), np.int64, len(found)))
-                    langs.append(np.full(len(found), codes[b"\n" + lang.encode()]))  # no word holds a line break
-                    waiting += len(found)
-                    if waiting > chunk_words:
-                        flat, of = np.concatenate(words), np.concatenate(langs)
-                        yield stripes_of(flat, of, codes, size, shared.value)
-                        rest = list(codes)  # the last words may start phrases that the next slice ends
-                        codes = Codes({b".": BREAK})
-                        words = [np.array([codes[rest[w]] for w in flat[len(flat) - size:]], np.int64)]
-                        langs, waiting = [np.array([codes[rest[w]] for w in of[len(of) - size:]], np.int64)], size
-        if waiting:
-            yield stripes_of(np.concatenate([*words, np.full(size, BREAK)]), np.concatenate([*langs, np.full(size, BREAK)]),
-                             codes, size, shared.value)
+        for chunk in chunks(batches, chunk_words):
+            for size in range(MAX_WORDS):
+                yield stripes_of(chunk, size, shared.value)
 
     stripes = texts.mapInArrow(counted, STRIPE).repartition("lang", "prefix", "part")
     return stripes.select("lang", "prefix", "part", F.explode(F.arrays_zip("next", "n")).alias("entry")) \
         .groupBy("lang", "prefix", "part", F.col("entry.next").alias("next")).agg(F.sum("entry.n").alias("n")).drop("part")
 
 
-def mark_frequent(phrases: DataFrame, slots: int = SLOTS) -> np.ndarray:
-    """The bit set of ``phrases`` (lang, phrase). At most ``slots`` / 64 rows reach the driver."""
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [[b"\n" + lang.encode(), *phrase.encode().split(b" ")] for lang, phrase in zip(*(c.to_pylist() for c in batch.columns))]
-            hashed = [phrase_hash([np.array([xxhash.xxh64_intdigest(w)], np.uint64) for w in row])[0] for row in rows]
-            at = np.array(hashed, np.uint64) & np.uint64(slots - 1)
-            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)),
-                                              pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["word", "bits"])
-
-    found = phrases.select("lang", "phrase").mapInArrow(placed, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
-    words = np.zeros(slots // 64, np.int64)
-    words[found.word.to_numpy(np.int64)] = found.bits.to_numpy(np.int64)
-    return words.view(np.uint8)
-
-
-def best_cut(phrases: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``candidates`` with the counts l and r of the two parts at their lowest-scoring cut, and that score."""
+def best_cut(parts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``candidates`` with the counts l and r of their two ``parts`` at the lowest-scoring cut, and that score."""
     words, cut = F.split("phrase", " "), F.col("cut")
     cuts = candidates.select("lang", "phrase", "a", F.explode(F.sequence(F.lit(1), F.size(words) - 1)).alias("cut")) \
         .select("*", F.array_join(F.slice(words, F.lit(1), cut), " ").alias("head"),
                 F.array_join(F.slice(words, cut + 1, F.lit(MAX_WORDS)), " ").alias("tail"))
-    heads = phrases.select("lang", F.col("phrase").alias("head"), F.col("a").alias("l"))
-    tails = phrases.select("lang", F.col("phrase").alias("tail"), F.col("a").alias("r"))
+    heads = parts.select("lang", F.col("phrase").alias("head"), F.col("a").alias("l"))
+    tails = parts.select("lang", F.col("phrase").alias("tail"), F.col("a").alias("r"))
     score = F.expr("cast(a as decimal(20, 0)) * 2000000 div (cast(l as decimal(20, 0)) + r)")
     return cuts.join(heads, ["lang", "head"]).join(tails, ["lang", "tail"]) \
         .groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("least")) \
@@ -190,22 +221,17 @@ def collocations(documents: DataFrame, text: str = "text", lang: Column | None =
     """
     lang = F.col("lang") if lang is None else lang
     texts = documents.select(F.coalesce(lang.cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    frequent, rounds, words = None, [], None
-    for size in range(MAX_WORDS):
-        stripes = cut_lineage(count_stripes(texts, size, frequent, chunk_words).where((F.col("n") >= min_count) | (F.col("next") == "")))
-        words = stripes.where("next = ''").select("lang", "n") if size == 0 else words
-        rounds.append(stripes.where("next <> ''").select(
-            "lang", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"), F.col("n").alias("a"), F.lit(size + 1).alias("size")))
-        frequent = mark_frequent(rounds[-1]) if size + 1 < MAX_WORDS else None
-    phrases = rounds[0]
-    for longer in rounds[1:]:
-        phrases = phrases.union(longer)
-
-    inner = F.expr("array(substring_index(phrase, ' ', size - 1), substring_index(phrase, ' ', 1 - size))")
-    around = phrases.where("size > 2").select("lang", F.explode(inner).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    candidates = phrases.where("size > 1").join(around, ["lang", "phrase"], "left") \
+    frequent = mark_frequent(texts, min_count, chunk_words=chunk_words)
+    stripes = cut_lineage(count_stripes(texts, frequent, chunk_words).where((F.col("n") >= min_count) | (F.col("prefix") == "")))
+    totals = stripes.where("next = '' and prefix <> ''").select("lang", F.col("prefix").alias("phrase"), F.col("n").alias("a"))
+    phrases = stripes.where("next <> ''").select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), "prefix", F.col("n").alias("a"))
+    words = stripes.where("prefix = ''").select("lang", "n")
+
+    tail = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
+    around = phrases.select("lang", F.explode(F.array("prefix", tail)).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
+    candidates = phrases.join(around, ["lang", "phrase"], "left") \
         .where(F.col("longer").isNull() | (100 * F.col("longer") < SUBSUMED_PERCENT * F.col("a")))
-    return highest(best_cut(phrases, candidates), top).join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return highest(best_cut(totals, candidates), top).join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

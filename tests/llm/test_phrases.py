@@ -50,7 +50,7 @@ def test_phrases_equal_a_plain_count(spark, chunk_words):
 
 
 def test_full_bit_set_loses_no_phrase(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "mark_frequent", lambda found, slots=64: original(found, 64))
+    monkeypatch.setattr(phrases, "mark_frequent", lambda texts, min_count, **rest: original(texts, min_count, slots=64, **rest))
     rows = sample_rows()
     found = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), min_count=5, top=40)
     assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 5, 40)
