@@ -36,6 +36,7 @@ CHUNK_IDS = 1 << 18
 ID_BYTES = 4
 END_ID = 2
 LEVEL = 1
+_pieces = re.compile(r"\s*\S+|\s+").findall
 
 
 class TextEncoder:
@@ -43,16 +44,22 @@ class TextEncoder:
 
     For byte-level vocabularies whose split pattern starts a new token wherever white space
     follows something else. There the ids of a text are those of its pieces, one after another.
+    A special token's string in a text has that token's id, and parts the text like a border.
     """
 
-    pieces = staticmethod(re.compile(r"\s*\S+|\s+").findall)
-
     def __init__(self, tokenizer_json: str, remember: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = sorted((token.content for token in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
         self.remember, self.known = remember, {}
         self.line = self._ids("\n")
 
+    def pieces(self, text: str) -> list[str]:
+        found = _pieces(text)
+        if self.special.search(text):
+            found = [p for i, part in enumerate(self.special.split(text)) for p in ([part] if i % 2 else _pieces(part))]
+        return found
+
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
@@ -82,12 +89,10 @@ class TextEncoder:
                 found = [list(map(self.known.get, own)) for own in split]
                 new = {p for own, ids in zip(split, found) if None in ids for p, known in zip(own, ids) if known is None}
                 if new:
-                    old, ids_of = self.known, self.known
                     self._learn(list(new))
                     ids_of = self.known
                     found = [[ids_of[p] if known is None else known for p, known in zip(own, ids)] if None in ids else ids
                              for own, ids in zip(split, found)]
-                    del old
                 yield from map(b"".join, found)
 
     @staticmethod

@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from actuaria.llm import token_files as tf
 
-TEXTS = ["Hello world, it's  two spaces\n\n and lines \n", "", " lead", "\ttab\r\nx   y z", "a\n b  \n  c ", "é ñ 中文 字 😀 <|endoftext|> end", "word " * 300, " ", "\n", "x" * 500]
+TEXTS = ["Hello world, it's  two spaces\n\n and lines \n", "", " lead", "\ttab\r\nx   y z", "a\n b  \n  c ", "é ñ 中文 字 😀 <|endoftext|> end",
+         "<|endoftext|>start", "in<|endoftext|>side  <|endoftext|><|endoftext|>\n a<|endoftext|> ", "<|endoftext", "word " * 300, " ", "\n", "x" * 500]
 
 
 def vocabulary():
@@ -23,9 +24,7 @@ def vocabulary():
 
 
 def plain_ids(texts):
-    tokenizer = Tokenizer.from_str(vocabulary())
-    tokenizer.encode_special_tokens = True
-    return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    return [e.ids for e in Tokenizer.from_str(vocabulary()).encode_batch(texts, add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("remember", [1_000_000, 5])
