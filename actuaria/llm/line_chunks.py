@@ -67,7 +67,8 @@ def covered(spans: Column) -> Column:
 def drop_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` without the lines of repeated passages of at least ``min_words`` words, and n_removed: lines that went.
 
-    A passage stays in the document with the smallest key, at its first place there. Null texts
+    A passage stays in the document with the smallest key, whole at its first place there, also where
+    it overlaps its own repeat. Null texts
     stay null, empty ones empty, and a text that loses all its lines becomes empty. Rows that
     repeat both key and text count as one document and get the same result. A null key comes
     before all others. A column already named ``n_removed`` is replaced.
@@ -77,8 +78,9 @@ def drop_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str =
     place = F.struct("key", "text_hash", "start", "end")
     repeated = placed.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
         .where("first <> last").select(F.col("digest").alias("same"), "first")
+    overlaps = F.col("key").eqNullSafe(F.col("first.key")) & (F.col("text_hash") == F.col("first.text_hash")) & (F.col("start") <= F.col("first.end"))
     removed = placed.join(cut_lineage(repeated), F.col("digest") == F.col("same")) \
-        .where(place != F.col("first")).groupBy("key", "text_hash").agg(F.collect_set(F.struct("end", "start")).alias("spans"))
+        .where(~overlaps).groupBy("key", "text_hash").agg(F.collect_set(F.struct("end", "start")).alias("spans"))
     removed = cut_lineage(removed.select(F.col("key").alias("of_key"), F.col("text_hash").alias("of_text"), covered(F.col("spans")).alias("places")))
 
     rows = documents.select(F.struct("*").alias("row"))

@@ -128,18 +128,20 @@ def near_links(nodes: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCKS,
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS, blocks: int = BLOCKS, others: Sequence[Column] = ()) -> DataFrame:
-    """One row for each row of ``documents``: the integer key, fingerprint (long), component_id and ``others``.
+    """One row for each row of ``documents``: the integer key, fingerprint (long), component_id, component and ``others``.
 
     ``component_id`` is the smallest key that can be reached over fingerprints at most ``max_bits``
-    apart. Null and empty texts share fingerprint 0 and link like any other. Rows with a null key
-    get a component but never name one; a component of such rows alone is null.
+    apart, ``component`` the smallest fingerprint. Texts link by fingerprint alone, so two texts
+    under one key stay apart. Null and empty texts share fingerprint 0 and link like any other. Rows
+    with a null key get a component but never name one; the id of a component of such rows alone is null.
     """
     marked = cut_lineage(documents.select(F.col(key).cast("long").alias("id"), fingerprint_column(F.col(text), shingle_words).alias("bits"),
                                           F.struct(F.lit(0), *others).alias("others")))
-    nodes = cut_lineage(marked.groupBy("bits").agg(F.min("id").alias("node")).where("node is not null"))
-    groups = connected_components(near_links(nodes, max_bits, blocks))
-    components = cut_lineage(nodes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id")))
-    return marked.join(components, "bits", "left").select(F.col("id").alias(key), F.col("bits").alias("fingerprint"), "component_id",
+    nodes = cut_lineage(marked.groupBy("bits").agg(F.min("id").alias("least")))
+    groups = connected_components(near_links(nodes.select("bits", F.col("bits").alias("node")), max_bits, blocks))
+    placed = cut_lineage(nodes.join(groups.withColumnRenamed("node", "bits"), "bits", "left").withColumn("component", F.coalesce("component", "bits")))
+    components = cut_lineage(placed.join(placed.groupBy("component").agg(F.min("least").alias("component_id")), "component").drop("least"))
+    return marked.join(components, "bits", "left").select(F.col("id").alias(key), F.col("bits").alias("fingerprint"), "component_id", "component",
                                                          *[F.col("others")[name].alias(name) for name in marked.schema["others"].dataType.names[1:]])
 
 
@@ -152,8 +154,9 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     text_hash = F.xxhash64("text").alias("text_hash")
     same = ["doc_id", "text_hash"]
     found = cut_lineage(near_duplicates(documents, others=[text_hash]))
-    several = found.where("doc_id = component_id").groupBy("doc_id").agg(F.min("text_hash").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    several = cut_lineage(found.where("doc_id = component_id").join(several, "doc_id").groupBy(*same, "kept").agg(F.count(F.lit(1)).alias("n")))
+    first = found.where("doc_id = component_id").groupBy("component", *same).agg(F.count(F.lit(1)).alias("n"))
+    several = first.groupBy("component").agg(F.min("text_hash").alias("kept"), F.sum("n").alias("rows")).where("rows > 1")
+    several = cut_lineage(first.join(several, "component"))
     copies = found.where("doc_id > component_id").select(same).union(several.where("text_hash <> kept").select(same))
     rest = documents.select(F.struct("*").alias("row"), "doc_id", text_hash).join(copies, same, "left_anti")
     repeated = several.where("text_hash = kept and n > 1").select(same)
@@ -165,4 +168,4 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of each document: doc_id, fingerprint (16 hex digits), component_id."""
     found = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -57,3 +57,9 @@ def test_different_texts_with_one_short_hash(spark):
     assert spark.range(1).select(F.xxhash64(F.lit(one)) == F.xxhash64(F.lit(other))).first()[0] and one != other
     out = lc.drop_repeated_chunks(spark.createDataFrame([(1, one), (2, one), (3, other)], "doc_id long, text string"), min_words=1)
     assert {r["doc_id"]: r["text"] for r in out.collect()} == {1: one, 2: "", 3: other}
+
+
+def test_passage_that_overlaps_its_own_repeat_stays_once(spark):
+    line = "ten words that stand in each of these equal lines"
+    out = lc.drop_repeated_chunks(spark.createDataFrame([(1, "\n".join([line] * 20))], "doc_id long, text string")).first()
+    assert out["text"] == "\n".join([line] * 5) and out["n_removed"] == 15

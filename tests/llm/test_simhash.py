@@ -91,3 +91,13 @@ def test_repeated_ids_are_judged_by_text(spark):
     rows = [(1, one), (1, one), (2, one), (2, two), (3, three), (3, three + " end"), (4, three)]
     kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["text"][:50]) for r in kept) == [(1, one[:50]), (2, two[:50]), (3, three[:50])]
+
+
+def test_unrelated_text_stays_under_the_id_of_a_near_copy(spark):
+    rng = random.Random(5)  # word salad made up for the test
+    one, two, three = (" ".join(f"word{rng.randrange(500)}" for _ in range(400)) for _ in range(3))
+    near = next(t for n in range(1, 99) if (t := one + " end" * n) and simhash.fingerprint(t) != simhash.fingerprint(one))
+    assert (simhash.fingerprint(one) ^ simhash.fingerprint(near)).bit_count() <= simhash.MAX_BITS
+    rows = [(3, one), (5, near), (5, two), (6, two), (7, three), (7, three[::-1]), (8, three)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(3, one), (5, two), (7, three), (7, three[::-1])])
