@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actuaria.operators.params import broadcast_if_small
 from actuaria.session import reuse
-from actuaria.sources.files import explode_records, flatten_struct
+from actuaria.sources.files import explode_records, flatten_struct, publish_parquet
 from actuaria.sources.tables import load
 
+log = logging.getLogger(__name__)
+
 
 def flatten_reinsurance(envelopes: DataFrame) -> DataFrame:
     """One row per reinsured policy with its envelope's time and origin; nested fields as parent_child."""
@@ -25,6 +30,38 @@ def reinsurance_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
                       "reasegurador_participacion", "reasegurador_prima", "limites_maximo", "limites_retencion")
 
 
+ENVELOPE = ("struct<timestamp string, origen string, polizas_reaseguradas array<struct<id_poliza string, ramo string, "
+            "reasegurador struct<nombre string, participacion double, prima double>, limites struct<maximo bigint, retencion bigint>>>>")
+
+
+def read_envelopes(texts: DataFrame) -> DataFrame:
+    """(value, envelope) for each JSON text in ``value``; the envelope is null where the text is not one whole object.
+
+    The parser accepts whatever follows a complete value, so the last character is checked as well.
+    """
+    whole = F.when(F.rtrim("value").endswith("}"), F.try_parse_json("value"))
+    return texts.select("value", F.try_variant_get(whole, "$", ENVELOPE).alias("envelope"))
+
+
+def load_reinsurance_json(spark: SparkSession, delivered: str, out_dir: str) -> DataFrame:
+    """The latest terms of each policy from reinsurance responses that arrive as JSON texts, one in a line.
+
+    Broken texts go unchanged to ``out_dir/cuarentena``, and the number of whole and broken ones to
+    ``out_dir/recuento``. Of a policy's terms those with the latest timestamp stay; equal ones count once.
+    """
+    texts = reuse(read_envelopes(spark.read.text(delivered)))
+    texts.where("envelope is null").select("value").write.mode("overwrite").text(os.path.join(out_dir, "cuarentena"))
+    counts = texts.agg(F.count("envelope").alias("completos"), F.count_if(F.col("envelope").isNull()).alias("rotos"))
+    log.info("reinsurance responses: %s", publish_parquet(counts.coalesce(1), os.path.join(out_dir, "recuento")).first().asDict())
+    envelopes = texts.where("envelope is not null").select(F.col("envelope.timestamp").cast("timestamp_ntz").alias("timestamp"),
+                                                           "envelope.origen", "envelope.polizas_reaseguradas")
+    terms = flatten_reinsurance(envelopes).where("id_poliza is not null").drop("posicion")
+    latest = terms.groupBy(F.col("id_poliza").alias("_id")).agg(F.max("timestamp").alias("_latest"))
+    return terms.join(latest, (F.col("id_poliza") == F.col("_id")) & F.col("timestamp").eqNullSafe(F.col("_latest"))).distinct() \
+        .select("id_poliza", "timestamp", "origen", "ramo", "reasegurador_nombre", "reasegurador_participacion", "reasegurador_prima",
+                "limites_maximo", "limites_retencion")
+
+
 def coverage_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per coverage item of each policy's nested list."""
     return explode_records(load(spark, data_dir, "coberturas_poliza"), "coberturas", ["id_poliza", "plan"]) \

@@ -408,6 +408,42 @@ def type_compaction_plan(spark: SparkSession, data_dir: str, threshold: float =
                       proposed.alias("tipo_propuesto"))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files of a written table."""
+    return spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0
+
+
+def changed_values(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """(columna, cambiados): rows of ``before`` whose value differs in ``after``. Two nulls are equal; a lost row has changed."""
+    columns = before.columns
+    other = after.select(F.col(key).alias("_key"), F.struct(*columns).alias("_after"))
+    same = lambda c: F.col("_key").isNotNull() & F.col(c).eqNullSafe(F.col("_after").getField(c))
+    counts = before.join(other, F.col(key) == F.col("_key"), "left").agg(*[F.count_if(~same(c)).alias(c) for c in columns])
+    return counts.select(F.stack(F.lit(len(columns)), *[x for c in columns for x in (F.lit(c), F.col(c))]).alias("columna", "cambiados"))
+
+
+def compact_policies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the clean policies in the proposed compact types and compare every value with the original.
+
+    Both tables are written, to ``out_dir/polizas`` and ``out_dir/polizas_compactas``, and their sizes to
+    ``out_dir/tamanos``. The job fails if any value changed. One row per column: its type before and
+    after, and how many policies differ.
+    """
+    out = out_dir or run_folder(spark, "compact_policies")
+    plain = publish_parquet(ingest_policies(spark, data_dir), os.path.join(out, "polizas"))
+    proposed = {r["columna"]: r["tipo_propuesto"] for r in type_compaction_plan(spark, data_dir).collect()}
+    types = {c: "string" if proposed[c] == "category" else proposed[c] for c in plain.columns}
+    compact = publish_parquet(plain.select(*[F.col(c).cast(types[c]).alias(c) for c in plain.columns]), os.path.join(out, "polizas_compactas"))
+    sizes = spark.createDataFrame([(t, stored_bytes(spark, os.path.join(out, t))) for t in ("polizas", "polizas_compactas")], "tabla string, bytes long")
+    write_parquet(sizes.coalesce(1), os.path.join(out, "tamanos"))
+    log.info("stored bytes of the policy table: %s", dict(map(tuple, sizes.collect())))
+    changes = {r["columna"]: r["cambiados"] for r in changed_values(plain, compact, "id_poliza").collect()}
+    if any(changes.values()):
+        raise ValueError(f"compact types changed values: { {c: n for c, n in changes.items() if n} }")
+    return spark.createDataFrame([(c, dict(plain.dtypes)[c], dict(compact.dtypes)[c], changes[c]) for c in plain.columns],
+                                 "columna string, tipo_actual string, tipo_nuevo string, cambiados long")
+
+
 def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims whose policy or hospital is unknown."""
     claims = ingest_claims(spark, data_dir).select("id_siniestro", "id_poliza", "hospital_id", "monto_pagado")

@@ -37,6 +37,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("fecha_cierre", S), ("fecha_apertura", S), ("fecha_ultimo_movimiento", S), ("dias_reporte", I),
         ("dias_resolucion", I), ("monto_reclamado", D), ("monto_deducible_aplic", D),
         ("monto_coaseguro", D), ("monto_pagado", D), ("monto_reservado", D)),
+    "avisos_siniestro": _schema(("id_siniestro", S), ("hora_ocurrencia", S), ("medio", S)),
     "beneficiarios": _schema(
         ("id_beneficiario", S), ("id_poliza", S), ("nombre", S), ("apellido_paterno", S),
         ("parentesco", S), ("porcentaje", D), ("activo", B)),
