@@ -13,12 +13,14 @@ needless counting in the stripes, never a phrase.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +34,16 @@ SUBSUMED_PERCENT = 80
 TOP = 2000
 #: Bits that mark frequent phrases on the executors: 8 MB, whatever the size of the corpus.
 SLOTS = 1 << 26
-#: Stripes are cut into so many parts by following word, so that no task merges all of a common prefix.
+#: Stripes travel in so many buckets, which bounds what is merged at once.
+BUCKETS = 4096
+#: A stripe is spread over so many buckets by following word, so that no task merges all of a common prefix.
 PARTS = 16
 #: Words that are counted at once; the arrays take about 100 bytes a word.
 CHUNK_WORDS = 1 << 20
 SLICE = 1 << 22
 #: A hash and its count share 64 bits; a chunk has fewer words than the count can hold.
 COUNT_BITS = 24
-STRIPE = "lang string, prefix string, part int, next array<string>, n array<long>"
+STRIPES = "lang string, bucket int, stripes binary"
 
 #: A-Z become a-z, tabs spaces, and all that ends a piece a full stop.
 NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz .........")
@@ -142,7 +146,10 @@ def mark_frequent(texts: DataFrame, min_count: int, slots: int = SLOTS, chunk_wo
 
 
 def stripes_of(chunk: Chunk, size: int, frequent: np.ndarray) -> pa.RecordBatch:
-    """The stripes of frequent prefixes of ``size`` words. The count under an empty next word is the prefix's total."""
+    """The stripes of frequent prefixes of ``size`` words, as compressed lines: prefix, next word, count.
+
+    The lines of a bucket are in order of their prefix. The count under an empty next word is the prefix's total.
+    """
     start = chunk.runs(size)
     if size:
         start = start[marked(frequent, chunk.run_hash(start, size))]
@@ -156,24 +163,49 @@ def stripes_of(chunk: Chunk, size: int, frequent: np.ndarray) -> pa.RecordBatch:
     _, first, total = np.unique(prefix, return_index=True, return_counts=True)
     _, place, n = np.unique(prefix[follows] << 32 | chunk.words[start + size][follows], return_index=True, return_counts=True)
     place = np.concatenate([first, np.flatnonzero(follows)[place]])
+    at, n = start[place], np.concatenate([total, n])
+    following = np.concatenate([np.full(len(first), len(chunk.names)), chunk.words[at[len(first):] + size]])
+    part = np.append(chunk.hashes, np.uint64(0))[following] % np.uint64(PARTS)
+    bucket = ((chunk.run_hash(at, size) + part) % np.uint64(BUCKETS)).astype(np.int64)
+    key = chunk.langs[at] * BUCKETS + bucket
+    order = np.lexsort((prefix[place], key))
     names = pa.array([*chunk.names, b""], pa.binary())
-    following = np.concatenate([np.full(len(first), len(chunk.names)), chunk.words[start + size][place[len(first):]]])
-    part = (np.append(chunk.hashes, np.uint64(0))[following] % np.uint64(PARTS)).astype(np.int32)
-    key = prefix[place] * PARTS + part
-    order = np.argsort(key, kind="stable")
+    text = [names.take(pa.array(chunk.words[at[order] + i])) for i in range(size)]
+    prefixes = pc.binary_join_element_wise(*text, b" ") if text else pa.array([b""] * len(order), pa.binary())
+    lines = pc.binary_join_element_wise(prefixes, names.take(pa.array(following[order])),
+                                        pa.array(n[order]).cast(pa.string()).cast(pa.binary()), b"\t").to_pylist()
     edges = np.flatnonzero(np.diff(key[order], prepend=-1))
-    offsets = pa.array(np.append(edges, len(order)), pa.int32())
-    heads = start[place[order][edges]]
-    text = [names.take(pa.array(chunk.words[heads + i])) for i in range(size)]
-    joined = pc.binary_join_element_wise(*text, b" ") if text else pa.array([b""] * len(heads), pa.binary())
+    pack = zstandard.ZstdCompressor(level=3).compress
     return pa.RecordBatch.from_arrays([
-        pc.binary_replace_slice(names.take(pa.array(chunk.langs[heads])), 0, 1, b"").cast(pa.string()), joined.cast(pa.string()),
-        pa.array(part[order][edges]), pa.ListArray.from_arrays(offsets, names.take(pa.array(following[order])).cast(pa.string())),
-        pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([total, n])[order].astype(np.int64)))],
-        ["lang", "prefix", "part", "next", "n"])
+        pa.array([chunk.names[lang][1:].decode() for lang in chunk.langs[at[order][edges]]], pa.string()),
+        pa.array(bucket[order][edges].astype(np.int32)),
+        pa.array([pack(b"\n".join(lines[i:j])) for i, j in zip(edges.tolist(), [*edges[1:].tolist(), len(lines)])], pa.binary())],
+        ["lang", "bucket", "stripes"])
 
 
-def count_stripes(texts: DataFrame, frequent: np.ndarray, chunk_words: int = CHUNK_WORDS) -> DataFrame:
+def merge_stripes(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """Adds up the stripes of each bucket, whose rows follow one another, and drops what stays rare. Totals of all words stay."""
+    def merged() -> pa.RecordBatch:
+        rows = [(*line.split(b"\t"), n) for line, n in counts.items() if n >= min_count or line == b"\t"]
+        text = lambda i: pa.array([r[i] for r in rows], pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([pa.array([held[0]] * len(rows), pa.string()), text(0), text(1), pa.array([r[2] for r in rows], pa.int64())],
+                                          ["lang", "prefix", "next", "n"])
+
+    held, counts = None, defaultdict(int)
+    for batch in batches:
+        for lang, bucket, stripes in zip(*(column.to_pylist() for column in batch.columns)):
+            if held != (lang, bucket):
+                if counts:
+                    yield merged()
+                held, counts = (lang, bucket), defaultdict(int)
+            for line in zstandard.decompress(stripes).split(b"\n"):
+                entry, _, n = line.rpartition(b"\t")
+                counts[entry] += int(n)
+    if counts:
+        yield merged()
+
+
+def count_stripes(texts: DataFrame, frequent: np.ndarray, min_count: int, chunk_words: int = CHUNK_WORDS) -> DataFrame:
     """Merged stripes of ``texts`` (lang, text): lang, prefix, next, n. The empty prefix has only its total: all words."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
@@ -182,9 +214,8 @@ def count_stripes(texts: DataFrame, frequent: np.ndarray, chunk_words: int = CHU
             for size in range(MAX_WORDS):
                 yield stripes_of(chunk, size, shared.value)
 
-    stripes = texts.mapInArrow(counted, STRIPE).repartition("lang", "prefix", "part")
-    return stripes.select("lang", "prefix", "part", F.explode(F.arrays_zip("next", "n")).alias("entry")) \
-        .groupBy("lang", "prefix", "part", F.col("entry.next").alias("next")).agg(F.sum("entry.n").alias("n")).drop("part")
+    return texts.mapInArrow(counted, STRIPES).repartition("lang", "bucket").sortWithinPartitions("lang", "bucket") \
+        .mapInArrow(lambda batches: merge_stripes(batches, min_count), "lang string, prefix string, next string, n long")
 
 
 def best_cut(parts: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -222,7 +253,7 @@ def collocations(documents: DataFrame, text: str = "text", lang: Column | None =
     lang = F.col("lang") if lang is None else lang
     texts = documents.select(F.coalesce(lang.cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     frequent = mark_frequent(texts, min_count, chunk_words=chunk_words)
-    stripes = cut_lineage(count_stripes(texts, frequent, chunk_words).where((F.col("n") >= min_count) | (F.col("prefix") == "")))
+    stripes = cut_lineage(count_stripes(texts, frequent, min_count, chunk_words))
     totals = stripes.where("next = '' and prefix <> ''").select("lang", F.col("prefix").alias("phrase"), F.col("n").alias("a"))
     phrases = stripes.where("next <> ''").select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), "prefix", F.col("n").alias("a"))
     words = stripes.where("prefix = ''").select("lang", "n")
