@@ -236,3 +236,13 @@ FROM c WHERE status_siniestro = 'Pagado' AND monto_pagado IS NOT NULL AND monto_
 CORRELATION_MATRIX_SQL = over_clean_tables(" UNION ALL ".join(
     f"SELECT '{a}' AS x, '{b}' AS y, count(*) AS n, corr({a}, {b}) AS r FROM m WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
     for a in MASTER_NUMERIC for b in MASTER_NUMERIC))
+
+CLAIM_HISTOGRAM_SQL = over_clean_tables("""
+, l AS (SELECT ramo, min(monto_pagado) AS lo, max(monto_pagado) AS hi, (max(monto_pagado) - min(monto_pagado)) / 30 AS w, count(*) AS total FROM x GROUP BY ramo),
+b AS (SELECT l.ramo, CASE WHEN w > 0 THEN least(floor((monto_pagado - lo) / w), 29) ELSE 0 END::INTEGER AS bin, count(*) AS n
+      FROM x JOIN l ON x.ramo IS NOT DISTINCT FROM l.ramo GROUP BY 1, 2),
+g AS (SELECT *, unnest(CASE WHEN w > 0 THEN range(30) ELSE [0] END)::INTEGER AS bin FROM l)
+SELECT g.ramo, g.bin, lo + g.bin * w AS desde, CASE WHEN g.bin = 29 OR w = 0 THEN hi ELSE lo + (g.bin + 1) * w END AS hasta, coalesce(n, 0) AS n,
+  CASE WHEN w > 0 THEN coalesce(n, 0) / (total * w) END AS densidad
+FROM g LEFT JOIN b ON g.ramo IS NOT DISTINCT FROM b.ramo AND g.bin = b.bin
+""")

@@ -20,9 +20,9 @@ from actuaria.operators.params import join_params, small_or_none
 from actuaria.operators.ranking import attach_quantiles, exact_quantiles, level_rank, quantile_params, with_global_position
 from actuaria.operators.stats import pairwise_corr
 from actuaria.operators.scaling import fit_standard, scale_long
-from actuaria.plans.ingest import RISK_ORDER, ingest_claims, master_rows, master_table, over_clean_tables, unfilled_policies
+from actuaria.plans.ingest import MASTER_TABLE_SQL, RISK_ORDER, ingest_claims, master_rows, master_table, over_clean_tables, unfilled_policies
 from actuaria.plans.outlier_jobs import medical_records
-from actuaria.plans.pricing import AS_OF, exposure_columns
+from actuaria.plans.pricing import AS_OF, POLICY_EXPOSURE_SQL, exposure_columns
 from actuaria.session import reuse, run_folder
 from actuaria.sources.files import write_csv, write_parquet
 
@@ -423,3 +423,44 @@ SELECT id_poliza, antiguedad, CASE WHEN modelo_vehiculo IS NOT NULL THEN greates
   CASE WHEN antiguedad IS NULL THEN NULL WHEN n_siniestros = 0 THEN (0.05 * least(antiguedad, 5))::DOUBLE ELSE 0 END AS descuento_nc
 FROM d
 """)
+
+QUANTILE_BINS_SQL = over_clean_tables("""
+, q AS (SELECT quantile_cont(prima_total, [0.25, 0.5, 0.75]) AS e FROM p)
+SELECT id_poliza, prima_total, CASE WHEN prima_total <= e[1] THEN 'Q1' WHEN prima_total <= e[2] THEN 'Q2' WHEN prima_total <= e[3] THEN 'Q3'
+  WHEN prima_total IS NOT NULL THEN 'Q4' END AS cuartil FROM p, q
+""")
+
+ONE_HOT_SQL = over_clean_tables("SELECT id_poliza, " + ", ".join(
+    f"coalesce(({c} = '{level}')::INTEGER, 0) AS {c}_{level.replace(' ', '_')}" for c, levels in
+    {"forma_pago": ["Mensual", "Semestral", "Trimestral"], "canal_venta": ["Banca Seguros", "Broker", "Digital", "Telemarketing"]}.items()
+    for level in levels) + " FROM p")
+
+RATIO_FEATURES_SQL = f"""
+WITH m AS ({MASTER_TABLE_SQL}), e AS ({POLICY_EXPOSURE_SQL}), t AS ({TENURE_FEATURES_SQL})
+SELECT id_poliza, n_siniestros / (anios + 1e-6) AS frecuencia, monto_pagado / (n_siniestros + 1e-6) AS severidad, prima_total / (suma_asegurada + 1e-6) AS tasa_prima,
+  suma_asegurada / (prima_total + 1e-6) AS cobertura, monto_pagado / (prima_total + 1e-6) AS carga, prima_total * (1 - descuento_nc) AS prima_descontada
+FROM m JOIN e USING (id_poliza) JOIN t USING (id_poliza)
+"""
+
+_RECORDS = "WITH r AS (SELECT DISTINCT ON (id_expediente) * FROM expedientes_medicos)"
+
+INTERACTIONS_SQL = _RECORDS + """
+SELECT id_expediente, edad * imc AS edad_x_imc, (edad * edad)::DOUBLE AS edad2, imc * imc AS imc2, (fumador = 'yes')::INTEGER * imc AS fumador_x_imc,
+  least(hijos, 3) AS hijos_tope FROM r
+"""
+
+_RISK_INDEX = _RECORDS + """, i AS (SELECT *, (3 * (fumador = 'yes')::INTEGER + CASE WHEN imc >= 30 THEN 2 WHEN imc >= 25 THEN 1 ELSE 0 END
+  + CASE WHEN edad >= 50 THEN 2 WHEN edad >= 35 THEN 1 ELSE 0 END + (hijos >= 3)::INTEGER)::DOUBLE AS indice FROM r)
+"""
+
+RISK_INDEX_SQL = _RISK_INDEX + """SELECT id_expediente, indice,
+  coalesce((indice - min(indice) OVER ()) / nullif(max(indice) OVER () - min(indice) OVER (), 0), 0) AS indice_norm FROM i"""
+
+LIFT_TABLE_SQL = _RISK_INDEX + """, q AS (SELECT quantile_cont(indice, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS e, quantile_cont(gasto, 0.75) AS alto FROM i)
+SELECT (1 + len(list_filter(e, lambda x: x < indice)))::INTEGER AS decil, count(*) AS n, avg((gasto > alto)::INTEGER) AS tasa_alto, avg(gasto) AS gasto_medio,
+  quantile_cont(gasto, 0.5) AS gasto_mediana FROM i, q GROUP BY 1"""
+
+FEATURE_RANKING_SQL = _RECORDS + """, f AS (SELECT edad, imc, hijos, (fumador = 'yes')::INTEGER AS fumador, (sexo = 'male')::INTEGER AS sexo, gasto FROM r),
+c AS (""" + " UNION ALL ".join(f"SELECT '{c}' AS feature, corr({c}, gasto) FILTER (WHERE {c} IS NOT NULL) AS r FROM f" for c in
+                              ["edad", "imc", "hijos", "fumador", "sexo"]) + """)
+SELECT feature, r, row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, feature)::INTEGER AS posicion FROM c"""

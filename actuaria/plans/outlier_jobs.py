@@ -334,3 +334,17 @@ SELECT id_siniestro, x.ramo, monto_pagado, p95, p99,
   CASE WHEN monto_pagado > p99 THEN 'extremo' WHEN monto_pagado > p95 THEN 'potencial' ELSE 'normal' END AS clase
 FROM x JOIN q ON x.ramo IS NOT DISTINCT FROM q.ramo
 """)
+
+STABILIZED_RATES_SQL = over_clean_tables("""
+, a AS (SELECT agente_id, count(*) AS n, avg((n_siniestros >= 1)::INTEGER) AS p FROM m WHERE agente_id IS NOT NULL GROUP BY agente_id)
+SELECT agente_id, n, p, asin(sqrt(p)) AS t, p * (1 - p) / n AS var_p, 1 / (4 * n) AS var_t,
+  asin(sqrt(p)) - 1.96 / sqrt(4 * n) AS li, asin(sqrt(p)) + 1.96 / sqrt(4 * n) AS ls FROM a
+""")
+
+MEDICAL_ANOMALY_SCORE_SQL = """
+WITH r AS (SELECT DISTINCT ON (id_expediente) * FROM expedientes_medicos),
+s AS (SELECT avg(gasto) AS mg, stddev_pop(gasto) AS sg, avg(imc) AS mi, stddev_pop(imc) AS si, avg(edad) AS me, stddev_pop(edad) AS se FROM r),
+p AS (SELECT id_expediente, gasto, 0.5 * abs(gasto - mg) / sg + coalesce(0.3 * abs(imc - mi) / si, 0) + 0.2 * abs(edad - me) / se
+        + (fumador = 'yes')::INTEGER AS score FROM r, s)
+SELECT row_number() OVER (ORDER BY score DESC, id_expediente)::INTEGER AS posicion, id_expediente, score, gasto FROM p ORDER BY posicion LIMIT 15
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from actuaria.functions.dates import as_of_lit, completed_years, month_name
 from actuaria.functions.numeric import div
 from actuaria.operators.params import broadcast_if_small
-from actuaria.plans.ingest import ingest_claims, unfilled_policies, master_rows, master_table
+from actuaria.plans.ingest import ingest_claims, unfilled_policies, master_rows, master_table, over_clean_tables
 from actuaria.session import reuse, run_folder
 from actuaria.sources.files import write_parquet
 from actuaria.sources.tables import load
@@ -398,3 +398,32 @@ WITH d AS (SELECT id_poliza, edad, (DATE '2026-01-01' - fecha_nacimiento) / 365.
 SELECT id_poliza, cumplida AS edad_cumplida, anios::DOUBLE AS edad_decimal, trunc(anios)::INTEGER AS edad_entera,
   cumplida <> edad AS difiere FROM d
 """)
+
+PRICING_EXTREMES_SQL = f"""
+WITH e AS ({EXPERIENCE_PRICING_SQL}),
+v AS ({" UNION ALL ".join(f"SELECT '{medida}' AS medida, tipo_vehiculo, {c}::DOUBLE AS valor, {'' if up else '-'}{c} AS orden FROM e"
+                          for medida, c, up in EXTREMES)}),
+r AS (SELECT *, row_number() OVER (PARTITION BY medida ORDER BY orden NULLS LAST, tipo_vehiculo) AS n FROM v)
+SELECT medida, CASE WHEN valor IS NOT NULL THEN tipo_vehiculo END AS tipo_vehiculo, valor FROM r WHERE n = 1
+"""
+
+RATE_PORTFOLIO_SQL = _with_clean("""
+WITH p AS ({clean}), t AS (SELECT id_poliza, ramo, coalesce(tasa_base, 0.03) AS tasa, suma_asegurada AS suma FROM p LEFT JOIN ramos USING (ramo))
+SELECT id_poliza, ramo, tasa, suma * tasa AS prima_pura, suma * tasa * 1.15 * 1.16 AS prima_bruta, suma * tasa * 1.15 * 1.16 / 12 AS prima_mensual,
+  suma * tasa * 1.15 * 1.16 / 0.82 AS prima_con_gastos FROM t
+""")
+
+PREMIUM_GAP_SQL = _with_clean("""
+WITH p AS ({clean}), t AS (SELECT *, round(suma_asegurada * tasa_base * 1.16, 2) AS calc FROM p LEFT JOIN ramos USING (ramo))
+SELECT id_poliza, nombre_largo, tasa_base, calc AS prima_calc, round(prima_total - calc, 2) AS diferencia_prima,
+  CASE WHEN edad <= 0 THEN NULL WHEN edad <= 30 THEN '18-30' WHEN edad <= 45 THEN '31-45' WHEN edad <= 60 THEN '46-60' WHEN edad <= 100 THEN '61+' END AS g_edad,
+  CASE WHEN prima_total <= 0 THEN NULL WHEN prima_total <= 4000 THEN 'BAJO' WHEN prima_total <= 10000 THEN 'MEDIO' WHEN prima_total > 10000 THEN 'ALTO' END AS nivel_riesgo
+FROM t
+""")
+
+RISK_SEGMENTS_SQL = over_clean_tables("""
+SELECT CASE WHEN n_siniestros >= 3 THEN 'ALTO' WHEN n_siniestros >= 1 THEN 'MEDIO' ELSE 'BAJO' END AS riesgo,
+  CASE WHEN edad <= 30 THEN '18-30' WHEN edad <= 45 THEN '31-45' WHEN edad <= 60 THEN '46-60' WHEN edad > 60 THEN '61+' END AS grupo_edad,
+  CASE WHEN edad < 18 THEN 'MENOR' WHEN edad > 70 THEN 'MAYOR_70' WHEN edad <= 30 THEN 'A' WHEN edad <= 50 THEN 'B' WHEN edad > 50 THEN 'C' END AS clase,
+  count(*) AS polizas, sum(prima_total) AS prima_total FROM m GROUP BY ALL
+""")

@@ -108,3 +108,23 @@ SELECT coalesce(a.id_poliza, b.id_poliza) AS id_poliza, a.id_poliza IS NOT NULL
   b.id_poliza IS NOT NULL AS en_reaseguro, CASE WHEN b.id_poliza IS NULL THEN 'solo_polizas'
     WHEN a.id_poliza IS NULL THEN 'solo_reaseguro' ELSE 'ambos' END AS estado FROM a FULL JOIN b ON a.id_poliza = b.id_poliza
 """
+
+REINSURANCE_FLATTEN_SQL = """
+WITH e AS (SELECT DISTINCT * FROM reaseguro), i AS (SELECT *, unnest(range(1, len(polizas_reaseguradas) + 1)) AS pos FROM e),
+r AS (SELECT timestamp, origen, pos, polizas_reaseguradas[pos] AS r FROM i)
+SELECT timestamp, origen, pos::INTEGER AS posicion, r.id_poliza, r.ramo, r.reasegurador.nombre AS reasegurador_nombre, r.reasegurador.participacion AS reasegurador_participacion,
+  r.reasegurador.prima AS reasegurador_prima, r.limites.maximo AS limites_maximo, r.limites.retencion AS limites_retencion FROM r
+"""
+
+COVERAGE_EXPLODE_SQL = """
+WITH i AS (SELECT *, unnest(range(1, len(coberturas) + 1)) AS pos FROM coberturas_poliza)
+SELECT id_poliza, plan, pos::INTEGER AS posicion, coberturas[pos].tipo AS tipo, coberturas[pos].suma AS suma FROM i
+"""
+
+COMPARE_PLAN_COVERAGES_SQL = """
+WITH i AS (SELECT DISTINCT plan, upper(trim(c.tipo)) AS t FROM (SELECT plan, unnest(coberturas) AS c FROM coberturas_poliza) WHERE c.tipo IS NOT NULL AND plan IS NOT NULL),
+s AS (SELECT plan, list(t) AS items FROM i GROUP BY plan)
+SELECT a.plan AS plan_a, b.plan AS plan_b, len(list_distinct(a.items || b.items))::INTEGER AS n_union, len(list_intersect(a.items, b.items))::INTEGER AS n_comun,
+  list_sort(list_filter(a.items, lambda x: NOT list_contains(b.items, x))) AS solo_a, list_has_all(b.items, a.items) AS a_en_b
+FROM s AS a JOIN s AS b ON a.plan <> b.plan
+"""

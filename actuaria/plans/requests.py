@@ -148,3 +148,12 @@ def underwrite_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     decisions = underwrite(load(spark, data_dir, "solicitudes"))
     write_parquet(decision_counts(decisions), os.path.join(out, "decisiones_por_motivo"))
     return decisions
+
+VALIDATION_SUMMARY_SQL = """
+WITH t AS (SELECT CASE WHEN regexp_full_match(trim(prima), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN trim(prima)::DOUBLE END AS p,
+    CASE WHEN regexp_full_match(trim(dias_exposicion), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN trim(dias_exposicion)::DOUBLE END AS e,
+    CASE WHEN regexp_full_match(trim(siniestros_previos), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN trim(siniestros_previos)::DOUBLE END AS s FROM solicitudes),
+v AS (SELECT *, coalesce(p > 0 AND e > 0 AND s IS NOT NULL, false) AS ok FROM t)
+SELECT count(*) AS total, count(*) FILTER (WHERE ok) AS validos, count(*) FILTER (WHERE NOT ok) AS fallidos, avg(p) FILTER (WHERE ok) AS prima_media,
+  stddev_pop(p) FILTER (WHERE ok) AS prima_sd, avg(s / e) FILTER (WHERE ok) AS frecuencia_media FROM v
+"""
