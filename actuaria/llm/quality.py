@@ -3,7 +3,8 @@
 A text is the average of the vectors of its words and of their character grams, each found
 by hashing into one table. A softmax layer on the average gives the probability of good
 quality. Vectors and layer are trained together by stochastic gradient descent in numpy on
-a bounded sample of labelled texts. After training, a feature matters only through one
+a bounded sample of labelled texts, each with all its words: the executors count the features
+of a text, and only the counts reach the training. After training, a feature matters only through one
 number (its vector times the layer), so scoring is a sum over words on the executors.
 """
 
@@ -20,9 +21,8 @@ from actuaria.llm.words import WordSums, char_grams, pieces, words_of
 
 BUCKET_BITS = 18
 SIZE = 8
-#: Training reads at most so many labelled rows of each class, and so many words of each, spread evenly over its text.
+#: Training reads at most so many labelled rows of each class.
 SAMPLE_ROWS = 1_500
-SAMPLE_WORDS = 200
 EPOCHS, BATCH, RATE = 12, 16, 4.0
 THRESHOLD = 0.3
 #: Stands for a word that repeats the one before it, so that repetition has a vector of its own.
@@ -40,16 +40,16 @@ def features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*short, whole]).astype(np.int64), np.concatenate([word, word, word, word[first]])
 
 
-def sample_words(text: str, most: int) -> list[str]:
-    """At most ``most`` words of each piece of the text, and in all, evenly spread."""
-    def spread(words: list[str]) -> list[str]:
-        return [words[i * len(words) // most] for i in range(most)] if len(words) > most else words
-
-    taken: list[str] = []
+def bag_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all features of a text, each once, and how often each occurs."""
+    buckets, counts, last = np.zeros(0, np.int64), np.zeros(0, np.int64), None
     for piece in pieces(text):
         words = words_of(piece)
-        taken += spread([AGAIN if word == last else word for last, word in zip([None, *words], words)])
-    return spread(taken)
+        if words:
+            found, n = np.unique(features([AGAIN if word == before else word for before, word in zip([last, *words], words)])[0], return_counts=True)
+            buckets, place = np.unique(np.concatenate([buckets, found]), return_inverse=True)
+            counts, last = np.bincount(place, np.concatenate([counts, n]), len(buckets)).astype(np.int64), words[-1]
+    return buckets, counts
 
 
 class SubwordClassifier:
@@ -57,13 +57,12 @@ class SubwordClassifier:
         self.weight, self.bias = weight, bias
 
     @classmethod
-    def train(cls, texts: Sequence[list[str]], labels: Sequence[int], seed: int = 7) -> SubwordClassifier:
-        """Learn from lists of words and their labels (0 or 1). Both classes weigh the same."""
+    def train(cls, bags: Sequence[tuple[np.ndarray, np.ndarray]], labels: Sequence[int], seed: int = 7) -> SubwordClassifier:
+        """Learn from the features of texts, as ``bag_of`` gives them, and their labels (0 or 1). Both classes weigh the same."""
         random = np.random.default_rng(seed)
         labels = np.asarray(labels, np.int64)
         vectors = random.uniform(-1 / SIZE, 1 / SIZE, (1 << BUCKET_BITS, SIZE)).astype(np.float32)
         layer, bias = np.zeros((SIZE, 2), np.float32), np.zeros(2, np.float32)
-        bags = [np.unique(features(words)[0], return_counts=True) if words else (np.zeros(0, np.int64),) * 2 for words in texts]
         share = np.bincount(labels, minlength=2) / max(len(labels), 1)
         importance = 0.5 / np.maximum(share, 1e-9)[labels]
         steps = EPOCHS * -(-len(bags) // BATCH)
@@ -100,20 +99,20 @@ class SubwordClassifier:
         return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, words: int = SAMPLE_WORDS) -> pd.DataFrame:
-    """Words and label of at most ``rows`` documents (doc_id, text) of each class.
+def training_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> pd.DataFrame:
+    """Features and label of at most ``rows`` documents (doc_id, text) of each class.
 
     They are chosen in ``labels`` (doc_id, quality) by the hash of the id, so the choice is small
     enough to send to the documents, which are not moved.
     """
-    @F.pandas_udf("array<string>")
-    def sampled(texts: pd.Series) -> pd.Series:
-        return pd.Series([sample_words(t, words) for t in texts])
+    @F.pandas_udf("buckets array<int>, counts array<int>")
+    def bags(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([bag_of(text) for text in texts], columns=["buckets", "counts"])
 
     known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("doc_id is not null")
     good, bad = (known.where(F.col("label") == label).distinct().orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(rows) for label in (1, 0))
     return documents.where("text is not null").select("doc_id", "text").join(F.broadcast(good.union(bad)), "doc_id") \
-        .select("doc_id", "label", sampled("text").alias("words")).toPandas().sort_values(["doc_id", "label"], ignore_index=True)
+        .select("doc_id", "label", bags("text").alias("bag")).select("doc_id", "label", "bag.*").toPandas().sort_values(["doc_id", "label"], ignore_index=True)
 
 
 def score_column(text: Column, model: SubwordClassifier, spark: SparkSession) -> Column:
@@ -132,7 +131,7 @@ def score_column(text: Column, model: SubwordClassifier, spark: SparkSession) ->
 def learn(documents: DataFrame, labels: DataFrame) -> SubwordClassifier:
     """A classifier from documents (doc_id, text) and labels (doc_id, quality); without usable labels every text scores 0.5."""
     sample = training_sample(documents, labels)
-    return SubwordClassifier.train(sample.words.map(list).tolist(), sample.label.tolist())
+    return SubwordClassifier.train(list(zip(sample.buckets, sample.counts)), sample.label.tolist())
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,14 @@ def test_quality_of_odd_texts(spark):
     good, bad, null, empty = (r[0] for r in texts.coalesce(1).select(quality.score_column(F.col("text"), model, spark)).collect())
     assert good > 0.5 > bad and null == empty and 0 <= null <= 1
     assert quality.learn(labelled, labelled.limit(0)).probabilities(np.zeros((1, 2))).tolist() == [0.5]
+
+
+def test_features_of_whole_texts(monkeypatch):
+    text = " ".join(f"w{i % 9} again again" for i in range(300))
+    buckets, counts = quality.bag_of(text)
+    words = [quality.AGAIN if a == b else b for a, b in zip([None, *text.split()], text.split())]
+    expected = np.bincount(quality.features(words)[0], minlength=1 << quality.BUCKET_BITS)
+    assert expected[buckets].tolist() == counts.tolist() and counts.sum() == expected.sum()
+    monkeypatch.setattr("actuaria.llm.words.PIECE_CHARS", 50)
+    assert [x.tolist() for x in quality.bag_of(text)] == [buckets.tolist(), counts.tolist()]
+    assert quality.bag_of("")[0].size == 0
