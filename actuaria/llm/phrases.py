@@ -35,7 +35,7 @@ TOP = 2000
 #: Bits that mark frequent phrases on the executors: 8 MB, whatever the size of the corpus.
 SLOTS = 1 << 26
 #: Stripes travel in so many buckets, which bounds what is merged at once.
-BUCKETS = 4096
+BUCKETS = 1024
 #: A stripe is spread over so many buckets by following word, so that no task merges all of a common prefix.
 PARTS = 16
 #: Words that are counted at once; the arrays take about 100 bytes a word.
