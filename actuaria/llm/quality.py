@@ -131,7 +131,8 @@ def score_column(text: Column, model: SubwordClassifier, spark: SparkSession) ->
 def learn(documents: DataFrame, labels: DataFrame) -> SubwordClassifier:
     """A classifier from documents (doc_id, text) and labels (doc_id, quality); without usable labels every text scores 0.5."""
     sample = training_sample(documents, labels)
-    return SubwordClassifier.train(list(zip(sample.buckets, sample.counts)), sample.label.tolist())
+    bags = [(np.asarray(buckets, np.int64), np.asarray(counts, np.int64)) for buckets, counts in zip(sample.buckets, sample.counts)]
+    return SubwordClassifier.train(bags, sample.label.tolist())
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
