@@ -100,14 +100,14 @@ class SubwordClassifier:
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> pd.DataFrame:
-    """Features and label of at most ``rows`` documents (doc_id, text) of each class.
+    """Features (32-bit numbers) and label of at most ``rows`` documents (doc_id, text) of each class.
 
     They are chosen in ``labels`` (doc_id, quality) by the hash of the id, so the choice is small
     enough to send to the documents, which are not moved.
     """
-    @F.pandas_udf("buckets array<int>, counts array<int>")
+    @F.pandas_udf("buckets binary, counts binary")
     def bags(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([bag_of(text) for text in texts], columns=["buckets", "counts"])
+        return pd.DataFrame([[part.astype("<i4").tobytes() for part in bag_of(text)] for text in texts], columns=["buckets", "counts"])
 
     known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("doc_id is not null")
     good, bad = (known.where(F.col("label") == label).distinct().orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(rows) for label in (1, 0))
@@ -131,7 +131,7 @@ def score_column(text: Column, model: SubwordClassifier, spark: SparkSession) ->
 def learn(documents: DataFrame, labels: DataFrame) -> SubwordClassifier:
     """A classifier from documents (doc_id, text) and labels (doc_id, quality); without usable labels every text scores 0.5."""
     sample = training_sample(documents, labels)
-    bags = [(np.asarray(buckets, np.int64), np.asarray(counts, np.int64)) for buckets, counts in zip(sample.buckets, sample.counts)]
+    bags = [(np.frombuffer(buckets, "<i4"), np.frombuffer(counts, "<i4")) for buckets, counts in zip(sample.buckets, sample.counts)]
     return SubwordClassifier.train(bags, sample.label.tolist())
 
 
