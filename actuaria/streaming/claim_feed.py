@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ def movement_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: i
     return reader.option("pathGlobFilter", table.getName()).parquet(table.getParent().toString())
 
 
-def _write_batch(store: str, snapshot_every: int):
+def write_batch(store: str, snapshot_every: int) -> Callable[[DataFrame, int], None]:
+    """A writer of micro-batches into ``store``; every ``snapshot_every`` batches it adds a snapshot of the whole table."""
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = os.path.join(store, "current")
         batch.write.mode("overwrite").parquet(os.path.join(folder, "kind=changes", f"batch_id={batch_id}"))
@@ -52,7 +54,7 @@ def run_claim_feed(spark: SparkSession, data_dir: str, store: str, max_files_per
                    stop_after_batches: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Process every available movement into ``store`` (resumable from its checkpoint)."""
     current = current_claims(movement_stream(spark, data_dir, max_files_per_trigger))
-    query = (current.writeStream.outputMode("update").foreachBatch(_write_batch(store, snapshot_every))
+    query = (current.writeStream.outputMode("update").foreachBatch(write_batch(store, snapshot_every))
              .option("checkpointLocation", os.path.join(store, "_checkpoint"))
              .trigger(availableNow=True).start())
     if stop_after_batches is None:
@@ -63,22 +65,38 @@ def run_claim_feed(spark: SparkSession, data_dir: str, store: str, max_files_per
     query.stop()
 
 
+def last_batch(written: Callable[[int], bool]) -> int:
+    """The highest batch id for which ``written`` holds. Ids start at 0 and have no gaps, so a few probes find it."""
+    above = 1
+    while written(above):
+        above *= 2
+    below = above // 2
+    while above - below > 1:
+        middle = (below + above) // 2
+        below, above = (middle, above) if written(middle) else (below, middle)
+    return below
+
+
 def read_current(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
     """The current-claims table: for each claim the row written by its latest batch.
 
-    Reads the last snapshot that a later batch followed (an earlier one may still be
-    in writing) and the changes after it. ``before`` leaves out that batch and later ones.
+    Opens the last snapshot that a later batch followed (an earlier one may still be
+    in writing) and the changes after it, by their own paths: older folders are neither
+    listed nor read. ``before`` leaves out that batch and later ones.
     """
-    log = spark.read.parquet(os.path.join(store, "current"))
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
-    changes = F.col("kind") == "changes"
-    last = log.agg(F.max(F.when(changes, F.col("batch_id")))).collect()[0][0]
-    start = log.where(~changes & (F.col("batch_id") < last)).agg(F.max("batch_id")).collect()[0][0]
-    kept = log.where(changes) if start is None else log.where(
-        (changes & (F.col("batch_id") > start)) | (~changes & (F.col("batch_id") == start)))
+    root = os.path.join(store, "current")
+    files = spark._jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    folder = lambda kind, batch_id: os.path.join(root, f"kind={kind}", f"batch_id={batch_id}")
+    written = lambda kind, batch_id: files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder(kind, batch_id)))
+
+    last = last_batch(lambda batch_id: written("changes", batch_id)) if before is None else before - 1
+    start = next((i for i in range(last - 1, -1, -1) if written("snapshot", i)), None)
+    paths = [folder("changes", i) for i in range(0 if start is None else start + 1, last + 1)]
+    if start is not None:
+        paths.append(folder("snapshot", start))
+    log = spark.read.option("basePath", root).parquet(*paths)
     row = F.struct(*[c for c in log.columns if c not in ("kind", "batch_id")])
-    return kept.groupBy("id_siniestro").agg(F.max_by(row, "batch_id").alias("r")).select("r.*")
+    return log.groupBy("id_siniestro").agg(F.max_by(row, "batch_id").alias("r")).select("r.*")
 
 
 def intake_counts(current: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from actuaria.plans.ingest import current_claims
 from actuaria.sources.tables import load
-from actuaria.streaming.claim_feed import CURRENT_COLUMNS, intake_counts, movement_stream, read_current, run_claim_feed
+from actuaria.streaming.claim_feed import (CURRENT_COLUMNS, intake_counts, last_batch, movement_stream, read_current,
+                                           run_claim_feed, write_batch)
 from tests.sqlcompare import rows
 
 
@@ -64,3 +65,21 @@ def test_other_tables_in_the_folder_are_never_read(spark, odd_dir, scratch_dir):
         movement_stream(spark, scratch_dir)
     single = movement_stream(spark, f"file:{odd_dir}")
     assert single.isStreaming
+
+
+def test_last_batch_is_found_with_few_probes():
+    for last in [*range(70), 1_000_000]:
+        probes = []
+        assert last_batch(lambda i: probes.append(i) or i <= last) == last
+        assert len(probes) <= 2 * max(last, 1).bit_length() + 1
+
+
+def test_reads_stay_bounded_however_long_the_feed_has_run(spark, scratch_dir):
+    write = write_batch(scratch_dir, snapshot_every=5)
+    for batch_id in range(43):  # each batch moves one of seven claims
+        write(spark.createDataFrame([(f"S{batch_id % 7}", batch_id)], "id_siniestro string, movimiento int").coalesce(1), batch_id)
+        current = read_current(spark, scratch_dir)
+        folders = {os.path.dirname(f) for f in current.inputFiles()}
+        assert len(folders) <= 6
+        assert sum("kind=snapshot" in f for f in folders) == (batch_id > 4)
+    assert sorted(r["movimiento"] for r in current.collect()) == list(range(36, 43))
