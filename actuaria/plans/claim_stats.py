@@ -58,7 +58,7 @@ def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate percentiles (Greenwald-Khanna sketch, rank error at most n / accuracy)."""
+    """Approximate percentiles (Greenwald-Khanna sketch, off by at most n / accuracy ranks, rounded up)."""
     c = ingest_claims(spark, data_dir).where(F.col("monto_pagado").isNotNull())
     g = c.groupBy("ramo").agg(F.percentile_approx("monto_pagado", PROBS, accuracy).alias("_q"))
     return g.select("ramo", F.posexplode("_q").alias("_i", "valor")) \
