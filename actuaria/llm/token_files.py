@@ -14,6 +14,8 @@ import json
 import os
 import posixpath
 import re
+import string
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -37,6 +39,9 @@ ID_BYTES = 4
 END_ID = 2
 LEVEL = 1
 _pieces = re.compile(r"\s*\S+|\s+").findall
+LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())  # Latin, with its accented letters
+MARKS = re.escape(string.punctuation.replace("'", ""))  # an apostrophe may start a token with letters, as in "it's"
+_plain_word = re.compile(f"(\n)?( ?[{LETTERS}]+)([{MARKS}]+)?").fullmatch
 
 
 class TextEncoder:
@@ -51,8 +56,19 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         added = sorted((token.content for token in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
-        self.remember, self.known = remember, {}
+        self.remember, self.added, self.model = remember, {text: self._ids(text).tobytes() for text in added}, self.tokenizer.model
+        self.known = dict(self.added)
         self.line = self._ids("\n")
+        self.shown = self._shown_letters()
+
+    def _shown_letters(self) -> dict[int, str] | None:
+        """How the model spells the characters of plain words; None if the vocabulary does not part words as ``_plain_word`` does."""
+        splitter = self.tokenizer.pre_tokenizer
+        if self.tokenizer.normalizer is not None or splitter is None:
+            return None
+        shown = {ord(c): "".join(part for part, _ in splitter.pre_tokenize_str(c)) for c in "\n " + LETTERS}
+        parts = [part for part, _ in splitter.pre_tokenize_str("\naBc Dé.,\n E!")]
+        return shown if parts == [part.translate(shown) for part in ("\n", "aBc", " Dé", ".,", "\n", " E", "!")] else None
 
     def pieces(self, text: str) -> list[str]:
         found = _pieces(text)
@@ -64,9 +80,18 @@ class TextEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, new: list[str]) -> None:
-        """Encodes pieces as lines of one text, which is faster than one by one, and cuts the ids at the line ends."""
+        """Plain words go straight to the model, which saves the general split; other pieces are encoded as lines of one text."""
         if len(self.known) + len(new) > self.remember:
-            self.known = {}
+            self.known = dict(self.added)
+        if self.shown is not None:
+            others, tokenize = [], self.model.tokenize
+            for piece in new:
+                if word := _plain_word(piece):
+                    ids = [token.id for part in word.groups() if part for token in tokenize(part.translate(self.shown))]
+                    self.known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+                else:
+                    others.append(piece)
+            new = others
         plain = [p for p in new if p[0] == " " and "\n" not in p and not p[1:2].isspace() and not p.isspace()]
         for start in range(0, len(plain), 1000):
             part = plain[start:start + 1000]

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from actuaria.llm import token_files as tf
 
 TEXTS = ["Hello world, it's  two spaces\n\n and lines \n", "", " lead", "\ttab\r\nx   y z", "a\n b  \n  c ", "é ñ 中文 字 😀 <|endoftext|> end",
-         "<|endoftext|>start", "in<|endoftext|>side  <|endoftext|><|endoftext|>\n a<|endoftext|> ", "<|endoftext", "word " * 300, " ", "\n", "x" * 500]
+         "<|endoftext|>start", "in<|endoftext|>side  <|endoftext|><|endoftext|>\n a<|endoftext|> ", "<|endoftext", "It's naïve, s'il DON'T; we'll' x''s (Čapek)...\nWord,\n\nTwo \n Three$$$ a_b c3 ªº ß] ǅ Ω ж",
+         "word " * 300, " ", "\n", "x" * 500]
 
 
 def vocabulary():
