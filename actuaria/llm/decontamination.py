@@ -4,13 +4,18 @@ The automaton recognises every run of words that occurs in some item. A document
 are streamed through it while it tracks the longest run that ends at the current word. A
 run of ``window`` words, or a whole item of fewer words, is a hit. Hit spans are cut out of
 the text; a document that consists mostly of them is dropped.
+
+A benchmark too large for one automaton is searched with several. One pass over all documents
+then sorts out, by a bit table of fixed size, the texts that hold no window of any item; only
+the rest goes through the automata.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -21,8 +26,11 @@ from pyspark.sql import functions as F
 from actuaria.session import cut_lineage
 
 WINDOW = 10
-#: Item words in one automaton (about 100 MB); more items take more passes over the documents.
+#: Item words in one automaton (about 100 MB).
 BLOCK_WORDS = 100_000
+#: Bits of the table of windows (64 MB). At ten million windows it lets one in 400,000 others through.
+TABLE_BITS = 1 << 29
+PROBES = 5
 MOST_HIT = 0.5
 SLICE = 1 << 22
 FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<first:long,last:long>>, clean string"
@@ -139,6 +147,57 @@ class SuffixAutomaton:
         return count, items, spans
 
 
+class WindowTable:
+    """A Bloom filter of the items' windows: a text that holds one always passes, few others do."""
+
+    def __init__(self, window: int, bits: int = TABLE_BITS):
+        self.window, self.last, self.bits = window, np.uint64(bits - 1), np.zeros(bits // 8, np.uint8)
+        self.sizes: set[int] = set()
+
+    @staticmethod
+    def _codes(words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+
+    @staticmethod
+    def _hashes(codes: np.ndarray, size: int) -> np.ndarray:
+        """A 64-bit hash of each run of ``size`` words."""
+        count = max(len(codes) - size + 1, 0)
+        value = np.full(count, size, np.uint64)
+        for i in range(size):
+            value = (value ^ codes[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
+            value ^= value >> np.uint64(29)
+        return value
+
+    def _places(self, hashes: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
+        """The byte and the bit in it that ``probe`` reads for each hash."""
+        place = (hashes + np.uint64(probe) * (hashes >> np.uint64(32) | np.uint64(1))) & self.last
+        return place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8)
+
+    def add(self, words: list[bytes]) -> None:
+        if words:
+            size = min(self.window, len(words))
+            self.sizes.add(size)
+            hashes = self._hashes(self._codes(words), size)
+            for probe in range(PROBES):
+                np.bitwise_or.at(self.bits, *self._places(hashes, probe))
+
+    def words_if_clean(self, text: str | None) -> int | None:
+        """The number of words of a text without any window; None if there may be one."""
+        count, before = 0, np.zeros(0, np.uint64)
+        for words in normal_words(text):
+            codes = np.concatenate([before, self._codes(words)])
+            for size in self.sizes:
+                hashes = self._hashes(codes, size)
+                for probe in range(PROBES):
+                    byte, bit = self._places(hashes, probe)
+                    hashes = hashes[self.bits[byte] & bit > 0]
+                if len(hashes):
+                    return None
+            count += len(words)
+            before = codes[max(len(codes) - self.window + 1, 0):]
+        return count
+
+
 def item_blocks(benchmark: DataFrame, key: str, text: str, window: int, block_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
     """The items in blocks of at most ``block_words``; a longer item is cut into parts that overlap, so no window is lost."""
     block, size = [], 0
@@ -181,6 +240,16 @@ def search_column(text: Column, earlier: Column, shared: Broadcast) -> Column:
     return search.asNondeterministic()(text, earlier)  # else a filter on the result runs it a second time
 
 
+def words_if_clean(text: Column, shared: Broadcast) -> Column:
+    """The number of words of a text in which the table finds no window; null for the others."""
+    @F.pandas_udf("long")
+    def look(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([shared.value.words_if_clean(t) for t in texts], dtype="Int64")
+
+    return look(text)
+
+
 def find_items(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_key: str = "item_id",
                item_text: str = "text", window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(row, found): each row of ``documents`` as a struct, and the benchmark words in it.
@@ -190,12 +259,21 @@ def find_items(documents: DataFrame, benchmark: DataFrame, text: str = "text", i
     with a null id count under an empty id; repeated ids count once.
     """
     nothing = F.from_json(F.lit('{"n_words": 0, "n_hit": 0, "items": [], "spans": []}'), FOUND)
-    rows = documents.select(F.struct("*").alias("row"), nothing.alias("found"))
-    for turn, block in enumerate(item_blocks(benchmark, item_key, item_text, window, block_words)):
+    rows, clean = documents.select(F.struct("*").alias("row"), nothing.alias("found")), None
+    item_parts = lambda: item_blocks(benchmark, item_key, item_text, window, block_words)
+    if len(list(islice(item_parts(), 2))) > 1:
+        table = WindowTable(window)
+        for _, words in chain.from_iterable(item_parts()):
+            table.add(words)
+        count = words_if_clean(F.col("row").getField(text), documents.sparkSession.sparkContext.broadcast(table))
+        seen = cut_lineage(rows.withColumn("count", count))
+        clean = seen.where("count IS NOT NULL").select("row", F.col("found").withField("n_words", F.col("count")).alias("found"))
+        rows = seen.where("count IS NULL").select("row", "found")
+    for turn, block in enumerate(item_parts()):
         rows = cut_lineage(rows) if turn else rows  # so that a task holds one automaton at a time
         automaton = documents.sparkSession.sparkContext.broadcast(SuffixAutomaton(window).build(block))
         rows = rows.select("row", search_column(F.col("row").getField(text), F.col("found"), automaton).alias("found"))
-    return rows
+    return rows if clean is None else clean.unionAll(rows)
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:

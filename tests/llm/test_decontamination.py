@@ -42,6 +42,30 @@ def test_search_equals_brute_force(seed, monkeypatch):
         assert (count, found, covered(spans)) == plain_search(own, items, 4)
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_table_lets_every_window_through(seed, monkeypatch):
+    rng = random.Random(seed)
+    monkeypatch.setattr(d, "SLICE", rng.choice([1, 9, 1 << 20]))
+    text = lambda n: " ".join(str(rng.randrange(6)) for _ in range(n))
+    items = [(str(i), text(rng.choice([0, 1 + seed % 3, 4, 9]))) for i in range(4)]
+    table = d.WindowTable(4, 1 << 20)
+    for _, item in items:
+        table.add([w.encode() for w in item.split()])
+    for own in [None, "", "...", *(text(rng.randrange(40)) for _ in range(40))]:
+        count, _, hit = plain_search(own, items, 4)
+        assert table.words_if_clean(own) == (None if hit else count)
+
+
+def test_only_suspected_texts_meet_the_automata(spark, monkeypatch):
+    docs, items = tables(spark)
+    met = []
+    monkeypatch.setattr(d, "cut_lineage", lambda rows: met.append(rows.count()) or rows)
+    assert len(d.find_items(docs, items, block_words=5).collect()) == 7
+    named = [(str(r["item_id"]), r["text"]) for r in items.collect()]
+    hit = sum(bool(plain_search(r["text"], named, 10)[2]) for r in docs.collect())
+    assert met[0] == 7 and len(met) > 2 and set(met[1:]) == {hit}
+
+
 ITEM = "The quick brown fox jumps over the lazy dog while seven other animals watch"
 
 
