@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from actuaria.operators.distributions import kolmogorov_p
-from actuaria.operators.imputation import knn_impute
+from actuaria.operators.imputation import Donors, boxes_within, knn_impute
 from actuaria.operators.outliers import iqr_flag, with_iqr_fences, with_mad_score
 from actuaria.operators.scaling import fit_box_cox
 
@@ -131,3 +131,18 @@ def test_knn_leaves_what_has_no_donor_and_reaches_far_donors(spark):
     whole = df.where("id in ('d', 'e', 'g')")
     assert sorted(knn_impute(whole, ["x", "y"], by=[], key="id").select("id", "x", "y").collect()) == \
         sorted(whole.select("id", "x", "y").collect())
+
+
+def test_knn_far_from_all_donors_looks_at_few_boxes():
+    rng = np.random.default_rng(8)
+    donors = rng.random((64 * 64, 2))
+    donors = donors[np.lexsort((donors[:, 1], np.floor(donors[:, 0] * 64)))]  # strips, each from bottom to top
+    far = np.column_stack([rng.uniform(20, 30, 200), rng.random(200)])
+    distance = np.sqrt(((far[:, None] - donors) ** 2).sum(2))
+    block = Donors(donors, 2, 5)
+    bound = block.bound(far)
+    assert np.allclose(bound, np.sort(distance, axis=1)[:, 4], rtol=1e-12)
+    row, box = boxes_within(far, block.low, block.high, bound ** 2)
+    assert len(row) < 0.1 * len(far) * len(block.low)
+    row, donor, found = block.within(far, bound)
+    assert len(row) == 5 * len(far) and np.allclose(found, distance[row, donor], rtol=1e-12)
