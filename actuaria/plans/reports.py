@@ -385,8 +385,12 @@ INT_LIMITS = [("tinyint", 127), ("smallint", 32_767), ("int", 2_147_483_647)]
 
 
 def type_compaction_plan(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
+    """Proposed compact types of the clean policy table."""
+    return compact_types(ingest_policies(spark, data_dir), threshold)
+
+
+def compact_types(df: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Proposed compact types: categories for low-cardinality text, narrow integers by range."""
-    df = ingest_policies(spark, data_dir)
     stats = column_stats(df)
     int_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("int", "bigint", "smallint", "tinyint")]
     maxabs = df.agg(*[F.max(F.abs(F.col(c))).cast("long").alias(c) for c in int_cols]) if int_cols else None
@@ -431,7 +435,7 @@ def compact_policies(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out = out_dir or run_folder(spark, "compact_policies")
     plain = publish_parquet(ingest_policies(spark, data_dir), os.path.join(out, "polizas"))
-    proposed = {r["columna"]: r["tipo_propuesto"] for r in type_compaction_plan(spark, data_dir).collect()}
+    proposed = {r["columna"]: r["tipo_propuesto"] for r in compact_types(plain).collect()}
     types = {c: "string" if proposed[c] == "category" else proposed[c] for c in plain.columns}
     compact = publish_parquet(plain.select(*[F.col(c).cast(types[c]).alias(c) for c in plain.columns]), os.path.join(out, "polizas_compactas"))
     sizes = spark.createDataFrame([(t, stored_bytes(spark, os.path.join(out, t))) for t in ("polizas", "polizas_compactas")], "tabla string, bytes long")

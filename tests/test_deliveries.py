@@ -35,3 +35,9 @@ def test_compact_table_is_smaller_and_equal(spark, odd_dir, scratch_dir):
 def test_changed_values(spark, after, changed):
     table = lambda rows: spark.createDataFrame(rows, "k int, v string")
     assert {r.columna: r.cambiados for r in reports.changed_values(table([(1, "a"), (2, None)]), table(after), "k").collect()}["v"] == changed
+
+
+def test_compact_types_of_any_table(spark):
+    rows = spark.range(100).selectExpr("id", "id * 400 AS wide", "CAST(id AS string) AS name", "'a' AS kind", "id / 2 AS amount")
+    found = {r.columna: r.tipo_propuesto for r in reports.compact_types(rows).collect()}
+    assert found == {"id": "tinyint", "wide": "int", "name": "string", "kind": "category", "amount": "double"}
