@@ -146,3 +146,22 @@ def test_knn_far_from_all_donors_looks_at_few_boxes():
     assert len(row) < 0.1 * len(far) * len(block.low)
     row, donor, found = block.within(far, bound)
     assert len(row) == 5 * len(far) and np.allclose(found, distance[row, donor], rtol=1e-12)
+
+
+def test_knn_first_distance_of_far_rows_looks_at_few_donors():
+    class Counted(Donors):
+        looked = 0
+
+        def _distances(self, x, runs):
+            self.looked += int(self.sizes[runs].sum())
+            return super()._distances(x, runs)
+
+    rng = np.random.default_rng(8)
+    cells = rng.integers(0, 64, (8192, 3))
+    curve = sum((cells[:, i] >> bit & 1) << 3 * bit + i for i in range(3) for bit in range(6))
+    donors = (cells / 64.0)[np.argsort(curve)]
+    far = np.column_stack([rng.uniform(2, 6, 200), rng.random((200, 2))])
+    block = Counted(donors, 3, 20)
+    distance = np.sqrt(((far[:, None] - donors) ** 2).sum(2))
+    assert np.allclose(block.bound(far), np.sort(distance, axis=1)[:, 19], rtol=1e-12)
+    assert block.looked < 0.2 * len(far) * len(donors)
