@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from actuaria.operators import imputation
 from actuaria.operators.distributions import kolmogorov_p
 from actuaria.operators.imputation import Donors, boxes_within, knn_impute
 from actuaria.operators.outliers import iqr_flag, with_iqr_fences, with_mad_score
@@ -165,3 +166,18 @@ def test_knn_first_distance_of_far_rows_looks_at_few_donors():
     distance = np.sqrt(((far[:, None] - donors) ** 2).sum(2))
     assert np.allclose(block.bound(far), np.sort(distance, axis=1)[:, 19], rtol=1e-12)
     assert block.looked < 0.2 * len(far) * len(donors)
+
+
+def test_knn_does_not_copy_donors_for_each_rare_combination_of_gaps(spark, monkeypatch):
+    rng, cols = np.random.default_rng(4), ["a", "b", "c", "d"]
+    rows = [(f"r{i:04d}", "S", *map(float, rng.integers(0, 6, 3)), float(rng.normal())) for i in range(400)]
+    for i in range(1, 15):  # every combination of gaps once, and the first column alone often
+        rows[i] = (*rows[i][:2], *[None if i >> j & 1 else v for j, v in enumerate(rows[i][2:])])
+    rows[20:100] = [(key, seg, None, *rest) for key, seg, _, *rest in rows[20:100]]
+    points, make = [], imputation._donor_points
+    monkeypatch.setattr(imputation, "_donor_points", lambda *args: points.append(make(*args)) or points[-1])
+    df = spark.createDataFrame(rows, "id string, seg string, a double, b double, c double, d double")
+    got = {r["id"]: [r[c] for c in cols] for r in knn_impute(df, cols, by=["seg"], key="id", k=5).collect()}
+    want = _knn_brute(rows, cols, 5)
+    assert set(got) == set(want) and all(got[key] == pytest.approx(want[key], rel=1e-9) for key in want)
+    assert points[0].count() <= 2 * len(rows)
